@@ -10,9 +10,11 @@ Arrow-batched pandas UDF.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -165,3 +167,8 @@ def f_upper_p_udf(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
     return pd.Series(
         f_upper_p(f.to_numpy(dtype=float), d1.to_numpy(dtype=float), d2.to_numpy(dtype=float))
     )
+
+
+# The UDFs run on executors that may not have this package installed, so the
+# module is shipped by value with the pickled functions.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
