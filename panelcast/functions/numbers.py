@@ -11,9 +11,6 @@ from panelcast.functions.text import strip_ws
 # bare fraction), optional exponent.  Thousands separators, words and NaN fail.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-_INT_MIN = -2147483648.0
-_INT_MAX = 2147483647.0
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -32,7 +29,7 @@ def parse_number(c: Column | str) -> Column:
 def integral_year(c: Column | str) -> Column:
     """Integer year from text such as ``2019`` or ``2019.0``; fractions and junk give null."""
     v = parse_number(c)
-    return F.when(v.between(_INT_MIN, _INT_MAX) & ((v % 1) == 0), v.cast("int"))
+    return F.when((v % 1) == 0, v.try_cast("int"))
 
 
 def finite_or_null(c: Column | str) -> Column:

@@ -26,7 +26,10 @@ Z_975 = 1.959963984540054
 # Cornish-Fisher expansion is accurate to about 1e-12.
 _TABLE_DF = 300
 
-_lgamma = np.frompyfunc(math.lgamma, 1, 1)
+
+
+def _lgamma(v: np.ndarray) -> np.ndarray:
+    return np.array([math.lgamma(float(x)) for x in np.ravel(v)]).reshape(np.shape(v))
 
 
 def _betacf(a, b, x, iterations: int = 300):

@@ -1,9 +1,9 @@
 """String expressions: whitespace stripping, label normalisation, title case.
 
 All of them are JVM-side ``Column`` expressions so they stay inside
-whole-stage code generation.  Java regular expressions need ``(?U)`` for
-``\\s`` and ``\\d`` to follow Unicode classes the way Python's ``str.strip``
-and ``re`` do.
+whole-stage code generation.  Stripping uses ``trim`` with an explicit
+character set rather than a regular expression: it is cheaper and matches
+Python's ``str.strip`` exactly.
 """
 
 from __future__ import annotations
@@ -17,8 +17,14 @@ from pyspark.sql import functions as F
 # string and the spellings that missing values take after a cast to text.
 MISSING_TEXT_TOKENS = ("", "nan", "None")
 
-_STRIP = r"(?U)^\s+|\s+$"
-_LEADING_CODE = r"(?U)^\d+\s*-\s*"
+# Characters Python's str.strip removes: ASCII white space, the information
+# separators, NEL, no-break space and the Unicode space separators.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+_LEADING_CODE = r"^[0-9]+\s*-\s*"
 # Suffix removed from authority and area labels wherever it appears.
 AUTHORITY_SUFFIX = "Health Authority"
 
@@ -28,8 +34,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Strip Unicode white space (spaces, tabs, no-break spaces) at both ends."""
-    return F.regexp_replace(_col(c), _STRIP, "")
+    """Strip white space at both ends, with the character set of Python's ``str.strip``."""
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def clean_text_key(c: Column | str, tokens=MISSING_TEXT_TOKENS) -> Column:
@@ -45,7 +51,8 @@ def normalize_label(c: Column | str) -> Column:
     ``Health Authority`` and strip again.  Case is kept and null stays null.
     """
     s = strip_ws(c)
-    s = F.regexp_replace(s, _LEADING_CODE, "")
+    coded = F.substring(s, 1, 1).between("0", "9")
+    s = F.when(coded, F.regexp_replace(s, _LEADING_CODE, "")).otherwise(s)
     s = F.replace(s, F.lit(AUTHORITY_SUFFIX), F.lit(""))
     return strip_ws(s)
 

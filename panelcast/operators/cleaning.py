@@ -106,12 +106,14 @@ def impute_group_median(
     )
 
 
-def column_medians(df: DataFrame, cols, approx: bool = False) -> dict[str, float | None]:
-    """Median of each column over the whole table (one aggregate job, one row back)."""
-    if not cols:
-        return {}
-    row = df.agg(*[_median(c, approx).alias(c) for c in cols]).first()
-    return {c: row[c] for c in cols}
+def column_median(df: DataFrame, c: str, approx: bool = False) -> Column:
+    """Median of a column over the whole table, as a scalar subquery.
+
+    The subquery's aggregate runs with a partial step per partition and
+    shares the upstream stages with the main plan; nothing is collected to
+    the driver.
+    """
+    return df.select(_median(c, approx)).scalar()
 
 
 def impute_global_median(
@@ -121,12 +123,10 @@ def impute_global_median(
     cols = [c for c in cols if c in df.columns]
     if not cols:
         return df
-    meds = column_medians(df, cols, approx)
-    out = df.withColumns(
-        {c: F.coalesce(F.col(c), F.lit(meds[c]).cast("double")) for c in cols}
-    )
+    meds = {c: column_median(df, c, approx).cast("double") for c in cols}
+    out = df.withColumns({c: F.coalesce(F.col(c), meds[c]) for c in cols})
     if keep_median:
-        out = out.withColumns({f"global_median_{c}": F.lit(meds[c]).cast("double") for c in cols})
+        out = out.withColumns({f"global_median_{c}": meds[c] for c in cols})
     return out
 
 
