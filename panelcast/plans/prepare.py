@@ -11,6 +11,7 @@ from panelcast.functions.dates import iso_report_year
 from panelcast.functions.numbers import integral_year, parse_number
 from panelcast.functions.text import clean_text_key, normalize_label, title_case
 from panelcast.operators import cleaning, headers, prepare
+from panelcast.plans.sql_fragments import in_scope, int_year, iso_year, key_text, norm, num, strip, title
 from panelcast.session import table_path, write_table
 from panelcast.sources.tables import LANDED_TABLES, read_table
 
@@ -243,3 +244,155 @@ def returns_rejects(spark: SparkSession, folder: str) -> DataFrame:
         .select("record_no", "fiscal_year", "reason")
     )
     return write_table(rejects, table_path(spark, "quarantine", "workforce_returns"))
+
+
+# ---- reference SQL (DuckDB, landed tables registered as views by name) ----
+
+SNAKE_CASE_HEADERS_SQL = f"""
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name AS raw_name,
+       trim(regexp_replace(lower({strip('column_name')}), '[^\\p{{L}}\\p{{Nd}}]+', '_', 'g'), '_') AS snake_name
+FROM information_schema.columns
+WHERE table_name IN ('authorities', 'practitioner_counts', 'census_population', 'case_reports', 'workforce_returns')
+"""
+
+NORMALIZE_REGION_LABELS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}.{c}' AS source, {c} AS raw_label, {norm(c)} AS label, count(*) AS rows
+        FROM {t} WHERE {c} IS NOT NULL GROUP BY {c}"""
+    for t, c in LABEL_SOURCES
+)
+
+COERCE_PRACTITIONER_NUMBERS_SQL = f"""
+SELECT LHA AS lha, FISCAL_YEAR AS fiscal_year,
+       {num('POPULATION')} AS population, {num('SERVICES')} AS services, {num('PAYMENTS')} AS payments,
+       coalesce({num('GP_DOCTORS')}, 0) AS gp, coalesce({num('SPEC_DOCTORS')}, 0) AS spec,
+       coalesce({num('SUPP_DOCTORS')}, 0) AS supp
+FROM practitioner_counts
+"""
+
+PARSE_REPORT_YEAR_SQL = f"""
+SELECT case_id, reported_date, {iso_year('reported_date')} AS year FROM case_reports
+"""
+
+IN_SCOPE_CASE_REPORTS_SQL = f"""
+SELECT case_id, {norm('ha')} AS authority, {norm('lha')} AS area, received_at
+FROM case_reports WHERE {in_scope(norm('ha'))}
+"""
+
+PARSED_RETURNS_SQL = f"""
+SELECT record_no, fiscal_year, {int_year('fiscal_year')} AS year, {key_text('region')} AS region,
+       {key_text('role')} AS profession, {num('fte')} AS workforce_supply,
+       source_file, line_no, submitted_at, notes
+FROM workforce_returns
+"""
+
+DEDUPE_RETURNS_KEEP_FIRST_SQL = f"""
+SELECT record_no, year, region, profession, workforce_supply FROM (
+  SELECT *, row_number() OVER (PARTITION BY year, region, profession ORDER BY record_no) AS rn
+  FROM ({PARSED_RETURNS_SQL})
+) WHERE rn = 1
+"""
+
+_GROUP_FILLED_SQL = f"""
+WITH d AS (SELECT * FROM ({DEDUPE_RETURNS_KEEP_FIRST_SQL}) WHERE year IS NOT NULL),
+m AS (SELECT region, profession, median(workforce_supply) AS group_median FROM d
+      WHERE region IS NOT NULL AND profession IS NOT NULL GROUP BY region, profession)
+SELECT d.record_no, m.group_median, coalesce(d.workforce_supply, m.group_median) AS workforce_supply
+FROM d LEFT JOIN m ON d.region = m.region AND d.profession = m.profession
+"""
+
+IMPUTE_GROUP_MEDIAN_SQL = _GROUP_FILLED_SQL
+
+IMPUTE_GLOBAL_MEDIAN_SQL = f"""
+WITH g AS ({_GROUP_FILLED_SQL})
+SELECT record_no, (SELECT median(workforce_supply) FROM g) AS global_median,
+       coalesce(workforce_supply, (SELECT median(workforce_supply) FROM g)) AS workforce_supply
+FROM g
+"""
+
+PREPARE_POPULATION_INDICATORS_SQL = f"""
+SELECT CAST(year AS INTEGER) AS year, {norm('region_name')} AS region,
+       sum({num('total_indigenous')}) AS population_total
+FROM census_population
+WHERE region_type = 'Local Health Area' AND gender = 'Total' AND year IS NOT NULL
+  AND {norm('region_name')} IS NOT NULL AND {norm('region_name')} <> '' AND {num('total_indigenous')} IS NOT NULL
+GROUP BY 1, 2
+"""
+
+PRACTITIONER_BASE_HEADCOUNT_SQL = f"""
+SELECT {norm('LHA')} AS region,
+       sum(coalesce({num('GP_DOCTORS')}, 0)) AS gp, sum(coalesce({num('SPEC_DOCTORS')}, 0)) AS spec,
+       sum(coalesce({num('SUPP_DOCTORS')}, 0)) AS supp
+FROM practitioner_counts
+WHERE {strip('FISCAL_YEAR')} = '2009/2010' AND {in_scope(norm('HA'))}
+  AND {norm('LHA')} IS NOT NULL AND {norm('LHA')} <> ''
+GROUP BY 1
+"""
+
+BASE_YEAR_PRACTITIONER_RATIOS_SQL = f"""
+SELECT h.region, h.gp / p.population_total AS gp_ratio, h.spec / p.population_total AS spec_ratio,
+       h.supp / p.population_total AS supp_ratio
+FROM ({PRACTITIONER_BASE_HEADCOUNT_SQL}) h
+JOIN ({PREPARE_POPULATION_INDICATORS_SQL}) p ON h.region = p.region
+WHERE p.year = 2011 AND p.population_total IS NOT NULL AND p.population_total <> 0
+"""
+
+PROJECT_PRACTITIONER_SUPPLY_SQL = f"""
+WITH p AS ({PREPARE_POPULATION_INDICATORS_SQL}), r AS ({BASE_YEAR_PRACTITIONER_RATIOS_SQL})
+SELECT p.region, 'General Practitioners' AS profession_name, p.year, round(p.population_total * r.gp_ratio, 2) AS count
+FROM p JOIN r ON p.region = r.region
+UNION ALL
+SELECT p.region, 'Medical Specialists', p.year, round(p.population_total * r.spec_ratio, 2) FROM p JOIN r ON p.region = r.region
+UNION ALL
+SELECT p.region, 'Other Practitioners', p.year, round(p.population_total * r.supp_ratio, 2) FROM p JOIN r ON p.region = r.region
+"""
+
+DEMAND_BY_AREA_SQL = f"""
+SELECT {iso_year('reported_date')} AS year, {norm('lha')} AS region, count(*) AS demand_index
+FROM case_reports
+WHERE {in_scope(norm('ha'))} AND {iso_year('reported_date')} IS NOT NULL AND {norm('lha')} IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DEMAND_BY_AUTHORITY_SQL = f"""
+SELECT {iso_year('reported_date')} AS year, {norm('ha')} AS region, count(*) AS demand_index
+FROM case_reports
+WHERE {in_scope(norm('ha'))} AND {iso_year('reported_date')} IS NOT NULL
+GROUP BY 1, 2
+"""
+
+CASE_REPORT_REJECTS_SQL = f"""
+SELECT case_id, reported_date, ha, lha,
+       CASE WHEN {norm('ha')} IS NULL OR NOT {in_scope(norm('ha'))} THEN 'authority_not_in_scope'
+            WHEN {iso_year('reported_date')} IS NULL THEN 'bad_date'
+            ELSE 'no_area' END AS reason
+FROM case_reports
+WHERE {norm('ha')} IS NULL OR NOT {in_scope(norm('ha'))} OR {iso_year('reported_date')} IS NULL OR {norm('lha')} IS NULL
+"""
+
+_DEDUPED_FULL_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY year, region, profession ORDER BY record_no) AS rn
+  FROM ({PARSED_RETURNS_SQL})
+) WHERE rn = 1
+"""
+
+RETURNS_REJECTS_SQL = f"""
+WITH ranked AS (
+  SELECT record_no, fiscal_year, year,
+         row_number() OVER (PARTITION BY year, region, profession ORDER BY record_no) AS rn
+  FROM ({PARSED_RETURNS_SQL})
+)
+SELECT record_no, fiscal_year, CASE WHEN rn > 1 THEN 'duplicate_key' ELSE 'bad_year' END AS reason
+FROM ranked WHERE rn > 1 OR year IS NULL
+"""
+
+CLEAN_WORKFORCE_RETURNS_SQL = f"""
+WITH d AS (SELECT * FROM ({_DEDUPED_FULL_SQL}) WHERE year IS NOT NULL),
+m AS (SELECT region, profession, median(workforce_supply) AS med FROM d
+      WHERE region IS NOT NULL AND profession IS NOT NULL GROUP BY region, profession),
+g AS (SELECT d.*, coalesce(d.workforce_supply, m.med) AS filled
+      FROM d LEFT JOIN m ON d.region = m.region AND d.profession = m.profession)
+SELECT record_no, source_file, line_no, year, {title('region')} AS region, {title('profession')} AS profession,
+       coalesce(filled, (SELECT median(filled) FROM g)) AS workforce_supply, submitted_at, notes
+FROM g
+"""
