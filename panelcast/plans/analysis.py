@@ -12,7 +12,7 @@ from panelcast.operators.panel import model_input
 from panelcast.operators.series import eligible_series as eligible
 from panelcast.operators.series import future_periods as future
 from panelcast.operators.series import series_points
-from panelcast.plans.panel import integrate_projected_panel, panel_table
+from panelcast.plans.panel import INTEGRATE_SUPPLY_PANEL_SQL, integrate_projected_panel, panel_table
 from panelcast.session import materialize, table_path, write_table
 from panelcast.sources.csv import write_csv
 
@@ -215,3 +215,168 @@ def validate_panel_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_forecast_rules(spark: SparkSession, folder: str) -> DataFrame:
     return validation.forecast_rules(forecast_supply_panel(spark, folder))
+
+
+# ---- reference SQL (DuckDB, landed tables registered as views by name) ----
+
+
+def t975_sql(df: str, max_df: int = 60) -> str:
+    """97.5% Student t quantile for small integer degrees of freedom, as a DuckDB CASE."""
+    from panelcast.functions.stats import t_quantile_975_exact
+
+    import numpy as np
+
+    values = t_quantile_975_exact(np.arange(1, max_df + 1))
+    arms = " ".join(f"WHEN {df} = {i} THEN {float(v)!r}" for i, v in enumerate(values, start=1))
+    return f"(CASE {arms} END)"
+
+
+_PANEL = f"WITH panel AS ({INTEGRATE_SUPPLY_PANEL_SQL})"
+
+_SERIES = f"""{_PANEL},
+series AS (
+  SELECT region, profession, year, sum(workforce_supply) AS value FROM panel
+  WHERE year IS NOT NULL AND region IS NOT NULL AND profession IS NOT NULL AND workforce_supply IS NOT NULL
+  GROUP BY region, profession, year
+),
+counted AS (
+  SELECT *, row_number() OVER (PARTITION BY region, profession ORDER BY year) AS position,
+         count(*) OVER (PARTITION BY region, profession) AS n_points FROM series
+),
+eligible AS (
+  SELECT *, CASE WHEN n_points >= 12 THEN 4 WHEN n_points >= 8 THEN 3 WHEN n_points >= 6 THEN 2
+                 WHEN n_points = 5 THEN 1 ELSE 0 END AS holdout_points
+  FROM counted WHERE n_points >= 4
+)"""
+
+SERIES_TOTALS_SQL = f"""{_PANEL}
+SELECT region, profession, year, sum(workforce_supply) AS workforce_supply FROM panel
+WHERE year IS NOT NULL AND region IS NOT NULL AND workforce_supply IS NOT NULL
+GROUP BY region, profession, year
+"""
+
+SUPPLY_BY_REGION_YEAR_SQL = f"""{_PANEL}
+SELECT year, region, coalesce(sum(workforce_supply), 0) AS workforce_supply FROM panel GROUP BY year, region
+"""
+
+SUPPLY_VS_POPULATION_SQL = f"""{_PANEL},
+r AS (SELECT * FROM panel WHERE year IS NOT NULL AND region IS NOT NULL AND workforce_supply IS NOT NULL)
+SELECT year, sum(workforce_supply) AS supply, coalesce(sum(population), 0) AS demand_proxy FROM r
+WHERE (SELECT count(population) FROM r) > 0
+GROUP BY year
+"""
+
+SUPPLY_VS_POPULATION_LONG_SQL = f"""
+WITH w AS ({SUPPLY_VS_POPULATION_SQL})
+SELECT year, 'supply' AS series, supply AS value FROM w
+UNION ALL SELECT year, 'demand_proxy', demand_proxy FROM w
+"""
+
+SUPPLY_VS_DEMAND_SQL = f"""{_PANEL}
+SELECT year, coalesce(sum(workforce_supply), 0) AS supply, coalesce(sum(demand_indicator), 0) AS demand
+FROM panel GROUP BY year
+"""
+
+PANEL_KPIS_SQL = f"""{_PANEL}
+SELECT count(*) AS rows, count(DISTINCT region) AS regions, count(DISTINCT profession) AS professions,
+       CAST(min(year) AS INTEGER) AS first_year, CAST(max(year) AS INTEGER) AS last_year
+FROM panel
+"""
+
+FACET_VALUES_SQL = f"""{_PANEL},
+v AS (SELECT DISTINCT 'region' AS facet, region AS value FROM panel WHERE region IS NOT NULL
+      UNION SELECT DISTINCT 'profession', profession FROM panel WHERE profession IS NOT NULL)
+SELECT facet, value, CAST(row_number() OVER (PARTITION BY facet ORDER BY value COLLATE C) AS INTEGER) AS position
+FROM v
+"""
+
+_DASHBOARD = (
+    "profession IN ('Registered Nurse', 'Care Aide') AND year BETWEEN 2016 AND 2025"
+)
+
+FILTERED_PANEL_SLICE_SQL = f"""{_PANEL}
+SELECT * FROM panel WHERE {_DASHBOARD}
+"""
+
+FILTERED_PANEL_KPIS_SQL = f"""{_PANEL},
+s AS (SELECT * FROM panel WHERE {_DASHBOARD})
+SELECT year, coalesce(sum(workforce_supply), 0) AS supply, coalesce(sum(demand_indicator), 0) AS demand,
+       (SELECT count(*) FROM s) AS rows, (SELECT count(DISTINCT region) FROM s) AS regions,
+       (SELECT count(DISTINCT profession) FROM s) AS professions
+FROM s GROUP BY year
+"""
+
+ORDERED_PANEL_PREVIEW_SQL = f"""{_PANEL}
+SELECT CAST(row_number() OVER (ORDER BY year NULLS LAST, region COLLATE C NULLS LAST, profession COLLATE C NULLS LAST,
+                               workforce_supply NULLS LAST, population NULLS LAST, demand_indicator NULLS LAST) AS INTEGER) AS rank,
+       year, region, profession, workforce_supply, population, demand_indicator
+FROM panel
+ORDER BY rank LIMIT 5
+"""
+
+ROWS_PER_YEAR_SQL = f"""{_PANEL}
+SELECT year, count(*) AS records FROM panel GROUP BY year
+"""
+
+JOIN_COVERAGE_SQL = f"""{_PANEL}
+SELECT count(*) AS total_rows, count(*) FILTER (WHERE population IS NULL) AS missing_population,
+       count(*) FILTER (WHERE demand_indicator IS NULL) AS missing_demand
+FROM panel
+"""
+
+MODEL_INPUT_ROWS_SQL = f"""{_PANEL}
+SELECT year, region, profession,
+       CASE WHEN isfinite(workforce_supply) THEN workforce_supply END AS workforce_supply,
+       CASE WHEN isfinite(population) THEN population END AS population,
+       CASE WHEN isfinite(demand_indicator) THEN demand_indicator END AS demand_indicator
+FROM panel
+WHERE year IS NOT NULL AND region IS NOT NULL AND isfinite(workforce_supply)
+"""
+
+ELIGIBLE_SERIES_SQL = f"""{_SERIES}
+SELECT region, profession, CAST(count(*) AS INTEGER) AS n_points, CAST(min(year) AS INTEGER) AS first_year,
+       CAST(max(year) AS INTEGER) AS last_year
+FROM eligible GROUP BY region, profession
+"""
+
+HOLDOUT_SPLIT_SQL = f"""{_SERIES}
+SELECT region, profession, year, value, CAST(position AS INTEGER) AS position, CAST(n_points AS INTEGER) AS n_points,
+       CAST(holdout_points AS INTEGER) AS holdout_points, position > n_points - holdout_points AS is_holdout
+FROM eligible
+"""
+
+FUTURE_PERIODS_SQL = f"""{_SERIES},
+last AS (SELECT region, profession, max(year) AS last_year FROM eligible GROUP BY region, profession)
+SELECT region, profession, CAST(step AS INTEGER) AS step, CAST(last_year + step AS INTEGER) AS year
+FROM last, range(1, 6) AS t(step)
+"""
+
+LINEAR_TREND_FORECAST_SQL = f"""{_SERIES},
+fit AS (
+  SELECT region, profession, count(*) AS n, avg(year) AS xbar, regr_sxx(value, year) AS sxx,
+         regr_slope(value, year) AS b, regr_intercept(value, year) AS a, max(year) AS last_year
+  FROM eligible GROUP BY region, profession
+),
+sse AS (
+  SELECT e.region, e.profession, sum(power(e.value - (f.a + f.b * e.year), 2)) AS sse
+  FROM eligible e JOIN fit f ON e.region = f.region AND e.profession = f.profession
+  GROUP BY e.region, e.profession
+),
+steps AS (
+  SELECT f.*, s.sse, CAST(f.last_year + t.step AS INTEGER) AS year
+  FROM fit f JOIN sse s ON f.region = s.region AND f.profession = s.profession, range(1, 6) AS t(step)
+)
+SELECT region, profession, year, a + b * year AS predicted_supply,
+       a + b * year - tq * sqrt(sse / (n - 2)) * sqrt(1 + 1.0 / n + power(year - xbar, 2) / sxx) AS lower,
+       a + b * year + tq * sqrt(sse / (n - 2)) * sqrt(1 + 1.0 / n + power(year - xbar, 2) / sxx) AS upper
+FROM (SELECT *, {t975_sql('n - 2')} AS tq FROM steps)
+"""
+
+VALIDATE_PANEL_RULES_SQL = f"""{_PANEL},
+c AS (SELECT CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS not_empty,
+             count(*) FILTER (WHERE year IS NULL) AS null_year,
+             count(*) FILTER (WHERE workforce_supply < 0) AS negative_supply FROM panel)
+SELECT 'not_empty' AS rule, CAST(not_empty AS BIGINT) AS violations, not_empty = 0 AS passed FROM c
+UNION ALL SELECT 'null_year', null_year, null_year = 0 FROM c
+UNION ALL SELECT 'negative_supply', negative_supply, negative_supply = 0 FROM c
+"""
