@@ -34,16 +34,21 @@ PRACTITIONER_COLUMNS = {
 }
 
 
-def in_scope_names(authorities: DataFrame) -> DataFrame:
-    """Names of the in-scope authorities, one column ``authority_name``."""
-    return authorities.filter(F.col("in_scope")).select("authority_name").distinct()
+def in_scope_names(authorities: DataFrame, distinct: bool = False) -> DataFrame:
+    """Names of the in-scope authorities, one column ``authority_name``.
+
+    ``distinct=True`` removes repeated names, for joins that must not
+    multiply rows; semi-joins need no such step.
+    """
+    names = authorities.filter(F.col("in_scope")).select("authority_name")
+    return names.distinct() if distinct else names
 
 
 def keep_in_scope(df: DataFrame, label: Column, authorities: DataFrame) -> DataFrame:
     """Rows whose normalised authority label equals an in-scope name (case-sensitive).
 
-    The authority list is a small dimension table; it is broadcast behind a
-    row-count check and applied as a left-semi join.
+    The authority list is a small dimension table applied as a left-semi
+    join, which Spark broadcasts from its size statistics.
     """
     keyed = df.withColumn("__authority", normalize_label(label))
     names = in_scope_names(authorities).withColumnRenamed("authority_name", "__authority")
@@ -195,10 +200,10 @@ def case_report_rejects(cases: DataFrame, authorities: DataFrame) -> DataFrame:
     """Case reports the area demand count drops, with the first failing reason.
 
     Reasons in order: ``authority_not_in_scope``, ``bad_date``, ``no_area``.
-    The in-scope flag comes from a left join to the (size-checked, broadcast)
-    authority list, so every input row is kept exactly once.
+    The in-scope flag comes from a left join to the distinct in-scope names,
+    so every input row is kept exactly once.
     """
-    names = in_scope_names(authorities).select(
+    names = in_scope_names(authorities, distinct=True).select(
         F.col("authority_name").alias("__authority"), F.lit(True).alias("__in_scope")
     )
     keyed = cases.select("case_id", "reported_date", "ha", "lha").withColumn(

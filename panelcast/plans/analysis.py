@@ -12,8 +12,8 @@ from panelcast.operators.panel import model_input
 from panelcast.operators.series import eligible_series as eligible
 from panelcast.operators.series import future_periods as future
 from panelcast.operators.series import series_points
-from panelcast.plans.panel import INTEGRATE_SUPPLY_PANEL_SQL, integrate_projected_panel, panel_table
-from panelcast.session import materialize, table_path, write_table
+from panelcast.plans.panel import INTEGRATE_SUPPLY_PANEL_SQL, panel_table, projected_panel_table
+from panelcast.session import materialize, remember_table, reuse_table, table_path, write_table
 from panelcast.sources.csv import write_csv
 
 # Dashboard selection used by the slice and its headline figures.
@@ -33,7 +33,16 @@ def forecast_supply_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Five-year calibrated forecasts of every supply series, written as the forecast table."""
     forecast, diagnostics = forecast_tables(panel_table(spark, folder))
     write_table(diagnostics, table_path(spark, "forecast_diagnostics"))
-    return write_table(forecast, table_path(spark, "forecast"))
+    path = table_path(spark, "forecast")
+    return remember_table(spark, folder, "forecast", write_table(forecast, path), path)
+
+
+def forecast_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The written forecast table, built once per session."""
+    return reuse_table(
+        spark, folder, "forecast", table_path(spark, "forecast"),
+        lambda s, f: forecast_tables(panel_table(s, f))[0],
+    )
 
 
 def forecast_model_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +90,7 @@ def forecast_projected_panel(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns the forecast rows; the diagnostics are written beside them.
     """
-    forecast, diagnostics = forecast_tables(integrate_projected_panel(spark, folder))
+    forecast, diagnostics = forecast_tables(projected_panel_table(spark, folder))
     write_table(diagnostics, table_path(spark, "projected_forecast_diagnostics"))
     return write_table(forecast, table_path(spark, "projected_forecast"))
 
@@ -200,7 +209,7 @@ def supply_pivot_by_region(spark: SparkSession, folder: str) -> DataFrame:
 def series_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     """History and forecast of the first forecast series in (region, profession) order."""
     panel = panel_table(spark, folder)
-    forecast, _ = forecast_tables(panel)
+    forecast = forecast_table(spark, folder)
     first = forecast.agg(F.min(F.struct("region", "profession")).alias("k")).first()["k"]
     if first is None:
         return reports.series_drilldown(panel, forecast, "", "").limit(0)
@@ -214,7 +223,8 @@ def validate_panel_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_forecast_rules(spark: SparkSession, folder: str) -> DataFrame:
-    return validation.forecast_rules(forecast_supply_panel(spark, folder))
+    """Rule counts over the written forecast table."""
+    return validation.forecast_rules(forecast_table(spark, folder))
 
 
 # ---- reference SQL (DuckDB, landed tables registered as views by name) ----

@@ -12,7 +12,7 @@ from panelcast.functions.numbers import integral_year, parse_number
 from panelcast.functions.text import clean_text_key, normalize_label, title_case
 from panelcast.operators import cleaning, headers, prepare
 from panelcast.plans.sql_fragments import in_scope, int_year, iso_year, key_text, norm, num, strip, title
-from panelcast.session import table_path, write_table
+from panelcast.session import remember_table, reuse_table, spread_scan, table_path, write_table
 from panelcast.sources.tables import LANDED_TABLES, read_table
 
 
@@ -152,14 +152,24 @@ def approx_median_imputation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def population_indicators(spark: SparkSession, folder: str) -> DataFrame:
-    return prepare.population_totals(
-        read_table(spark, folder, "census_population", ["year", "region_type", "region_name", "gender", "total_indigenous"])
+    census = read_table(
+        spark, folder, "census_population", ["year", "region_type", "region_name", "gender", "total_indigenous"]
     )
+    return prepare.population_totals(spread_scan(census))
 
 
 def prepare_population_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Population total per (year, local area), written as the population indicators table."""
-    return write_table(population_indicators(spark, folder), table_path(spark, "population_indicators"))
+    path = table_path(spark, "population_indicators")
+    df = write_table(population_indicators(spark, folder), path)
+    return remember_table(spark, folder, "population_indicators", df, path)
+
+
+def population_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The written population indicators, built once per session."""
+    return reuse_table(
+        spark, folder, "population_indicators", table_path(spark, "population_indicators"), population_indicators
+    )
 
 
 def practitioner_base_headcount(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,13 +183,11 @@ def practitioner_base_headcount(spark: SparkSession, folder: str) -> DataFrame:
 
 def base_year_practitioner_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """Practitioners per resident in the base year, per local area."""
-    return prepare.base_year_ratios(
-        practitioner_base_headcount(spark, folder), population_indicators(spark, folder)
-    )
+    return prepare.base_year_ratios(practitioner_base_headcount(spark, folder), population_table(spark, folder))
 
 
 def projected_supply(spark: SparkSession, folder: str) -> DataFrame:
-    population = population_indicators(spark, folder)
+    population = population_table(spark, folder)
     ratios = prepare.base_year_ratios(practitioner_base_headcount(spark, folder), population)
     return prepare.project_supply(population, ratios)
 
@@ -190,24 +198,31 @@ def project_practitioner_supply(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def area_demand(spark: SparkSession, folder: str) -> DataFrame:
-    cases = read_table(spark, folder, "case_reports", ["reported_date", "ha", "lha"])
+    cases = spread_scan(read_table(spark, folder, "case_reports", ["reported_date", "ha", "lha"]))
     return prepare.demand_by_area(cases, read_table(spark, folder, "authorities"))
 
 
 def demand_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly case counts per local area, written as the demand indicators table."""
-    return write_table(area_demand(spark, folder), table_path(spark, "demand_indicators"))
+    path = table_path(spark, "demand_indicators")
+    df = write_table(area_demand(spark, folder), path)
+    return remember_table(spark, folder, "demand_indicators", df, path)
+
+
+def demand_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The written demand indicators, built once per session."""
+    return reuse_table(spark, folder, "demand_indicators", table_path(spark, "demand_indicators"), area_demand)
 
 
 def demand_by_authority(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly case counts per in-scope authority."""
-    cases = read_table(spark, folder, "case_reports", ["reported_date", "ha"])
+    cases = spread_scan(read_table(spark, folder, "case_reports", ["reported_date", "ha"]))
     return prepare.demand_by_authority(cases, read_table(spark, folder, "authorities"))
 
 
 def case_report_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Case reports the demand count drops, with the first reason; written as a quarantine table."""
-    cases = read_table(spark, folder, "case_reports", ["case_id", "reported_date", "ha", "lha"])
+    cases = spread_scan(read_table(spark, folder, "case_reports", ["case_id", "reported_date", "ha", "lha"]))
     rejects = prepare.case_report_rejects(cases, read_table(spark, folder, "authorities"))
     return write_table(rejects, table_path(spark, "quarantine", "case_reports"))
 

@@ -173,32 +173,42 @@ def full_refresh(spark: SparkSession, folder: str, fail_on_invalid: bool = False
     schedulers that act on a failed job; by default the summary row is
     returned either way, so the failures can be read.
     """
-    summary = Refresh(spark, folder, refresh_folder(spark), resume=True).run()
+    run = Refresh(spark, folder, refresh_folder(spark), resume=True)
+    summary = run.run()
+    _FINISHED[(spark.sparkContext.applicationId, folder)] = run
     return validation.require_valid(summary) if fail_on_invalid else summary
 
 
-def _fresh_run(spark: SparkSession, folder: str) -> Refresh:
-    run = Refresh(spark, folder, refresh_folder(spark), resume=False)
-    for stage in STAGES[:-1]:
-        getattr(run, stage)()
-        run._record(stage)
+_FINISHED: dict[tuple[str, str], Refresh] = {}
+
+
+def _session_run(spark: SparkSession, folder: str) -> Refresh:
+    """This session's latest finished refresh of ``folder``, or a fresh one run to the end."""
+    key = (spark.sparkContext.applicationId, folder)
+    run = _FINISHED.get(key)
+    if run is None:
+        run = Refresh(spark, folder, refresh_folder(spark), resume=False)
+        run.run()
+        _FINISHED[key] = run
     return run
 
 
 def output_contract_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Problems of this run's four outputs; no rows when all exist, are non-empty and complete."""
-    run = _fresh_run(spark, folder)
-    outputs, skipped = run.outputs()
+    """Problems of the run's four outputs; no rows when all exist, are non-empty and complete.
+
+    Checks the session's latest finished refresh of ``folder`` (running one
+    first if there is none), never tables left by an earlier session.
+    """
+    outputs, skipped = _session_run(spark, folder).outputs()
     return validation.contract_problems(spark, outputs, skipped)
 
 
 def validate_refresh_run(spark: SparkSession, folder: str, fail_on_invalid: bool = False) -> DataFrame:
-    """Validation summary of a fresh run's outputs (contract gate, then rules).
+    """Validation summary of the session's latest refresh outputs (contract gate, then rules).
 
     ``fail_on_invalid`` raises with the error list when a gate fails.
     """
-    run = _fresh_run(spark, folder)
-    run.validate()
-    run._record("validate")
-    summary = run.read("validation_summary")
+    run = _session_run(spark, folder)
+    outputs, skipped = run.outputs()
+    summary = validation.validation_summary(spark, outputs, skipped)
     return validation.require_valid(summary) if fail_on_invalid else summary

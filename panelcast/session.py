@@ -13,16 +13,13 @@ import os
 import tempfile
 import threading
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _LOCK = threading.Lock()
 _LOCAL_ROOTS: dict[str, str] = {}
 
-# Row bound under which a join side is broadcast after its size is checked.
-BROADCAST_MAX_ROWS = 200_000
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written tables.
 
@@ -64,26 +61,72 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", **options) -> Da
     return df.sparkSession.read.format(fmt).options(**options).load(path)
 
 
+_WRITTEN: dict[tuple[str, str, str], str] = {}
+
+
+def _input_key(spark: SparkSession, folder: str, name: str) -> tuple[str, str, str]:
+    files = ",".join(sorted(spark.read.parquet(*_landed_paths(folder)).inputFiles()))
+    return (spark.sparkContext.applicationId, f"{folder}|{files}", name)
+
+
+def reuse_table(spark: SparkSession, folder: str, name: str, path: str, build) -> DataFrame:
+    """Table ``name`` derived from the landed tables in ``folder``, written once per session.
+
+    ``build(spark, folder)`` returns the (lazy) table; the first call writes
+    it to ``path``, later calls in the same session read the written table
+    instead of recomputing its lineage.  The key includes the input file
+    list, so a folder whose files change is built afresh.
+    """
+    key = _input_key(spark, folder, name)
+    if _WRITTEN.get(key) == path:
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException:
+            _WRITTEN.pop(key, None)
+    df = write_table(build(spark, folder), path)
+    _WRITTEN[key] = path
+    return df
+
+
+def remember_table(spark: SparkSession, folder: str, name: str, df: DataFrame, path: str) -> DataFrame:
+    """Record ``df``, just written at ``path``, as the session's current ``name`` for ``folder``."""
+    _WRITTEN[_input_key(spark, folder, name)] = path
+    return df
+
+
+def _landed_paths(folder: str) -> list[str]:
+    from panelcast.sources.tables import LANDED_TABLES
+
+    return [f"{folder.rstrip('/')}/{t}.parquet" for t in LANDED_TABLES]
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A landed file with one row group is read by one task; when the scan has
+    fewer partitions than ``defaultParallelism`` the rows are dealt round
+    robin to that many partitions before the per-row parsing.  Large inputs
+    arrive in many splits and pass through untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into ``spark.checkpoint.dir``; keeps the partitioning."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join, broadcasting ``small`` only when its row count is proven under ``max_rows``.
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a large table to a small dimension table.
 
-    The count is taken on the (already aggregated) small side; past the bound
-    the join is left to Catalyst and AQE, which plan a shuffle join and split
-    skewed partitions.
+    No broadcast is forced: Spark broadcasts ``small`` only when its plan
+    statistics (file sizes for scans, upper bounds above them) fall under
+    ``spark.sql.autoBroadcastJoinThreshold``, and AQE re-checks the runtime
+    size of shuffled sides.  A side past the bound gets a shuffle join, with
+    AQE splitting skewed partitions, so nothing unbounded is broadcast.
     """
-    rows = small.limit(max_rows + 1).count()
-    if rows <= max_rows:
-        return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
