@@ -23,3 +23,12 @@ def iso_report_year(c: Column | str) -> Column:
         .when(s.rlike(_ISO_DATE_TIME), F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss")))
     )
     return F.year(ts)
+
+
+def event_year(c: Column | str, formats=("yyyy-MM-dd",)) -> Column:
+    """Year of a date held as text, trying each Spark datetime pattern in turn.
+
+    The text is stripped first; text no pattern parses gives null.
+    """
+    s = strip_ws(F.col(c) if isinstance(c, str) else c)
+    return F.year(F.coalesce(*[F.try_to_timestamp(s, F.lit(f)) for f in formats]))

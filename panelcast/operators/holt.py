@@ -35,13 +35,16 @@ _REFINE_STEPS = (0.01, 0.002)
 _REFINE_HALF_WIDTH = 5
 
 
-def holt_fold(values: Column, alpha: Column, beta: Column) -> Column:
+def holt_fold(values: Column, alpha: Column, beta: Column, residual_lag: int = 1) -> Column:
     """Run the Holt recurrence over a year-ordered value array.
 
     Returns a struct with the final ``level`` and ``trend`` and the
-    ``residuals`` array ``y[t-1] - f[t]`` for t = 3..n (the lag-one residuals
-    whose spread sets the forecast band).
+    ``residuals`` array for t = 3..n: ``y[t-1] - f[t]`` with the default
+    ``residual_lag=1`` (the residuals whose spread sets the forecast band), or
+    the true one-step errors ``y[t] - f[t]`` with ``residual_lag=0``.
     """
+    if residual_lag not in (0, 1):
+        raise ValueError("residual_lag must be 0 or 1")
     y1 = F.element_at(values, 1)
     y2 = F.element_at(values, 2)
     init = F.struct(
@@ -59,7 +62,7 @@ def holt_fold(values: Column, alpha: Column, beta: Column) -> Column:
             level.alias("level"),
             trend.alias("trend"),
             y.alias("prev"),
-            F.concat(acc["residuals"], F.array(acc["prev"] - f)).alias("residuals"),
+            F.concat(acc["residuals"], F.array((acc["prev"] if residual_lag else y) - f)).alias("residuals"),
         )
 
     rest = F.slice(values, 3, F.greatest(F.size(values) - 2, F.lit(0)))

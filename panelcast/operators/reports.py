@@ -22,20 +22,27 @@ def supply_by_region_year(panel: DataFrame) -> DataFrame:
     return panel.groupBy("year", "region").agg(_sum0("workforce_supply").alias("workforce_supply"))
 
 
-def supply_vs_population(panel: DataFrame) -> DataFrame:
+def _yearly_with_covariate(rows: DataFrame, covariate: str, name: str, per_region: bool) -> DataFrame:
+    if not per_region:
+        return rows.groupBy("year").agg(_sum0("workforce_supply").alias("supply"), _sum0(covariate).alias(name))
+    per_key = rows.groupBy("year", "region").agg(
+        F.sum("workforce_supply").alias("workforce_supply"), F.max(covariate).alias(covariate)
+    )
+    return per_key.groupBy("year").agg(_sum0("workforce_supply").alias("supply"), _sum0(covariate).alias(name))
+
+
+def supply_vs_population(panel: DataFrame, per_region: bool = False) -> DataFrame:
     """Yearly supply beside summed population; empty when population is null throughout.
 
-    Population repeats on every profession row of a region and is summed per row.
+    Population repeats on every profession row of a region and is summed per
+    row; ``per_region=True`` counts it once per (year, region) instead.
     """
     rows = panel.filter(
         F.col("year").isNotNull() & F.col("region").isNotNull() & F.col("workforce_supply").isNotNull()
     )
     if rows.filter(F.col("population").isNotNull()).isEmpty():
         return rows.sparkSession.createDataFrame([], "year int, supply double, demand_proxy double")
-    return rows.groupBy("year").agg(
-        _sum0("workforce_supply").alias("supply"),
-        _sum0("population").alias("demand_proxy"),
-    )
+    return _yearly_with_covariate(rows, "population", "demand_proxy", per_region)
 
 
 def long_series(wide: DataFrame, ids, cols, name: str = "series", value: str = "value") -> DataFrame:
@@ -43,11 +50,13 @@ def long_series(wide: DataFrame, ids, cols, name: str = "series", value: str = "
     return wide.unpivot(list(ids), list(cols), name, value)
 
 
-def supply_vs_demand(panel: DataFrame) -> DataFrame:
-    """Yearly supply beside summed demand indicator (0 when all null)."""
-    return panel.groupBy("year").agg(
-        _sum0("workforce_supply").alias("supply"), _sum0("demand_indicator").alias("demand")
-    )
+def supply_vs_demand(panel: DataFrame, per_region: bool = False) -> DataFrame:
+    """Yearly supply beside summed demand indicator (0 when all null).
+
+    ``per_region=True`` counts the demand of each (year, region) once rather
+    than once per profession row.
+    """
+    return _yearly_with_covariate(panel, "demand_indicator", "demand", per_region)
 
 
 def panel_kpis(panel: DataFrame) -> DataFrame:

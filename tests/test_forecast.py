@@ -184,3 +184,13 @@ def test_linear_only_uses_only_the_line(spark):
 def test_horizon_below_one_is_rejected(spark):
     with pytest.raises(ValueError):
         future_periods(spark.createDataFrame([("a", 2020)], "region string, last_year int"), horizon=0)
+
+
+def test_holt_true_one_step_residuals(spark):
+    from panelcast.operators.holt import holt_fold
+
+    df = spark.createDataFrame([([1.0, 2.0, 4.0, 7.0],)], "v array<double>")
+    lag1 = df.select(holt_fold(F.col("v"), F.lit(0.5), F.lit(0.5)).alias("r")).first()["r"]
+    lag0 = df.select(holt_fold(F.col("v"), F.lit(0.5), F.lit(0.5), residual_lag=0).alias("r")).first()["r"]
+    assert lag1["residuals"] == [-1.0, -0.75] and lag0["residuals"] == [1.0, 2.25]
+    assert (lag0["level"], lag0["trend"]) == (5.875, 1.8125)

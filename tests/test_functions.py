@@ -104,3 +104,11 @@ def test_array_quantile_type7(spark):
     assert got[1] is None
     assert got[2] == 5.0
     assert math.isclose(got[0], 0.98)
+
+
+def test_event_year_with_format_list(spark):
+    from panelcast.functions.dates import event_year
+
+    df = spark.createDataFrame([("2020-01-05",), ("05/01/2021",), ("junk",)], "v string")
+    got = [r[0] for r in df.select(event_year(F.col("v"), ("yyyy-MM-dd", "dd/MM/yyyy"))).collect()]
+    assert got == [2020, 2021, None]

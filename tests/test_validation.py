@@ -64,3 +64,17 @@ def test_contract_and_summary(spark):
     assert ok["passed"] and ok["errors"] == [] and ok["forecast_rows"] == 1 and ok["first_forecast_year"] == 2030
     bad = validation_summary(spark, broken, regression_skipped=True).first()
     assert not bad["passed"] and bad["analytical_rows"] is None and len(bad["errors"]) == 4
+
+
+def test_covariates_once_per_region(spark):
+    from panelcast.operators.reports import supply_vs_demand, supply_vs_population
+
+    panel = spark.createDataFrame(
+        [(2020, "a", "p1", 1.0, 100.0, 5.0), (2020, "a", "p2", 2.0, 100.0, 5.0), (2020, "b", "p1", 3.0, 50.0, None)],
+        "year int, region string, profession string, workforce_supply double, population double, demand_indicator double",
+    )
+    assert supply_vs_population(panel).first()["demand_proxy"] == 250.0
+    assert supply_vs_population(panel, per_region=True).first()["demand_proxy"] == 150.0
+    assert supply_vs_demand(panel).first()["demand"] == 10.0
+    row = supply_vs_demand(panel, per_region=True).first()
+    assert (row["supply"], row["demand"]) == (6.0, 5.0)
