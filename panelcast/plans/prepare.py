@@ -12,7 +12,7 @@ from panelcast.functions.numbers import integral_year, parse_number
 from panelcast.functions.text import clean_text_key, normalize_label, title_case
 from panelcast.operators import cleaning, headers, prepare
 from panelcast.plans.sql_fragments import in_scope, int_year, iso_year, key_text, norm, num, strip, title
-from panelcast.session import remember_table, reuse_table, spread_scan, table_path, write_table
+from panelcast.session import remember_table, reuse_table, table_path, write_table
 from panelcast.sources.tables import LANDED_TABLES, read_table
 
 
@@ -155,7 +155,7 @@ def population_indicators(spark: SparkSession, folder: str) -> DataFrame:
     census = read_table(
         spark, folder, "census_population", ["year", "region_type", "region_name", "gender", "total_indigenous"]
     )
-    return prepare.population_totals(spread_scan(census))
+    return prepare.population_totals(census)
 
 
 def prepare_population_indicators(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,7 +198,7 @@ def project_practitioner_supply(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def area_demand(spark: SparkSession, folder: str) -> DataFrame:
-    cases = spread_scan(read_table(spark, folder, "case_reports", ["reported_date", "ha", "lha"]))
+    cases = read_table(spark, folder, "case_reports", ["reported_date", "ha", "lha"])
     return prepare.demand_by_area(cases, read_table(spark, folder, "authorities"))
 
 
@@ -216,13 +216,13 @@ def demand_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def demand_by_authority(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly case counts per in-scope authority."""
-    cases = spread_scan(read_table(spark, folder, "case_reports", ["reported_date", "ha"]))
+    cases = read_table(spark, folder, "case_reports", ["reported_date", "ha"])
     return prepare.demand_by_authority(cases, read_table(spark, folder, "authorities"))
 
 
 def case_report_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Case reports the demand count drops, with the first reason; written as a quarantine table."""
-    cases = spread_scan(read_table(spark, folder, "case_reports", ["case_id", "reported_date", "ha", "lha"]))
+    cases = read_table(spark, folder, "case_reports", ["case_id", "reported_date", "ha", "lha"])
     rejects = prepare.case_report_rejects(cases, read_table(spark, folder, "authorities"))
     return write_table(rejects, table_path(spark, "quarantine", "case_reports"))
 

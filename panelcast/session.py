@@ -100,20 +100,6 @@ def _landed_paths(folder: str) -> list[str]:
     return [f"{folder.rstrip('/')}/{t}.parquet" for t in LANDED_TABLES]
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    A landed file with one row group is read by one task; when the scan has
-    fewer partitions than ``defaultParallelism`` the rows are dealt round
-    robin to that many partitions before the per-row parsing.  Large inputs
-    arrive in many splits and pass through untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into ``spark.checkpoint.dir``; keeps the partitioning."""
     checkpoint_root(df.sparkSession)
