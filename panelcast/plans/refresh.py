@@ -18,6 +18,7 @@ stage.  A stage failure raises and no later stage runs.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -162,8 +163,10 @@ class Refresh:
         return self.read("validation_summary") if "validate" in self.done else None
 
 
-def refresh_folder(spark: SparkSession) -> str:
-    return table_path(spark, "refresh")
+def refresh_folder(spark: SparkSession, folder: str) -> str:
+    """Run folder of the refreshes of one input folder (tagged by a hash of its path)."""
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return table_path(spark, "refresh", tag)
 
 
 def full_refresh(spark: SparkSession, folder: str, fail_on_invalid: bool = False) -> DataFrame:
@@ -173,7 +176,7 @@ def full_refresh(spark: SparkSession, folder: str, fail_on_invalid: bool = False
     schedulers that act on a failed job; by default the summary row is
     returned either way, so the failures can be read.
     """
-    run = Refresh(spark, folder, refresh_folder(spark), resume=True)
+    run = Refresh(spark, folder, refresh_folder(spark, folder), resume=True)
     summary = run.run()
     _FINISHED[(spark.sparkContext.applicationId, folder)] = run
     return validation.require_valid(summary) if fail_on_invalid else summary
@@ -187,7 +190,7 @@ def _session_run(spark: SparkSession, folder: str) -> Refresh:
     key = (spark.sparkContext.applicationId, folder)
     run = _FINISHED.get(key)
     if run is None:
-        run = Refresh(spark, folder, refresh_folder(spark), resume=False)
+        run = Refresh(spark, folder, refresh_folder(spark, folder), resume=False)
         run.run()
         _FINISHED[key] = run
     return run

@@ -62,6 +62,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", **options) -> Da
 
 
 _WRITTEN: dict[tuple[str, str, str], str] = {}
+# Which input key each path was last written for; a path rewritten for
+# another input folder is no longer reused for the first.
+_OWNER: dict[str, tuple[str, str, str]] = {}
 
 
 def _input_key(spark: SparkSession, folder: str, name: str) -> tuple[str, str, str]:
@@ -78,19 +81,22 @@ def reuse_table(spark: SparkSession, folder: str, name: str, path: str, build) -
     list, so a folder whose files change is built afresh.
     """
     key = _input_key(spark, folder, name)
-    if _WRITTEN.get(key) == path:
+    if _WRITTEN.get(key) == path and _OWNER.get(path) == key:
         try:
             return spark.read.parquet(path)
         except AnalysisException:
             _WRITTEN.pop(key, None)
     df = write_table(build(spark, folder), path)
     _WRITTEN[key] = path
+    _OWNER[path] = key
     return df
 
 
 def remember_table(spark: SparkSession, folder: str, name: str, df: DataFrame, path: str) -> DataFrame:
     """Record ``df``, just written at ``path``, as the session's current ``name`` for ``folder``."""
-    _WRITTEN[_input_key(spark, folder, name)] = path
+    key = _input_key(spark, folder, name)
+    _WRITTEN[key] = path
+    _OWNER[path] = key
     return df
 
 
