@@ -28,6 +28,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.quantiles import exact_quantiles
 from panelcast.functions.stats import f_upper_p, t_quantile_975_exact, t_two_sided_p_udf
 from panelcast.operators.panel import model_input
 from panelcast.session import materialize
@@ -315,8 +316,8 @@ def fit_statistics(fit: PooledFit, y: str = "workforce_supply") -> DataFrame:
     resid = F.col("__yc")
     for c in fit.kept:
         resid = resid - F.lit(fit.beta[c]) * F.col(f"__xc_{c}")
-    q = F.percentile(resid, [0.0, 0.25, 0.5, 0.75, 1.0])
-    return fit.rows.agg(q.alias("q")).select(
+    q = exact_quantiles(fit.rows, resid, [0.0, 0.25, 0.5, 0.75, 1.0])
+    return spark.range(1).select(
         F.lit(fit.n_rows).cast("bigint").alias("n_rows"),
         F.lit(df_res).cast("bigint").alias("residual_df"),
         F.lit(fit.sigma).cast("double").alias("sigma"),
@@ -324,8 +325,8 @@ def fit_statistics(fit: PooledFit, y: str = "workforce_supply") -> DataFrame:
         F.lit(adj).cast("double").alias("adj_r_squared"),
         F.lit(f_stat).cast("double").alias("f_statistic"),
         F.lit(f_p).cast("double").alias("f_p_value"),
-        *[F.col("q")[i].alias(n) for i, n in enumerate(
-            ("residual_min", "residual_q1", "residual_median", "residual_q3", "residual_max")
+        *[F.lit(v).cast("double").alias(n) for v, n in zip(
+            q, ("residual_min", "residual_q1", "residual_median", "residual_q3", "residual_max")
         )],
     )
 

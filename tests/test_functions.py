@@ -112,3 +112,16 @@ def test_event_year_with_format_list(spark):
     df = spark.createDataFrame([("2020-01-05",), ("05/01/2021",), ("junk",)], "v string")
     got = [r[0] for r in df.select(event_year(F.col("v"), ("yyyy-MM-dd", "dd/MM/yyyy"))).collect()]
     assert got == [2020, 2021, None]
+
+
+def test_exact_quantiles_match_numpy_with_ties_and_nulls(spark):
+    from panelcast.functions.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(11)
+    values = list(rng.normal(0, 1, 3000)) + [0.5] * 700 + [float("nan"), None]
+    df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "v double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    clean = np.array([v for v in values if v is not None and not math.isnan(v)])
+    got = exact_quantiles(df, F.col("v"), probs, accuracy=100)
+    assert got == pytest.approx(list(np.quantile(clean, probs)), abs=1e-12)
+    assert exact_quantiles(df.limit(0), F.col("v"), [0.5]) == [None]
