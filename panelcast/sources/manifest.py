@@ -8,16 +8,20 @@ headers before cleaning, and ``order`` names the column giving file order.
 
 from __future__ import annotations
 
+import json
+import os
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.operators.cleaning import clean_dataset, quality_profile
 from panelcast.operators.headers import apply_column_map
 from panelcast.session import write_table
 
 SOURCE_TYPES = ("frame", "parquet", "csv", "jdbc")
+FILE_ORDER = "file_row_order"
 
 
 @dataclass
@@ -33,6 +37,44 @@ class DatasetSpec:
     options: dict[str, str] = field(default_factory=dict)
 
 
+def read_manifest(path: str) -> list[DatasetSpec]:
+    """Dataset specs from a JSON manifest file ``{"datasets": [...]}``.
+
+    Each entry has ``name``, ``source`` (default ``csv``), ``path`` or ``url``
+    and ``query``, and an optional ``column_map`` and ``order``.  Relative
+    paths resolve from the folder above the manifest's folder, so a manifest
+    kept in ``<project>/config/`` names files relative to ``<project>``.  The
+    manifest is configuration read on the driver; the datasets it names are
+    read by Spark.
+    """
+    with open(path, encoding="utf-8") as fh:
+        doc = json.load(fh)
+    entries = doc.get("datasets", [])
+    if not entries:
+        raise ValueError("no datasets found in manifest")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(path)))
+    specs = []
+    for entry in entries:
+        source = str(entry.get("source", "csv")).lower()
+        if source not in SOURCE_TYPES:
+            raise ValueError(f"unsupported source type: {source}")
+        target = entry.get("path") or entry.get("database_path")
+        if target and "://" not in target and not os.path.isabs(target):
+            target = os.path.join(root, target)
+        specs.append(
+            DatasetSpec(
+                name=entry.get("name", "dataset"),
+                source=source,
+                path=target,
+                url=entry.get("url"),
+                query=entry.get("query"),
+                column_map=dict(entry.get("column_map") or {}),
+                order=entry.get("order"),
+            )
+        )
+    return specs
+
+
 def load_dataset(spark: SparkSession, spec: DatasetSpec) -> DataFrame:
     """Load one manifest dataset; an unknown source type raises."""
     source = (spec.source or "csv").lower()
@@ -76,7 +118,16 @@ def run_manifest(
         raw = load_dataset(spark, spec)
         if spec.column_map:
             raw = apply_column_map(raw, spec.column_map)
-        clean = clean_dataset(raw, order=spec.order, approx=approx)
+        order = spec.order
+        source = raw
+        if order is None and (spec.source or "csv").lower() == "csv":
+            # File order for keep-first: the id grows with the split and the
+            # row position inside it, which for a file scan is file order.
+            source = raw.withColumn(FILE_ORDER, F.monotonically_increasing_id())
+            order = FILE_ORDER
+        clean = clean_dataset(source, order=order, approx=approx)
+        if FILE_ORDER in clean.columns:
+            clean = clean.drop(FILE_ORDER)
         if out_dir is not None:
             clean = write_table(clean, f"{out_dir.rstrip('/')}/{spec.name}_clean")
         cleaned[spec.name] = clean

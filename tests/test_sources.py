@@ -58,3 +58,32 @@ def test_jdbc_reads_a_query_in_parallel(spark):
     )
     assert got.rdd.getNumPartitions() == 4
     assert sorted(r["K"] for r in got.collect()) == list(range(10, 50))
+
+
+def test_json_manifest_resolves_paths_and_cleans(spark, scratch):
+    import json
+    import os
+
+    os.makedirs(f"{scratch}/config")
+    os.makedirs(f"{scratch}/data")
+    with open(f"{scratch}/data/supply.csv", "w") as fh:
+        fh.write("Fiscal Year,Health Authority,Occupation,Head Count\n2020, north ,nurse,99\n2020,north,nurse,10\n2021,north,nurse,\n")
+    manifest = {
+        "datasets": [
+            {"name": "workforce", "path": "data/supply.csv", "column_map": {"Head Count": "workforce_supply"}}
+        ]
+    }
+    with open(f"{scratch}/config/manifest.json", "w") as fh:
+        json.dump(manifest, fh)
+    from panelcast.sources.manifest import read_manifest
+
+    specs = read_manifest(f"{scratch}/config/manifest.json")
+    assert specs[0].path == f"{scratch}/data/supply.csv"
+    cleaned, quality = run_manifest(spark, specs)
+    rows = sorted((r["year"], r["region"], r["profession"], r["workforce_supply"]) for r in cleaned["workforce"].collect())
+    assert rows == [(2020, "North", "Nurse", 99.0), (2021, "North", "Nurse", 99.0)]
+    assert quality.first()["rows_before"] == 3
+    with open(f"{scratch}/config/empty.json", "w") as fh:
+        json.dump({"datasets": []}, fh)
+    with pytest.raises(ValueError):
+        read_manifest(f"{scratch}/config/empty.json")
