@@ -78,3 +78,35 @@ def test_year_forms(spark):
     out = clean_dataset(spark.createDataFrame(rows, SCHEMA), order="rec")
     assert sorted(r["rec"] for r in out.collect()) == [0]
     assert out.filter(F.col("year") == 2019).count() == 1
+
+
+def test_approximate_medians_are_near_the_middle_rank(spark):
+    import numpy as np
+
+    from panelcast.operators.cleaning import impute_global_median, impute_group_median
+
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(4000):
+        group = "hot" if i < 3000 else f"g{i % 7}"
+        value = None if i % 9 == 0 else float(np.round(rng.lognormal(3, 1), 2))
+        rows.append((i, group, "p", value))
+    rows.append((9999, None, "p", None))
+    df = spark.createDataFrame(rows, "rec long, region string, profession string, workforce_supply double")
+    filled = impute_global_median(impute_group_median(df, cols=["workforce_supply"], approx=True), cols=["workforce_supply"], approx=True)
+    got = {r["rec"]: r["workforce_supply"] for r in filled.collect()}
+    by_group = {}
+    for rec, group, _, value in rows:
+        if value is not None and group is not None:
+            by_group.setdefault(group, []).append(value)
+    for rec, group, _, value in rows:
+        if value is not None:
+            assert got[rec] == value
+            continue
+        pool = sorted(by_group[group]) if group is not None else None
+        if pool is None:
+            continue
+        n = len(pool)
+        ranks = [i for i, v in enumerate(pool, start=1) if v == got[rec]]
+        assert ranks and min(abs(r - n / 2) for r in ranks) <= 0.01 * n + 1
+    assert got[9999] is not None
