@@ -126,6 +126,11 @@ def pooled_supply_regression(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(reg.predictions(fit), table_path(spark, "regression_predictions"))
 
 
+def regression_fit_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the pooled regression was fitted or skipped (under 10 complete rows), with rows used."""
+    return reg.fit_status(_fit(spark, folder))
+
+
 def pooled_regression_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficient table of the pooled regression."""
     return reg.coefficient_table(_fit(spark, folder))

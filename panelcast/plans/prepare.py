@@ -227,6 +227,13 @@ def case_report_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(rejects, table_path(spark, "quarantine", "case_reports"))
 
 
+def rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows per source table and reason: what the demand count and cleaning drop."""
+    cases = case_report_rejects(spark, folder).groupBy(F.lit("case_reports").alias("table_name"), "reason")
+    returns = returns_rejects(spark, folder).groupBy(F.lit("workforce_returns").alias("table_name"), "reason")
+    return cases.agg(F.count(F.lit(1)).alias("rows")).unionByName(returns.agg(F.count(F.lit(1)).alias("rows")))
+
+
 def cleaned_returns(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_dataset(read_table(spark, folder, "workforce_returns"), order="record_no")
 
@@ -411,3 +418,9 @@ SELECT record_no, source_file, line_no, year, {title('region')} AS region, {titl
        coalesce(filled, (SELECT median(filled) FROM g)) AS workforce_supply, submitted_at, notes
 FROM g
 """
+
+REJECTS_BY_REASON_SQL = f"""
+SELECT 'case_reports' AS table_name, reason, count(*) AS rows FROM ({CASE_REPORT_REJECTS_SQL}) GROUP BY reason
+UNION ALL
+SELECT 'workforce_returns', reason, count(*) FROM ({RETURNS_REJECTS_SQL}) GROUP BY reason
+"""
