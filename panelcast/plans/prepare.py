@@ -283,6 +283,12 @@ NORMALIZE_REGION_LABELS_SQL = " UNION ALL ".join(
     for t, c in LABEL_SOURCES
 )
 
+CLEAN_TEXT_KEYS_SQL = f"""
+SELECT record_no, {key_text('region')} AS region, {key_text('role')} AS profession,
+       {title(key_text('region'))} AS region_title, {title(key_text('role'))} AS profession_title
+FROM workforce_returns
+"""
+
 COERCE_PRACTITIONER_NUMBERS_SQL = f"""
 SELECT LHA AS lha, FISCAL_YEAR AS fiscal_year,
        {num('POPULATION')} AS population, {num('SERVICES')} AS services, {num('PAYMENTS')} AS payments,

@@ -100,3 +100,18 @@ def test_under_ten_rows_skips(spark):
     assert reg.fit_status(fit).first()["status"] == "skipped"
     panel10, _ = make_panel(spark, n_regions=1, years=range(2010, 2020))
     assert not reg.pooled_fit(panel10).skipped
+
+
+def test_model_input_requires_columns_and_fills_defaults(spark):
+    from panelcast.operators.panel import model_input
+
+    with pytest.raises(ValueError):
+        model_input(spark.createDataFrame([(2020, "a")], "year int, region string"))
+    df = spark.createDataFrame(
+        [(2020, "a", 1.0), (2021, "a", float("nan")), (None, "a", 2.0), (2022, "a", float("inf"))],
+        "year int, region string, workforce_supply double",
+    )
+    rows = model_input(df).collect()
+    assert [(r["year"], r["profession"], r["population"], r["demand_indicator"]) for r in rows] == [
+        (2020, "Allied Health", None, None)
+    ]
