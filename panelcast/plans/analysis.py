@@ -395,3 +395,30 @@ SELECT 'not_empty' AS rule, CAST(not_empty AS BIGINT) AS violations, not_empty =
 UNION ALL SELECT 'null_year', null_year, null_year = 0 FROM c
 UNION ALL SELECT 'negative_supply', negative_supply, negative_supply = 0 FROM c
 """
+
+HOLT_FIXED_FORECAST_SQL = _SERIES.replace("WITH panel", "WITH RECURSIVE panel", 1) + """,
+h AS (
+  SELECT e2.region, e2.profession, 2 AS pos, e2.n_points AS n, e2.value AS l, e2.value - e1.value AS b,
+         e2.value AS prev, CAST([] AS DOUBLE[]) AS res
+  FROM eligible e1 JOIN eligible e2
+    ON e1.region = e2.region AND e1.profession = e2.profession AND e1.position = 1 AND e2.position = 2
+  UNION ALL
+  SELECT h.region, h.profession, h.pos + 1, h.n,
+         0.5 * e.value + 0.5 * (h.l + h.b),
+         0.5 * ((0.5 * e.value + 0.5 * (h.l + h.b)) - h.l) + 0.5 * h.b,
+         e.value, list_append(h.res, h.prev - (h.l + h.b))
+  FROM h JOIN eligible e ON e.region = h.region AND e.profession = h.profession AND e.position = h.pos + 1
+),
+fin AS (SELECT * FROM h WHERE pos = n),
+ys AS (SELECT region, profession, stddev_samp(value) AS sy, max(year) AS last FROM eligible GROUP BY region, profession),
+sig AS (
+  SELECT fin.region, fin.profession, fin.l, fin.b, ys.last,
+         CASE WHEN list_aggregate(fin.res, 'stddev_samp') > 0 AND isfinite(list_aggregate(fin.res, 'stddev_samp'))
+              THEN list_aggregate(fin.res, 'stddev_samp') ELSE greatest(coalesce(ys.sy, 1e-6), 1e-6) END AS sigma
+  FROM fin JOIN ys ON fin.region = ys.region AND fin.profession = ys.profession
+)
+SELECT region, profession, CAST(last + step AS INTEGER) AS year, l + step * b AS predicted_supply,
+       l + step * b - 1.959963984540054 * sigma * sqrt(step) AS lower,
+       l + step * b + 1.959963984540054 * sigma * sqrt(step) AS upper
+FROM sig, range(1, 6) AS t(step)
+"""
