@@ -422,3 +422,53 @@ SELECT region, profession, CAST(last + step AS INTEGER) AS year, l + step * b AS
        l + step * b + 1.959963984540054 * sigma * sqrt(step) AS upper
 FROM sig, range(1, 6) AS t(step)
 """
+
+LINEAR_ONLY_FORECAST_PANEL_SQL = f"""{_SERIES},
+tr AS (
+  SELECT region, profession, regr_slope(value, year) AS b, regr_intercept(value, year) AS a
+  FROM eligible WHERE position <= n_points - holdout_points GROUP BY region, profession
+),
+err AS (
+  SELECT e.region, e.profession, e.position <= e.n_points - e.holdout_points AS train,
+         e.value - (tr.a + tr.b * e.year) AS err
+  FROM eligible e JOIN tr ON e.region = tr.region AND e.profession = tr.profession
+),
+cal AS (
+  SELECT region, profession,
+         sqrt(avg(err * err) FILTER (WHERE NOT train)) AS holdout_rmse,
+         quantile_cont(abs(err), 0.9) FILTER (WHERE NOT train) AS hq,
+         quantile_cont(abs(err), 0.9) FILTER (WHERE train) AS rq
+  FROM err GROUP BY region, profession
+),
+fit AS (
+  SELECT region, profession, count(*) AS n, avg(year) AS xbar, regr_sxx(value, year) AS sxx,
+         regr_slope(value, year) AS b, regr_intercept(value, year) AS a, max(year) AS last_year,
+         max(holdout_points) AS k
+  FROM eligible GROUP BY region, profession
+),
+sse AS (
+  SELECT e.region, e.profession, sum(power(e.value - (f.a + f.b * e.year), 2)) AS sse
+  FROM eligible e JOIN fit f ON e.region = f.region AND e.profession = f.profession
+  GROUP BY e.region, e.profession
+),
+steps AS (
+  SELECT f.*, s.sse, c.holdout_rmse, c.hq, c.rq, CAST(f.last_year + t.step AS INTEGER) AS year
+  FROM fit f JOIN sse s ON f.region = s.region AND f.profession = s.profession
+             JOIN cal c ON f.region = c.region AND f.profession = c.profession, range(1, 6) AS t(step)
+),
+widened AS (
+  SELECT *, a + b * year AS pred,
+         greatest({t975_sql('n - 2')} * sqrt(sse / (n - 2)) * sqrt(1 + 1.0 / n + power(year - xbar, 2) / sxx), 0)
+           + CASE WHEN hq IS NOT NULL THEN greatest(hq, 1e-6) WHEN rq IS NOT NULL THEN greatest(rq, 1e-6) ELSE 1e-6 END AS m,
+         CASE WHEN hq IS NOT NULL THEN greatest(hq, 1e-6) WHEN rq IS NOT NULL THEN greatest(rq, 1e-6) ELSE 1e-6 END AS addon,
+         CASE WHEN hq IS NOT NULL THEN 'holdout_abs_error_q90' WHEN rq IS NOT NULL THEN 'residual_abs_error_q90'
+              ELSE 'epsilon_fallback' END AS source
+  FROM steps
+)
+SELECT region, profession, year, greatest(pred, 0) AS predicted_supply, greatest(pred - m, 0) AS lower,
+       greatest(pred + m, greatest(pred, 0)) AS upper, 'linear' AS selected_model, holdout_rmse,
+       CAST(k AS INTEGER) AS holdout_points, 0 AS model_warning_count, addon AS calibration_addon,
+       source AS calibration_source, 0.95 AS interval_target,
+       greatest(greatest(pred + m, greatest(pred, 0)) - greatest(pred - m, 0), 0) AS uncertainty_width
+FROM widened
+"""
