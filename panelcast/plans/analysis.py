@@ -472,3 +472,40 @@ SELECT region, profession, year, greatest(pred, 0) AS predicted_supply, greatest
        greatest(greatest(pred + m, greatest(pred, 0)) - greatest(pred - m, 0), 0) AS uncertainty_width
 FROM widened
 """
+
+HOLDOUT_BACKTEST_TRENDS_SQL = f"""{_SERIES},
+tr AS (SELECT * FROM eligible WHERE position <= n_points - holdout_points),
+m1 AS (SELECT region, profession, avg(year) AS xbar, avg(value) AS ybar, count(*) AS nt FROM tr GROUP BY region, profession),
+c AS (SELECT tr.region, tr.profession, tr.year - m1.xbar AS x, tr.value
+      FROM tr JOIN m1 ON tr.region = m1.region AND tr.profession = m1.profession),
+m2 AS (SELECT region, profession, avg(x * x) AS mx2 FROM c GROUP BY region, profession),
+sums AS (
+  SELECT c.region, c.profession, sum(x * x) AS sxx, sum(x * (x * x - mx2)) AS sxz, sum(power(x * x - mx2, 2)) AS szz,
+         sum(x * value) AS sxy, sum((x * x - mx2) * value) AS szy
+  FROM c JOIN m2 ON c.region = m2.region AND c.profession = m2.profession GROUP BY c.region, c.profession
+),
+coef AS (
+  SELECT s.*, m1.xbar, m1.ybar, m1.nt, m2.mx2, s.sxy / s.sxx AS bl,
+         (s.sxy * s.szz - s.szy * s.sxz) / (s.sxx * s.szz - s.sxz * s.sxz) AS b1,
+         (s.szy * s.sxx - s.sxy * s.sxz) / (s.sxx * s.szz - s.sxz * s.sxz) AS b2
+  FROM sums s JOIN m1 ON s.region = m1.region AND s.profession = m1.profession
+              JOIN m2 ON s.region = m2.region AND s.profession = m2.profession
+),
+pred AS (
+  SELECT e.region, e.profession, e.holdout_points, co.nt, e.position > e.n_points - e.holdout_points AS held,
+         e.value - (co.ybar + co.bl * (e.year - co.xbar)) AS e_lin,
+         e.value - (co.ybar + co.b1 * (e.year - co.xbar) + co.b2 * (power(e.year - co.xbar, 2) - co.mx2)) AS e_quad
+  FROM eligible e JOIN coef co ON e.region = co.region AND e.profession = co.profession
+),
+scores AS (
+  SELECT region, profession, max(holdout_points) AS k, max(nt) AS nt,
+         sqrt(avg(e_lin * e_lin) FILTER (WHERE held)) AS lin_ho, sqrt(avg(e_lin * e_lin) FILTER (WHERE NOT held)) AS lin_in,
+         sqrt(avg(e_quad * e_quad) FILTER (WHERE held)) AS quad_ho, sqrt(avg(e_quad * e_quad) FILTER (WHERE NOT held)) AS quad_in
+  FROM pred GROUP BY region, profession
+)
+SELECT region, profession, 'linear' AS model, CAST(k AS INTEGER) AS holdout_points, lin_ho AS holdout_rmse,
+       lin_in AS insample_rmse, coalesce(lin_ho, lin_in) AS selection_score FROM scores
+UNION ALL
+SELECT region, profession, 'quadratic', CAST(k AS INTEGER), quad_ho, quad_in, coalesce(quad_ho, quad_in)
+FROM scores WHERE nt >= 5
+"""
