@@ -509,3 +509,41 @@ UNION ALL
 SELECT region, profession, 'quadratic', CAST(k AS INTEGER), quad_ho, quad_in, coalesce(quad_ho, quad_in)
 FROM scores WHERE nt >= 5
 """
+
+QUADRATIC_TREND_FORECAST_SQL = f"""{_SERIES},
+q AS (SELECT * FROM eligible WHERE n_points >= 5),
+m1 AS (SELECT region, profession, avg(year) AS xbar, avg(value) AS ybar, count(*) AS n, max(year) AS last_year
+       FROM q GROUP BY region, profession),
+c AS (SELECT q.region, q.profession, q.year - m1.xbar AS x, q.value
+      FROM q JOIN m1 ON q.region = m1.region AND q.profession = m1.profession),
+m2 AS (SELECT region, profession, avg(x * x) AS mx2 FROM c GROUP BY region, profession),
+sums AS (
+  SELECT c.region, c.profession, sum(x * x) AS sxx, sum(x * (x * x - mx2)) AS sxz, sum(power(x * x - mx2, 2)) AS szz,
+         sum(x * value) AS sxy, sum((x * x - mx2) * value) AS szy
+  FROM c JOIN m2 ON c.region = m2.region AND c.profession = m2.profession GROUP BY c.region, c.profession
+),
+coef AS (
+  SELECT s.*, m1.xbar, m1.ybar, m1.n, m1.last_year, m2.mx2, s.sxx * s.szz - s.sxz * s.sxz AS det,
+         (s.sxy * s.szz - s.szy * s.sxz) / (s.sxx * s.szz - s.sxz * s.sxz) AS b1,
+         (s.szy * s.sxx - s.sxy * s.sxz) / (s.sxx * s.szz - s.sxz * s.sxz) AS b2
+  FROM sums s JOIN m1 ON s.region = m1.region AND s.profession = m1.profession
+              JOIN m2 ON s.region = m2.region AND s.profession = m2.profession
+),
+sse AS (
+  SELECT c.region, c.profession,
+         sum(power(c.value - (co.ybar + co.b1 * c.x + co.b2 * (c.x * c.x - co.mx2)), 2)) AS sse
+  FROM c JOIN coef co ON c.region = co.region AND c.profession = co.profession GROUP BY c.region, c.profession
+),
+steps AS (
+  SELECT co.*, s.sse, CAST(co.last_year + t.step AS INTEGER) AS year,
+         co.last_year + t.step - co.xbar AS x0, power(co.last_year + t.step - co.xbar, 2) - co.mx2 AS z0
+  FROM coef co JOIN sse s ON co.region = s.region AND co.profession = s.profession, range(1, 6) AS t(step)
+),
+pi AS (
+  SELECT *, ybar + b1 * x0 + b2 * z0 AS pred,
+         {t975_sql('n - 3')} * sqrt(sse / (n - 3))
+           * sqrt(1 + 1.0 / n + (szz * x0 * x0 - 2 * sxz * x0 * z0 + sxx * z0 * z0) / det) AS half
+  FROM steps
+)
+SELECT region, profession, year, pred AS predicted_supply, pred - half AS lower, pred + half AS upper FROM pi
+"""
