@@ -430,3 +430,7 @@ SELECT 'case_reports' AS table_name, reason, count(*) AS rows FROM ({CASE_REPORT
 UNION ALL
 SELECT 'workforce_returns', reason, count(*) FROM ({RETURNS_REJECTS_SQL}) GROUP BY reason
 """
+
+MERGED_RETURNS_SQL = f"""
+SELECT * FROM ({DEDUPE_RETURNS_KEEP_FIRST_SQL}) WHERE year IS NOT NULL
+"""
