@@ -277,6 +277,29 @@ FROM information_schema.columns
 WHERE table_name IN ('authorities', 'practitioner_counts', 'census_population', 'case_reports', 'workforce_returns')
 """
 
+_ALIAS_ROWS = ", ".join(
+    f"('{canonical}', '{alias}', {prio})"
+    for canonical, aliases in headers.CANONICAL_ALIASES.items()
+    for prio, alias in enumerate(aliases, start=1)
+)
+
+CANONICAL_COLUMN_NAMES_SQL = f"""
+WITH cols AS (
+  SELECT table_name, CAST(ordinal_position AS INTEGER) AS position,
+         trim(regexp_replace(lower({strip('column_name')}), '[^\\p{{L}}\\p{{Nd}}]+', '_', 'g'), '_') AS snake_name
+  FROM information_schema.columns
+  WHERE table_name IN ('authorities', 'practitioner_counts', 'census_population', 'case_reports', 'workforce_returns')
+),
+aliases(canonical, alias, prio) AS (VALUES {_ALIAS_ROWS}),
+cand AS (
+  SELECT c.table_name, c.position, a.canonical, a.prio FROM cols c JOIN aliases a ON c.snake_name = a.alias
+  WHERE NOT EXISTS (SELECT 1 FROM cols k WHERE k.table_name = c.table_name AND k.snake_name = a.canonical)
+),
+best AS (SELECT table_name, canonical, arg_min(position, prio) AS position FROM cand GROUP BY table_name, canonical)
+SELECT c.table_name, c.position, c.snake_name, coalesce(b.canonical, c.snake_name) AS final_name
+FROM cols c LEFT JOIN best b ON c.table_name = b.table_name AND c.position = b.position
+"""
+
 NORMALIZE_REGION_LABELS_SQL = " UNION ALL ".join(
     f"""SELECT '{t}.{c}' AS source, {c} AS raw_label, {norm(c)} AS label, count(*) AS rows
         FROM {t} WHERE {c} IS NOT NULL GROUP BY {c}"""
