@@ -236,14 +236,27 @@ def validate_forecast_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def t975_sql(df: str, max_df: int = 60) -> str:
-    """97.5% Student t quantile for small integer degrees of freedom, as a DuckDB CASE."""
-    from panelcast.functions.stats import t_quantile_975_exact
+    """97.5% Student t quantile as a DuckDB expression.
+
+    Exact values up to ``max_df`` degrees of freedom; beyond, the
+    Cornish-Fisher expansion in 1/df, accurate to about 1e-12 past 300.
+    """
+    from panelcast.functions.stats import Z_975, t_quantile_975_exact
 
     import numpy as np
 
     values = t_quantile_975_exact(np.arange(1, max_df + 1))
     arms = " ".join(f"WHEN {df} = {i} THEN {float(v)!r}" for i, v in enumerate(values, start=1))
-    return f"(CASE {arms} END)"
+    z = Z_975
+    g = [
+        (z**3 + z) / 4.0,
+        (5 * z**5 + 16 * z**3 + 3 * z) / 96.0,
+        (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384.0,
+        (79 * z**9 + 776 * z**7 + 1482 * z**5 - 1920 * z**3 - 945 * z) / 92160.0,
+    ]
+    v = f"CAST({df} AS DOUBLE)"
+    tail = f"{z!r} + {g[0]!r} / {v} + {g[1]!r} / power({v}, 2) + {g[2]!r} / power({v}, 3) + {g[3]!r} / power({v}, 4)"
+    return f"(CASE {arms} WHEN {df} > {max_df} THEN {tail} END)"
 
 
 _PANEL = f"WITH panel AS ({INTEGRATE_SUPPLY_PANEL_SQL})"
@@ -547,3 +560,56 @@ pi AS (
 )
 SELECT region, profession, year, pred AS predicted_supply, pred - half AS lower, pred + half AS upper FROM pi
 """
+
+
+# The pooled regression when all three covariates are used and none is
+# collinear with the region levels (as on the landed tables): the within
+# solve with an explicit 3 x 3 inverse.
+POOLED_SUPPLY_REGRESSION_SQL = f"""{_PANEL},
+r AS (
+  SELECT workforce_supply, year, region, population, demand_indicator FROM panel
+  WHERE isfinite(workforce_supply) AND year IS NOT NULL AND region IS NOT NULL
+    AND isfinite(population) AND isfinite(demand_indicator)
+),
+g AS (
+  SELECT region, count(*) AS ng, avg(workforce_supply) AS yg, avg(year) AS x1g, avg(population) AS x2g,
+         avg(demand_indicator) AS x3g
+  FROM r GROUP BY region
+),
+c AS (
+  SELECT r.*, g.ng, g.yg, r.workforce_supply - g.yg AS yc, r.year - g.x1g AS x1, r.population - g.x2g AS x2,
+         r.demand_indicator - g.x3g AS x3
+  FROM r JOIN g ON r.region = g.region
+),
+w AS (
+  SELECT sum(x1 * x1) AS s11, sum(x1 * x2) AS s12, sum(x1 * x3) AS s13, sum(x2 * x2) AS s22, sum(x2 * x3) AS s23,
+         sum(x3 * x3) AS s33, sum(x1 * yc) AS v1, sum(x2 * yc) AS v2, sum(x3 * yc) AS v3, count(*) AS n,
+         (SELECT count(*) FROM g) AS ngroups
+  FROM c
+),
+inv AS (
+  SELECT *, s11 * (s22 * s33 - s23 * s23) - s12 * (s12 * s33 - s23 * s13) + s13 * (s12 * s23 - s22 * s13) AS det FROM w
+),
+i AS (
+  SELECT *, (s22 * s33 - s23 * s23) / det AS i11, -(s12 * s33 - s13 * s23) / det AS i12, (s12 * s23 - s13 * s22) / det AS i13,
+         (s11 * s33 - s13 * s13) / det AS i22, -(s11 * s23 - s12 * s13) / det AS i23, (s11 * s22 - s12 * s12) / det AS i33
+  FROM inv
+),
+beta AS (
+  SELECT *, i11 * v1 + i12 * v2 + i13 * v3 AS b1, i12 * v1 + i22 * v2 + i23 * v3 AS b2, i13 * v1 + i23 * v2 + i33 * v3 AS b3
+  FROM i
+),
+fitted AS (
+  SELECT c.*, c.yg + b.b1 * c.x1 + b.b2 * c.x2 + b.b3 * c.x3 AS fit,
+         1.0 / c.ng + b.i11 * c.x1 * c.x1 + b.i22 * c.x2 * c.x2 + b.i33 * c.x3 * c.x3
+           + 2 * (b.i12 * c.x1 * c.x2 + b.i13 * c.x1 * c.x3 + b.i23 * c.x2 * c.x3) AS lev,
+         b.n - b.ngroups - 3 AS df
+  FROM c, beta b
+),
+sig AS (SELECT sqrt(sum(power(workforce_supply - fit, 2)) / max(df)) AS s, max(df) AS df FROM fitted)
+SELECT f.workforce_supply, f.year, f.region, f.population, f.demand_indicator, f.fit AS predicted_supply,
+       f.fit - {t975_sql('sig.df', 300)} * sig.s * sqrt(f.lev) AS lwr,
+       f.fit + {t975_sql('sig.df', 300)} * sig.s * sqrt(f.lev) AS upr
+FROM fitted f, sig
+WHERE (SELECT count(*) FROM r) >= 10
+"""
