@@ -68,7 +68,10 @@ _OWNER: dict[str, tuple[str, str, str]] = {}
 
 
 def _input_key(spark: SparkSession, folder: str, name: str) -> tuple[str, str, str]:
-    files = ",".join(sorted(spark.read.parquet(*_landed_paths(folder)).inputFiles()))
+    try:
+        files = ",".join(sorted(spark.read.parquet(*_landed_paths(folder)).inputFiles()))
+    except AnalysisException:
+        files = ""
     return (spark.sparkContext.applicationId, f"{folder}|{files}", name)
 
 
