@@ -613,3 +613,8 @@ SELECT f.workforce_supply, f.year, f.region, f.population, f.demand_indicator, f
 FROM fitted f, sig
 WHERE (SELECT count(*) FROM r) >= 10
 """
+
+SUPPLY_PIVOT_BY_REGION_SQL = f"""{_PANEL},
+cells AS (SELECT year, region, workforce_supply FROM panel WHERE region IS NOT NULL)
+PIVOT cells ON region USING sum(workforce_supply) GROUP BY year
+"""

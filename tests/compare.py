@@ -6,6 +6,7 @@ import math
 from datetime import datetime
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = (
@@ -27,6 +28,12 @@ def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm_value(v):
     if v is None:
         return None
+    if isinstance(v, np.ndarray):
+        return [_norm_value(x) for x in v.tolist()]
+    if isinstance(v, list):
+        return [_norm_value(x) for x in v]
+    if isinstance(v, dict):
+        return {k: _norm_value(x) for k, x in v.items()}
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
@@ -41,7 +48,12 @@ def _norm_value(v):
 def _rows(df: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(_norm_value(None if (not isinstance(v, (list, dict)) and pd.isna(v)) else v) for v in rec))
+        out.append(
+            tuple(
+                _norm_value(v if isinstance(v, (list, dict, np.ndarray)) or not pd.isna(v) else None)
+                for v in rec
+            )
+        )
     return out
 
 
