@@ -9,10 +9,13 @@ from panelcast.functions.text import (
     title_case,
 )
 from panelcast.functions.numbers import finite_or_null, integral_year, parse_number
-from panelcast.functions.dates import iso_report_year
+from panelcast.functions.dates import event_year, iso_report_year
+from panelcast.functions.quantiles import exact_quantiles
 
 __all__ = [
     "clean_text_key",
+    "event_year",
+    "exact_quantiles",
     "finite_or_null",
     "integral_year",
     "iso_report_year",
