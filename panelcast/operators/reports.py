@@ -115,12 +115,17 @@ def filtered_kpis(sliced: DataFrame) -> DataFrame:
 def ordered_preview(panel: DataFrame, n: int = 5, keys=PANEL_COLUMNS) -> DataFrame:
     """First ``n`` rows in ascending key order, nulls last, with their rank.
 
-    Planned as a top-k (each partition keeps its best ``n`` before the merge).
+    Planned as a top-k (each partition keeps its best ``n`` before the
+    merge); the ``n`` kept rows are ranked by sorting them as one small
+    array, so no window gathers the table.
     """
     order = [F.col(k).asc_nulls_last() for k in keys]
     top = panel.select(*keys).orderBy(*order).limit(n)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
-        "rank", *keys
+    # Sort key per column: (is null, value), so nulls sort last like the top-k.
+    sort_key = F.struct(*[F.struct(F.col(k).isNull().alias("n"), F.col(k).alias("v")).alias(k) for k in keys])
+    ranked = top.agg(F.sort_array(F.collect_list(F.struct(sort_key.alias("k"), F.struct(*keys).alias("r")))).alias("a"))
+    return ranked.select(F.posexplode("a").alias("pos", "e")).select(
+        (F.col("pos") + 1).cast("int").alias("rank"), *[F.col(f"e.r.{k}").alias(k) for k in keys]
     )
 
 
