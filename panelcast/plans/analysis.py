@@ -481,7 +481,7 @@ widened AS (
 SELECT region, profession, year, greatest(pred, 0) AS predicted_supply, greatest(pred - m, 0) AS lower,
        greatest(pred + m, greatest(pred, 0)) AS upper, 'linear' AS selected_model, holdout_rmse,
        CAST(k AS INTEGER) AS holdout_points, 0 AS model_warning_count, addon AS calibration_addon,
-       source AS calibration_source, 0.95 AS interval_target,
+       source AS calibration_source, CAST(0.95 AS DOUBLE) AS interval_target,
        greatest(greatest(pred + m, greatest(pred, 0)) - greatest(pred - m, 0), 0) AS uncertainty_width
 FROM widened
 """
