@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import regression as reg
 from panelcast.operators import validation
-from panelcast.operators.cleaning import clean_dataset
 from panelcast.operators.forecast import diagnostic_rows, forecast_rows, series_models
 from panelcast.operators.panel import integrate_panel
 from panelcast.plans import prepare as prep
