@@ -15,7 +15,6 @@ import threading
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _LOCK = threading.Lock()
 _LOCAL_ROOTS: dict[str, str] = {}
