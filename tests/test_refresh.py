@@ -16,3 +16,14 @@ def test_refresh_resumes_from_first_unfinished_stage(spark, scratch, data_dir):
     assert summary["forecast_rows"] is None or summary["forecast_rows"] > 0
     # A finished run is not resumed: the next refresh starts a new run.
     assert Refresh(spark, folder, f"{scratch}/refresh", resume=True).run_id != first.run_id
+
+
+def test_refresh_summary_reports_only_panel_rule_failures(spark, data_dir):
+    from panelcast.plans.refresh import output_contract_check, validate_refresh_run
+
+    folder = f"{data_dir}/sf0.001"
+    assert output_contract_check(spark, folder).count() == 0
+    row = validate_refresh_run(spark, folder).first()
+    # Cleaning keeps negative supply values, so only that panel rule may fail; the forecast passes.
+    assert set(row["errors"]) <= {"negative_supply"}
+    assert row["passed"] == (row["errors"] == [])
