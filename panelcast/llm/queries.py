@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import exact, mixture, packing, shards, simhash, token_files
+from panelcast.llm import exact, mixture, packing, quality, shards, simhash, token_files
 from panelcast.llm.store import new_folder
 
 
@@ -59,3 +59,10 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(
         "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("key").alias("law"),
         "shard", "slot", shards.shard_of(F.col("doc_id"), n + 1, seed).alias("grown_shard"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, base rules and the perplexity verdict for every document."""
+    return quality.quality(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "log_perplexity", "lowest", "highest")
