@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import exact, mixture, packing, quality, shards, simhash, token_files
+from panelcast.llm import exact, licenses, mixture, packing, quality, shards, simhash, token_files
 from panelcast.llm.store import new_folder
 
 
@@ -66,3 +66,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "log_perplexity", "lowest", "highest")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licence each document is, and the licence notices among its lines."""
+    return licenses.license_scan(_table(spark, folder, "documents"))
