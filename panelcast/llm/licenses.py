@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.license_texts import NAMES, PHRASES, SPELLINGS, TEXTS, TITLES
+from panelcast.llm.store import written
 
 #: A line that names a holder: it starts with the word or sign and has a year, a sign or a placeholder.
 _COPYRIGHT_LINE = r"(?m)(?<=^ )[^\p{L}\n©(]*(?:copyright\b|©|\(c\))(?=[^\n]*(?:\d{4}|©|\(c\)|<|\[))[^\n]*$"
@@ -56,10 +57,10 @@ def license_scan(docs: DataFrame, known: DataFrame | None = None, id_col: str =
     Rows that repeat an id each show what any of them contains.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
-    digests = (
+    # Written, so that Spark knows how small the table is and sends it to the texts.
+    digests = written(
         known.select("license_id", _digest(canonical(_spaced(F.col("text")))).alias("digest"))
-        .groupBy("digest").agg(F.min("license_id").alias("license_id"))
-    )
+        .groupBy("digest").agg(F.min("license_id").alias("license_id")), "license-digests")
     # Line 0 is the whole text.  The outer form spares a filter that would work out the canonical texts again.
     whole_and_lines = F.transform(F.array(canonical(_spaced(F.col(text_col)))), lambda words: F.concat(F.array(words), F.split(words, "\n")))[0]
     parts = docs.select(F.col(id_col).alias("id"), F.posexplode_outer(whole_and_lines).alias("line", "part"))
