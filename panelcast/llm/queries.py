@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import exact, licenses, mixture, packing, quality, shards, simhash, token_files
+from panelcast.llm import exact, html_text, licenses, mixture, packing, quality, shards, simhash, token_files
 from panelcast.llm.store import new_folder
 
 
@@ -71,3 +71,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Which licence each document is, and the licence notices among its lines."""
     return licenses.license_scan(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.page_texts(_table(spark, folder, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
