@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import exact, html_text, licenses, mixture, packing, quality, shards, simhash, token_files
+from panelcast.llm import exact, html_text, licenses, mixture, packing, quality, repeats, shards, simhash, token_files
 from panelcast.llm.store import new_folder
 
 
@@ -77,3 +77,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.page_texts(_table(spark, folder, "pages")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur more than once."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return repeats.remove_repeats(_table(spark, folder, "documents"), 400).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
