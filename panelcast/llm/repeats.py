@@ -132,39 +132,59 @@ class _Block:
         return found
 
 
+def _short(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Keys cut to their first 32 bits after those of the bucket, which is enough for a filter."""
+    return keys >> np.uint64(32 - bits)
+
+
+def _bucket_bits(n_keys: int) -> int:
+    return max(3, (n_keys // BUCKET_NAMES).bit_length())
+
+
 def _marks_of(keys: np.ndarray, sent_marks: bytes | None) -> np.ndarray:
     """Marks for all keys of a block, from those of its distinct keys in order."""
     distinct, first, which, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-    marks = np.frombuffer(sent_marks or b"", np.uint8) if len(distinct) else np.zeros(0, np.uint8)
+    if not len(keys):
+        return np.zeros(0, np.uint8)
+    # One byte holds the marks of four keys.
+    packed = np.frombuffer(sent_marks, np.uint8)
+    marks = ((packed[:, None] >> np.array([0, 2, 4, 6], np.uint8)) & 3).ravel()
+    marks = marks[marks != 3]
     marks = np.where((marks == ALONE) & (counts > 1), FIRST, marks)[which]
     later = np.ones(len(keys), bool)
     later[first] = False
     return np.where(later, LATER, marks)
 
 
-def _marked(blocks: DataFrame, keys: Callable[[dict], np.ndarray], n_keys: int, name: str) -> DataFrame:
+def _packed(marks: np.ndarray) -> bytes:
+    """Four marks to a byte; the last byte is filled up with 3."""
+    marks = np.concatenate([marks, np.full(-len(marks) % 4, 3, np.uint8)]).reshape(-1, 4)
+    return (marks << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8).tobytes()
+
+
+def _marked(blocks: DataFrame, keys: Callable[[dict], np.ndarray], bits: int, name: str, short: bool = False) -> DataFrame:
     """Marks of every block's distinct keys: whether a key is in one block alone, here first, or here later.
 
-    Returns ``block`` and a binary column ``name`` with one byte for each key,
-    in the order of the keys.
+    The first ``bits`` bits of a key name the task that sorts it; ``short``
+    keys have 32 bits more, others fill 64.  Returns ``block`` and a binary
+    column ``name`` with the marks in the order of the keys.
     """
-    buckets = max(8, -(-n_keys // BUCKET_NAMES))
+    rest, kind = np.uint64(32 if short else 64 - bits), np.uint32 if short else np.uint64
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 values = {c: batch.column(c)[row].as_py() for c in batch.schema.names}
                 distinct = np.unique(keys(values))
-                bucket = ((distinct >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-                used, cuts = np.unique(bucket, return_index=True)
-                parts = [distinct[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(distinct)])]
+                used, cuts = np.unique(distinct >> rest, return_index=True)
+                parts = [distinct[a:b].astype(kind).tobytes() for a, b in zip(cuts, [*cuts[1:], len(distinct)])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(used), values["block"])), pa.array(used.astype(np.int32)), pa.array(parts, pa.binary())],
                     names=["block", "bucket", "keys"])
 
     def mark(bucket: pa.Table) -> pa.Table:
         bucket = bucket.sort_by("block")
-        parts = [np.frombuffer(x, np.uint64) for x in bucket.column("keys").to_pylist()]
+        parts = [np.frombuffer(x, kind) for x in bucket.column("keys").to_pylist()]
         every = np.concatenate(parts)
         order = np.argsort(every, kind="stable")
         same = every[order[1:]] == every[order[:-1]]
@@ -173,7 +193,7 @@ def _marked(blocks: DataFrame, keys: Callable[[dict], np.ndarray], n_keys: int,
         marks[order[1:][same]] = LATER
         cuts = np.cumsum([0, *map(len, parts)])
         return pa.table({"block": bucket.column("block"), "bucket": bucket.column("bucket"),
-                         "marks": pa.array([marks[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())})
+                         "marks": pa.array([_packed(marks[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())})
 
     marked = (
         blocks.mapInArrow(send, "block long, bucket int, keys binary")
@@ -217,6 +237,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
         .mapInArrow(gather, f"block long, ids array<{id_type}>, ends array<long>, text binary"), "text-blocks")
     n_docs, n_bytes = blocks.agg(F.sum(F.size("ids")), F.sum(F.octet_length("text"))).first()
     period, cover = difference_cover(length // 2)
+    sample_bits = _bucket_bits((n_bytes or 0) * len(cover) // period)
 
     def block_of(row: dict) -> _Block:
         return _Block(row["text"], np.array(row["ends"], np.int64), length)
@@ -224,17 +245,17 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     def places(row: dict) -> tuple[_Block, np.ndarray, np.ndarray]:
         block = block_of(row)
         copies = _marks_of(block.digests(), row["copies"])
-        return block, copies, block.candidates(copies, _marks_of(block.sample()[1], row["sampled"]))
+        return block, copies, block.candidates(copies, _marks_of(_short(block.sample()[1], sample_bits), row["sampled"]))
 
     def passage_names(row: dict) -> np.ndarray:
         block, _, at = places(row)
         return block.passages(at)
 
     texts = blocks.drop("ids")
-    copies = _marked(texts, lambda row: block_of(row).digests(), n_docs or 0, "copies")
-    sampled = _marked(texts, lambda row: block_of(row).sample()[1], (n_bytes or 0) * len(cover) // period, "sampled")
+    copies = _marked(texts, lambda row: block_of(row).digests(), _bucket_bits(n_docs or 0), "copies")
+    sampled = _marked(texts, lambda row: _short(block_of(row).sample()[1], sample_bits), sample_bits, "sampled", short=True)
     blocks = _with_marks(_with_marks(blocks, copies, "copies"), sampled, "sampled")
-    passages = _marked(blocks.drop("ids"), passage_names, (n_bytes or 0) // 4, "passages")
+    passages = _marked(blocks.drop("ids"), passage_names, _bucket_bits((n_bytes or 0) // 4), "passages")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
