@@ -38,6 +38,7 @@ BUCKET_NAMES = 4_000_000
 #: Marks that are sent to all workers at most; more are joined by a shuffle.
 BROADCAST_BYTES = 48 << 20
 ALONE, FIRST, LATER = 0, 1, 2
+_PIECE = 1 << 14
 
 
 def difference_cover(most: int) -> tuple[int, np.ndarray]:
@@ -54,31 +55,34 @@ def difference_cover(most: int) -> tuple[int, np.ndarray]:
     return 24 * r * r + 36 * r + 13, np.concatenate([[0], np.cumsum(steps)])
 
 
-def _mix(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """Names of triples of names."""
-    x = a * np.uint64(0x9E3779B97F4A7C15)
-    x ^= x >> np.uint64(29)
-    x += b
-    x *= np.uint64(0xBF58476D1CE4E5B9)
-    x ^= x >> np.uint64(32)
-    x += c
-    x *= np.uint64(0x94D049BB133111EB)
-    x ^= x >> np.uint64(31)
-    return x
-
-
-def names(data: np.ndarray, length: int) -> np.ndarray:
-    """Name of the string of ``length`` bytes at every position where one starts."""
-    if len(data) < length:
-        return np.zeros(0, np.uint64)
+def _named(data: np.ndarray, length: int) -> np.ndarray:
     named, n = data.astype(np.uint64) + np.uint64(1), 1
+    factor = np.uint64(0x9E3779B97F4A7C15)
     while n < length:
         # The last triple overlaps so as to end at the wanted length.
         longer = min(3 * n, length)
         count = len(data) - longer + 1
         middle, last = (longer - n) // 2, longer - n
-        named, n = _mix(named[:count], named[middle:middle + count], named[last:last + count]), longer
-    return named
+        triples = named[:count] * factor
+        triples += named[middle:middle + count]
+        triples *= factor
+        triples += named[last:last + count]
+        triples ^= triples >> np.uint64(31)
+        named, n = triples, longer
+    return named * factor
+
+
+def names(data: np.ndarray, length: int) -> np.ndarray:
+    """Name of the string of ``length`` bytes at every position where one starts.
+
+    Works on pieces that fit a processor's cache.
+    """
+    count = max(0, len(data) - length + 1)
+    found = np.empty(count, np.uint64)
+    for a in range(0, count, _PIECE):
+        b = min(a + _PIECE, count)
+        found[a:b] = _named(data[a:b + length - 1], length)
+    return found
 
 
 class _Block:
