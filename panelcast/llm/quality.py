@@ -165,8 +165,8 @@ def score_documents(docs: DataFrame, model: DataFrame, id_col: str = "doc_id") -
     Runs that the model has never seen get its lowest probability.
     """
     spark = docs.sparkSession
-    table = model.toPandas().sort_values("slot")  # at most 2**SLOT_BITS rows
-    arrays = spark.sparkContext.broadcast((table["slot"].to_numpy(np.uint32), table["logp"].to_numpy(np.float32)))
+    table = model.toArrow().sort_by("slot")  # at most 2**SLOT_BITS rows
+    arrays = spark.sparkContext.broadcast((table["slot"].to_numpy().astype(np.uint32), table["logp"].to_numpy()))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +175,7 @@ def score_documents(docs: DataFrame, model: DataFrame, id_col: str = "doc_id") -
             packed, lengths = _grams(texts)
             lang = np.array([_lang_hash(x) for x in batch.column("lang").to_pylist()], np.uint64)
             slots = _slots(packed, np.repeat(lang, lengths))
-            at = np.minimum(np.searchsorted(known, slots), len(known) - 1)
+            at = np.minimum(np.searchsorted(known, slots), max(len(known) - 1, 0))
             sums = np.concatenate([[0.0], np.cumsum(np.where(known[at] == slots, logp[at], logp.min()), dtype=np.float64)]) \
                 if len(packed) else np.zeros(1)
             ends = np.cumsum(lengths)
