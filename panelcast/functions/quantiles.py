@@ -8,7 +8,8 @@ counts the rows below the bracket and collects only the distinct values
 inside it with their counts (a bounded slice: about 4n / accuracy values,
 fewer with ties).  The exact order statistics are read from that slice and
 interpolated linearly between neighbours, as type-7 quantiles are.  If a
-bracket ever misses its rank it is widened to the whole column range.
+bracket ever misses its rank, the values on the rank's side of it are
+bracketed again.
 """
 
 from __future__ import annotations
@@ -55,15 +56,24 @@ def _order_statistics(values: DataFrame, col: str, brackets: dict[int, tuple[flo
 def exact_quantiles(df: DataFrame, value: Column, probs: list[float], accuracy: int = ACCURACY) -> list[float | None]:
     """Type-7 quantiles of ``value`` over ``df`` (nulls and NaN ignored), exact and distributed."""
     values = df.select(value.alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    n = int(stats["n"])
+    n = values.count()
     if n == 0:
         return [None for _ in probs]
     ranks = set()
     for p in probs:
         pos = p * (n - 1)
         ranks.update({math.floor(pos), math.ceil(pos)})
-    ranks = sorted(ranks)
+    found = _values_at(values, n, sorted(ranks), accuracy)
+    out = []
+    for p in probs:
+        pos = p * (n - 1)
+        a, b = found[math.floor(pos)], found[math.ceil(pos)]
+        out.append(a + (pos - math.floor(pos)) * (b - a))
+    return out
+
+
+def _values_at(values: DataFrame, n: int, ranks: list[int], accuracy: int) -> dict[int, float]:
+    """Values of column ``v`` at 0-based ranks among its ``n`` rows."""
     margin = 2.0 / accuracy + 2.0 / max(n, 1)
     edges = sorted({min(max(r / max(n - 1, 1) + d, 0.0), 1.0) for r in ranks for d in (-margin, margin)})
     approx = values.agg(F.percentile_approx("v", edges, accuracy).alias("q")).first()["q"]
@@ -73,12 +83,11 @@ def exact_quantiles(df: DataFrame, value: Column, probs: list[float], accuracy:
         p = r / max(n - 1, 1)
         brackets[r] = (bounds[min(max(p - margin, 0.0), 1.0)], bounds[min(max(p + margin, 0.0), 1.0)])
     found = _order_statistics(values, "v", brackets)
-    missed = {r: (stats["lo"], stats["hi"]) for r, v in found.items() if v is None}
-    if missed:
-        found.update(_order_statistics(values, "v", missed))
-    out = []
-    for p in probs:
-        pos = p * (n - 1)
-        a, b = found[math.floor(pos)], found[math.ceil(pos)]
-        out.append(a + (pos - math.floor(pos)) * (b - a))
-    return out
+    for r in [r for r in ranks if found[r] is None]:
+        lo, hi = brackets[r]
+        below, upto = values.agg(F.count_if(F.col("v") < lo), F.count_if(F.col("v") <= hi)).first()
+        if r < below:
+            found[r] = _values_at(values.filter(F.col("v") < lo), below, [r], accuracy)[r]
+        else:
+            found[r] = _values_at(values.filter(F.col("v") > hi), n - upto, [r - upto], accuracy)[r - upto]
+    return found

@@ -43,39 +43,10 @@ MIN_CALIBRATION_ADDON = 1e-6
 INTERVAL_TARGET = 0.95
 # Training points a series needs before the quadratic and Holt candidates are fitted.
 MIN_TRAIN_FOR_CURVES = 5
-# Scores are compared after rounding, so rounding noise on an exact fit cannot
-# beat the simpler model.
+# Scores are compared after rounding relative to the series' largest value, so
+# rounding noise on an exact fit cannot beat the simpler model.
 SCORE_DECIMALS = 9
 
-FORECAST_COLUMNS = (
-    "year",
-    "predicted_supply",
-    "lower",
-    "upper",
-    "selected_model",
-    "holdout_rmse",
-    "holdout_points",
-    "model_warning_count",
-    "calibration_addon",
-    "calibration_source",
-    "interval_target",
-    "uncertainty_width",
-)
-
-DIAGNOSTIC_COLUMNS = (
-    "model",
-    "holdout_points",
-    "holdout_rmse",
-    "insample_rmse",
-    "warning_count",
-    "warning_penalty",
-    "warning_text",
-    "selection_score",
-    "selected",
-    "calibration_addon",
-    "calibration_source",
-)
-
 
 def _values_array(time: str) -> Column:
     ordered = F.array_sort(F.collect_list(F.struct(F.col(time), F.col("value"))))
@@ -194,12 +165,13 @@ def series_models(
     summary = summary.withColumns(
         {f"{candidates[m][0]}_score": F.when(scored[m][0], scored[m][3]) for m in MODELS}
     )
+    scale = F.greatest(F.lit(1.0), F.array_max(F.transform("values", F.abs)))
     best = F.least(
         *[
             F.when(
                 F.col(f"{short}_score").isNotNull(),
                 F.struct(
-                    F.round(F.col(f"{short}_score"), SCORE_DECIMALS).alias("score"),
+                    F.round(F.col(f"{short}_score") / scale, SCORE_DECIMALS).alias("score"),
                     F.lit(order).alias("order"),
                     F.lit(name).alias("model"),
                 ),

@@ -251,9 +251,9 @@ def coefficient_table(fit: PooledFit, factor: str = "region") -> DataFrame:
     idx = {c: i for i, c in enumerate(fit.kept)}
     cov_rows = []
     for c in fit.used:
-        if c in idx and s is not None:
+        if c in idx:
             est = fit.beta[c]
-            se = s * float(np.sqrt(fit.w_inv[idx[c], idx[c]]))
+            se = None if s is None else s * float(np.sqrt(fit.w_inv[idx[c], idx[c]]))
             cov_rows.append((c, est, se))
         else:
             cov_rows.append((c, None, None))
@@ -283,7 +283,7 @@ def coefficient_table(fit: PooledFit, factor: str = "region") -> DataFrame:
         .alias("std_error"),
     )
     terms = region_terms.unionByName(covs)
-    t_val = F.col("estimate") / F.col("std_error")
+    t_val = F.try_divide("estimate", "std_error")
     return terms.select(
         "term",
         "estimate",

@@ -146,12 +146,12 @@ def supply_pivot(panel: DataFrame, regions=None) -> DataFrame:
     """Year by region matrix of summed supply; absent cells are null.
 
     Pass ``regions`` to fix the columns; otherwise the distinct regions are
-    read first (Spark caps a pivot at ``spark.sql.pivotMaxValues`` columns).
+    read first and become the columns in code-point order, however many.
     """
-    grouped = panel.filter(F.col("region").isNotNull()).groupBy("year")
+    known = panel.filter(F.col("region").isNotNull())
     if regions is None:
-        return grouped.pivot("region").agg(F.sum("workforce_supply"))
-    return grouped.pivot("region", list(regions)).agg(F.sum("workforce_supply"))
+        regions = [row["region"] for row in known.select("region").distinct().orderBy("region").collect()]
+    return known.groupBy("year").pivot("region", list(regions)).agg(F.sum("workforce_supply"))
 
 
 def series_drilldown(panel: DataFrame, forecast: DataFrame, region: str, profession: str) -> DataFrame:

@@ -72,7 +72,7 @@ def forecast_rules(forecast: DataFrame) -> DataFrame:
     num = {c: F.col(c).try_cast("double") for c in FORECAST_NUMERIC}
     rules: list[tuple[str, Column]] = [("not_empty", F.when(F.count(F.lit(1)) == 0, 1).otherwise(0))]
     for c in FORECAST_NUMERIC:
-        rules.append((f"null_{c}", F.count_if(num[c].isNull())))
+        rules.append((f"null_{c}", F.count_if(num[c].isNull() | F.isnan(num[c]))))
     for c in FORECAST_TEXT:
         rules.append((f"null_{c}", F.count_if(F.col(c).isNull())))
     rules += [

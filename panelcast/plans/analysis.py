@@ -13,7 +13,7 @@ from panelcast.operators.series import eligible_series as eligible
 from panelcast.operators.series import future_periods as future
 from panelcast.operators.series import series_points
 from panelcast.plans.panel import INTEGRATE_SUPPLY_PANEL_SQL, panel_table, projected_panel_table
-from panelcast.session import materialize, remember_table, reuse_table, table_path, write_table
+from panelcast.session import materialize, remember_table, reuse_table, new_table_path, write_table
 from panelcast.sources.csv import write_csv
 
 # Dashboard selection used by the slice and its headline figures.
@@ -32,15 +32,15 @@ def forecast_tables(panel: DataFrame, models=fc.MODELS) -> tuple[DataFrame, Data
 def forecast_supply_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Five-year calibrated forecasts of every supply series, written as the forecast table."""
     forecast, diagnostics = forecast_tables(panel_table(spark, folder))
-    write_table(diagnostics, table_path(spark, "forecast_diagnostics"))
-    path = table_path(spark, "forecast")
+    write_table(diagnostics, new_table_path(spark, "forecast_diagnostics"))
+    path = new_table_path(spark, "forecast")
     return remember_table(spark, folder, "forecast", write_table(forecast, path), path)
 
 
 def forecast_table(spark: SparkSession, folder: str) -> DataFrame:
     """The written forecast table, built once per session."""
     return reuse_table(
-        spark, folder, "forecast", table_path(spark, "forecast"),
+        spark, folder, "forecast", new_table_path(spark, "forecast"),
         lambda s, f: forecast_tables(panel_table(s, f))[0],
     )
 
@@ -48,13 +48,13 @@ def forecast_table(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_model_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     """One row per series and candidate model with errors, score and selection."""
     _, diagnostics = forecast_tables(panel_table(spark, folder))
-    return write_table(diagnostics, table_path(spark, "forecast_diagnostics"))
+    return write_table(diagnostics, new_table_path(spark, "forecast_diagnostics"))
 
 
 def linear_only_forecast_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The calibrated forecast with the line as the only candidate, written."""
     forecast, _ = forecast_tables(panel_table(spark, folder), models=("linear",))
-    return write_table(forecast, table_path(spark, "forecast_linear_only"))
+    return write_table(forecast, new_table_path(spark, "forecast_linear_only"))
 
 
 def holdout_backtest_trends(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,8 +91,8 @@ def forecast_projected_panel(spark: SparkSession, folder: str) -> DataFrame:
     Returns the forecast rows; the diagnostics are written beside them.
     """
     forecast, diagnostics = forecast_tables(projected_panel_table(spark, folder))
-    write_table(diagnostics, table_path(spark, "projected_forecast_diagnostics"))
-    return write_table(forecast, table_path(spark, "projected_forecast"))
+    write_table(diagnostics, new_table_path(spark, "projected_forecast_diagnostics"))
+    return write_table(forecast, new_table_path(spark, "projected_forecast"))
 
 
 def eligible_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,8 +122,8 @@ def _fit(spark: SparkSession, folder: str) -> reg.PooledFit:
 def pooled_supply_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Fitted values and 95% confidence bands of the pooled regression, written with its status."""
     fit = _fit(spark, folder)
-    write_table(reg.fit_status(fit), table_path(spark, "regression_status"))
-    return write_table(reg.predictions(fit), table_path(spark, "regression_predictions"))
+    write_table(reg.fit_status(fit), new_table_path(spark, "regression_status"))
+    return write_table(reg.predictions(fit), new_table_path(spark, "regression_predictions"))
 
 
 def regression_fit_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,8 +187,10 @@ def _dashboard_slice(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filtered_panel_slice(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard slice, exported as a header CSV and read back."""
-    return write_csv(_dashboard_slice(spark, folder), table_path(spark, "exports", "filtered_panel"))
+    """The dashboard slice, also exported as a header CSV."""
+    rows = _dashboard_slice(spark, folder)
+    write_csv(rows, new_table_path(spark, "exports", "filtered_panel"))
+    return rows
 
 
 def filtered_panel_kpis(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from panelcast.functions.numbers import integral_year, parse_number
 from panelcast.functions.text import clean_text_key, normalize_label, title_case
 from panelcast.operators import cleaning, headers, prepare
 from panelcast.plans.sql_fragments import in_scope, int_year, iso_year, key_text, norm, num, strip, title
-from panelcast.session import remember_table, reuse_table, table_path, write_table
+from panelcast.session import remember_table, reuse_table, new_table_path, write_table
 from panelcast.sources.tables import LANDED_TABLES, read_table
 
 
@@ -160,7 +160,7 @@ def population_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_population_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Population total per (year, local area), written as the population indicators table."""
-    path = table_path(spark, "population_indicators")
+    path = new_table_path(spark, "population_indicators")
     df = write_table(population_indicators(spark, folder), path)
     return remember_table(spark, folder, "population_indicators", df, path)
 
@@ -168,7 +168,7 @@ def prepare_population_indicators(spark: SparkSession, folder: str) -> DataFrame
 def population_table(spark: SparkSession, folder: str) -> DataFrame:
     """The written population indicators, built once per session."""
     return reuse_table(
-        spark, folder, "population_indicators", table_path(spark, "population_indicators"), population_indicators
+        spark, folder, "population_indicators", new_table_path(spark, "population_indicators"), population_indicators
     )
 
 
@@ -194,7 +194,7 @@ def projected_supply(spark: SparkSession, folder: str) -> DataFrame:
 
 def project_practitioner_supply(spark: SparkSession, folder: str) -> DataFrame:
     """Projected practitioner supply per census year, written as the supply table."""
-    return write_table(projected_supply(spark, folder), table_path(spark, "projected_supply"))
+    return write_table(projected_supply(spark, folder), new_table_path(spark, "projected_supply"))
 
 
 def area_demand(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,14 +204,14 @@ def area_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 def demand_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly case counts per local area, written as the demand indicators table."""
-    path = table_path(spark, "demand_indicators")
+    path = new_table_path(spark, "demand_indicators")
     df = write_table(area_demand(spark, folder), path)
     return remember_table(spark, folder, "demand_indicators", df, path)
 
 
 def demand_table(spark: SparkSession, folder: str) -> DataFrame:
     """The written demand indicators, built once per session."""
-    return reuse_table(spark, folder, "demand_indicators", table_path(spark, "demand_indicators"), area_demand)
+    return reuse_table(spark, folder, "demand_indicators", new_table_path(spark, "demand_indicators"), area_demand)
 
 
 def demand_by_authority(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,7 +224,7 @@ def case_report_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Case reports the demand count drops, with the first reason; written as a quarantine table."""
     cases = read_table(spark, folder, "case_reports", ["case_id", "reported_date", "ha", "lha"])
     rejects = prepare.case_report_rejects(cases, read_table(spark, folder, "authorities"))
-    return write_table(rejects, table_path(spark, "quarantine", "case_reports"))
+    return write_table(rejects, new_table_path(spark, "quarantine", "case_reports"))
 
 
 def rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,7 +240,7 @@ def cleaned_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_workforce_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Standardised, deduplicated, imputed and title-cased workforce returns, written."""
-    return write_table(cleaned_returns(spark, folder), table_path(spark, "workforce_clean"))
+    return write_table(cleaned_returns(spark, folder), new_table_path(spark, "workforce_clean"))
 
 
 def returns_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,7 +265,7 @@ def returns_rejects(spark: SparkSession, folder: str) -> DataFrame:
         .filter(F.col("reason").isNotNull())
         .select("record_no", "fiscal_year", "reason")
     )
-    return write_table(rejects, table_path(spark, "quarantine", "workforce_returns"))
+    return write_table(rejects, new_table_path(spark, "quarantine", "workforce_returns"))
 
 
 # ---- reference SQL (DuckDB, landed tables registered as views by name) ----

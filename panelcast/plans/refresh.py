@@ -13,7 +13,7 @@ a stage can be skipped on restart by reading its predecessors' tables:
 Every stage overwrites its tables.  An append-only stage log records each
 finished stage under a run id; a run without a ``validate`` entry is
 unfinished, and ``resume=True`` continues it from its first unfinished
-stage.  A stage failure raises and no later stage runs.
+stage, unless an input file has changed since it began.  A stage failure raises and no later stage runs.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from panelcast.operators import validation
 from panelcast.operators.forecast import diagnostic_rows, forecast_rows, series_models
 from panelcast.operators.panel import integrate_panel
 from panelcast.plans import prepare as prep
-from panelcast.session import materialize, table_path, write_table
+from panelcast.session import input_fingerprint, materialize, table_path, write_table
 from panelcast.sources.manifest import DatasetSpec, run_manifest
 from panelcast.sources.quality_json import write_quality_json
 from panelcast.sources.tables import read_table
@@ -46,12 +46,13 @@ class Refresh:
         self.folder = folder
         self.out = out_dir.rstrip("/")
         self.log_path = f"{self.out}/_stage_log"
+        self.inputs = input_fingerprint(spark, folder)
         self.run_id, self.done = self._open_run(resume)
 
     # -- stage log ---------------------------------------------------------
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("run_id string, stage string, seq long").json(self.log_path)
+            return self.spark.read.schema("run_id string, stage string, seq long, inputs string").json(self.log_path)
         except AnalysisException:
             return None
 
@@ -59,7 +60,7 @@ class Refresh:
         log = self._log()
         if resume and log is not None:
             last = log.orderBy(F.col("seq").desc()).limit(1).collect()
-            if last:
+            if last and last[0]["inputs"] == self.inputs:
                 run_id = last[0]["run_id"]
                 stages = {r["stage"] for r in log.filter(F.col("run_id") == run_id).select("stage").collect()}
                 if "validate" not in stages:
@@ -68,9 +69,9 @@ class Refresh:
 
     def _record(self, stage: str) -> None:
         seq = self.spark.sql("select unix_micros(current_timestamp()) as s").first()["s"]
-        self.spark.createDataFrame([(self.run_id, stage, int(seq))], "run_id string, stage string, seq long").write.mode(
-            "append"
-        ).json(self.log_path)
+        self.spark.createDataFrame(
+            [(self.run_id, stage, int(seq), self.inputs)], "run_id string, stage string, seq long, inputs string"
+        ).write.mode("append").json(self.log_path)
         self.done.add(stage)
 
     def path(self, name: str) -> str:

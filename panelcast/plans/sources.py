@@ -10,7 +10,7 @@ from panelcast.plans.prepare import (
     DEMAND_BY_AREA_SQL,
     PREPARE_POPULATION_INDICATORS_SQL,
 )
-from panelcast.session import table_path
+from panelcast.session import new_table_path
 from panelcast.sources.csv import NULL_TOKENS, write_csv
 from panelcast.sources.quality_json import read_quality_json, write_quality_json
 from panelcast.sources.tables import read_table
@@ -19,13 +19,13 @@ from panelcast.sources.tables import read_table
 def returns_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Workforce returns written as header CSV and read back with missing-value tokens as null."""
     returns = read_table(spark, folder, "workforce_returns")
-    return write_csv(returns, table_path(spark, "exports", "workforce_returns_csv"))
+    return write_csv(returns, new_table_path(spark, "exports", "workforce_returns_csv"))
 
 
 def quality_report_json_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest quality report written as one JSON document and read back flattened."""
     quality = manifest_clean_and_profile(spark, folder)
-    path = table_path(spark, "exports", "quality_report_json")
+    path = new_table_path(spark, "exports", "quality_report_json")
     write_quality_json(quality, path)
     return read_quality_json(spark, path)
 

@@ -12,9 +12,11 @@ from __future__ import annotations
 import os
 import tempfile
 import threading
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOCK = threading.Lock()
 _LOCAL_ROOTS: dict[str, str] = {}
@@ -50,6 +52,15 @@ def table_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "panelcast", *parts])
 
 
+def new_table_path(spark: SparkSession, *parts: str) -> str:
+    """Unused path for one writing of a named table.
+
+    Results already handed out stay readable when their job runs again, and
+    sessions that share the folder do not meet.
+    """
+    return table_path(spark, *parts, uuid.uuid4().hex)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """Write ``df`` to ``path`` (replacing the previous run's table) and read it back.
 
@@ -60,54 +71,46 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", **options) -> Da
     return df.sparkSession.read.format(fmt).options(**options).load(path)
 
 
-_WRITTEN: dict[tuple[str, str, str], str] = {}
-# Which input key each path was last written for; a path rewritten for
-# another input folder is no longer reused for the first.
-_OWNER: dict[str, tuple[str, str, str]] = {}
+_WRITTEN: dict[tuple[str, str, str, str], str] = {}
+
 
+def input_fingerprint(spark: SparkSession, folder: str) -> str:
+    """Changes when any Parquet file in ``folder`` is added, removed or replaced.
 
-def _input_key(spark: SparkSession, folder: str, name: str) -> tuple[str, str, str]:
-    try:
-        files = ",".join(sorted(spark.read.parquet(*_landed_paths(folder)).inputFiles()))
-    except AnalysisException:
-        files = ""
-    return (spark.sparkContext.applicationId, f"{folder}|{files}", name)
+    Sums a hash of every file's path, size and time of change; contents are not read.
+    """
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+        .load(folder).select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
+    )
+    n, total = files.agg(F.count("h"), F.sum("h")).first()
+    return f"{n}:{total}"
 
 
 def reuse_table(spark: SparkSession, folder: str, name: str, path: str, build) -> DataFrame:
-    """Table ``name`` derived from the landed tables in ``folder``, written once per session.
+    """Table ``name`` derived from the landed tables in ``folder``, written once per session and input.
 
     ``build(spark, folder)`` returns the (lazy) table; the first call writes
     it to ``path``, later calls in the same session read the written table
-    instead of recomputing its lineage.  The key includes the input file
-    list, so a folder whose files change is built afresh.
+    until a file in ``folder`` changes.
     """
-    key = _input_key(spark, folder, name)
-    if _WRITTEN.get(key) == path and _OWNER.get(path) == key:
+    key = (spark.sparkContext.applicationId, folder, input_fingerprint(spark, folder), name)
+    if key in _WRITTEN:
         try:
-            return spark.read.parquet(path)
+            return spark.read.parquet(_WRITTEN[key])
         except AnalysisException:
-            _WRITTEN.pop(key, None)
+            del _WRITTEN[key]
     df = write_table(build(spark, folder), path)
     _WRITTEN[key] = path
-    _OWNER[path] = key
     return df
 
 
 def remember_table(spark: SparkSession, folder: str, name: str, df: DataFrame, path: str) -> DataFrame:
     """Record ``df``, just written at ``path``, as the session's current ``name`` for ``folder``."""
-    key = _input_key(spark, folder, name)
-    _WRITTEN[key] = path
-    _OWNER[path] = key
+    _WRITTEN[spark.sparkContext.applicationId, folder, input_fingerprint(spark, folder), name] = path
     return df
 
 
-def _landed_paths(folder: str) -> list[str]:
-    from panelcast.sources.tables import LANDED_TABLES
-
-    return [f"{folder.rstrip('/')}/{t}.parquet" for t in LANDED_TABLES]
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into ``spark.checkpoint.dir``; keeps the partitioning."""
     checkpoint_root(df.sparkSession)

@@ -49,7 +49,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.TimestampNTZType):
-            cols.append(F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")).cast("timestamp_ntz").alias(f.name))
+            cols.append(c.try_cast("timestamp_ntz").alias(f.name))
         elif isinstance(f.dataType, T.StringType):
             cols.append(c.alias(f.name))
         else:

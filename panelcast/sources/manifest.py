@@ -100,12 +100,14 @@ def run_manifest(
     specs: list[DatasetSpec],
     out_dir: str | None = None,
     approx: bool = False,
+    fold_case: bool = False,
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Clean every dataset of the manifest and profile it.
 
     Returns the cleaned datasets by name and the quality table (one row per
     dataset).  With ``out_dir`` each cleaned dataset is written to
-    ``<out_dir>/<name>_clean`` and read back from there.
+    ``<out_dir>/<name>_clean`` and read back from there.  ``fold_case`` makes
+    keys that differ in case alone one key.
     """
     if not specs:
         raise ValueError("no datasets found in manifest")
@@ -121,11 +123,12 @@ def run_manifest(
         order = spec.order
         source = raw
         if order is None and (spec.source or "csv").lower() == "csv":
-            # File order for keep-first: the id grows with the split and the
-            # row position inside it, which for a file scan is file order.
-            source = raw.withColumn(FILE_ORDER, F.monotonically_increasing_id())
+            # File order for keep-first.  Tasks take large files first, so a row
+            # id alone orders the rows of one split only.
+            place = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"))
+            source = raw.withColumn(FILE_ORDER, F.struct(*place, F.monotonically_increasing_id().alias("row")))
             order = FILE_ORDER
-        clean = clean_dataset(source, order=order, approx=approx)
+        clean = clean_dataset(source, order=order, approx=approx, fold_case=fold_case)
         if FILE_ORDER in clean.columns:
             clean = clean.drop(FILE_ORDER)
         if out_dir is not None:

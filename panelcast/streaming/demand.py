@@ -25,17 +25,14 @@ def demand_counts_stream(cases: DataFrame, authorities: DataFrame) -> DataFrame:
     """Streaming aggregate of in-scope case reports per (year, area).
 
     ``cases`` is a streaming DataFrame of case reports; ``authorities`` a
-    static table (stream-static left-semi join, broadcast: it is a small
-    dimension table whose size is checked before the stream starts).
+    static table of any size (stream-static left-semi join).
     """
     names = in_scope_names(authorities).withColumnRenamed("authority_name", "__authority")
-    if names.limit(10_001).count() > 10_000:
-        raise ValueError("authority list too large to broadcast into the stream")
     rows = cases.select(
         normalize_label("ha").alias("__authority"),
         iso_report_year("reported_date").alias("year"),
         normalize_label("lha").alias("region"),
-    ).join(F.broadcast(names), "__authority", "left_semi")
+    ).join(names, "__authority", "left_semi")
     rows = rows.filter(F.col("year").isNotNull() & F.col("region").isNotNull())
     return rows.groupBy("year", "region").agg(F.count(F.lit(1)).alias("demand_index"))
 

@@ -7,8 +7,9 @@ rows that beat the current holder of their key (lower ``record_no``), and
 the table is read as the lowest ``record_no`` per key over all parts.  So
 
 * merging a batch twice, or again in a later run, adds nothing;
-* a replayed batch overwrites its own part, computed against the parts of
-  earlier batches only;
+* a replayed batch overwrites its own part, computed against all others;
+* streams with checkpoints of their own add to one table, since a part is
+  named by checkpoint and batch;
 * the per-key winner is found with a partially aggregated ``groupBy`` on
   the key (null keys compare equal), never by gathering a key's rows.
 
@@ -18,6 +19,8 @@ checkpoint records committed batches and resumes after the last one.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,22 +31,28 @@ from panelcast.operators.cleaning import KEY_COLUMNS, dedupe_keep_first
 MERGED_COLUMNS = ("record_no", "year", "region", "profession", "workforce_supply")
 
 
-def read_merged(spark: SparkSession, table_dir: str, before_batch: int | None = None) -> DataFrame | None:
+def part_name(batch_id: int, source: str = "") -> str:
+    """Name of a batch's part; ``source`` tells apart streams that number their batches alike."""
+    return f"{hashlib.sha256(source.encode()).hexdigest()[:16]}-{batch_id:012d}"
+
+
+def read_merged(spark: SparkSession, table_dir: str, without: str | None = None) -> DataFrame | None:
     """Current supply table: lowest record_no per key over the committed parts."""
     try:
         parts = spark.read.parquet(table_dir)
     except AnalysisException:
         return None
-    if before_batch is not None:
-        parts = parts.filter(F.col("batch") < before_batch)
+    if without is not None:
+        parts = parts.filter(F.col("batch") != without)
     return dedupe_keep_first(parts.select(*MERGED_COLUMNS), KEY_COLUMNS, order="record_no")
 
 
-def merge_batch(spark: SparkSession, parsed_batch: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Append the rows of one parsed batch that win their key, as part ``batch=<id>``."""
+def merge_batch(spark: SparkSession, parsed_batch: DataFrame, table_dir: str, batch_id: int, source: str = "") -> None:
+    """Append the rows of one parsed batch that win their key, as the part of this source and batch."""
+    part = part_name(batch_id, source)
     rows = parsed_batch.filter(F.col("year").isNotNull()).select(*MERGED_COLUMNS)
     best = dedupe_keep_first(rows, KEY_COLUMNS, order="record_no")
-    current = read_merged(spark, table_dir, before_batch=batch_id)
+    current = read_merged(spark, table_dir, without=part)
     if current is not None:
         holders = current.select(
             *[F.col(k).alias(f"__{k}") for k in KEY_COLUMNS], F.col("record_no").alias("__holder")
@@ -54,7 +63,7 @@ def merge_batch(spark: SparkSession, parsed_batch: DataFrame, table_dir: str, ba
             cond = c if cond is None else cond & c
         cond = cond & (holders["__holder"] <= best["record_no"])
         best = best.join(holders, cond, "left_anti")
-    best.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id:012d}")
+    best.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={part}")
 
 
 def start_merge_stream(
@@ -67,7 +76,7 @@ def start_merge_stream(
     spark = batches.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, parse(batch), table_dir, batch_id)
+        merge_batch(spark, parse(batch), table_dir, batch_id, source=checkpoint_dir)
 
     return (
         batches.writeStream.foreachBatch(handle)

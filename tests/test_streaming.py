@@ -88,3 +88,14 @@ def test_merge_stream_resumes_from_the_last_committed_batch(spark, scratch):
     for i in (1, 2):
         spark.createDataFrame(batches[i], RETURNS).coalesce(1).write.parquet(f"{landing}/b={i}")
     assert run() == expected_merge(spark)
+
+
+def test_later_run_with_its_own_checkpoint_adds_to_the_table(spark, scratch):
+    table = f"{scratch}/table"
+    for run, rows in enumerate(return_batches()):
+        merge_batch(spark, parsed_returns(spark.createDataFrame(rows, RETURNS)), table, 0, source=f"checkpoint-{run}")
+    both = sorted(r["record_no"] for r in read_merged(spark, table).collect())
+    at_once = f"{scratch}/at-once"
+    every = [row for rows in return_batches() for row in rows]
+    merge_batch(spark, parsed_returns(spark.createDataFrame(every, RETURNS)), at_once, 0)
+    assert both == sorted(r["record_no"] for r in read_merged(spark, at_once).collect())
