@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.dates import iso_report_year
+from panelcast.functions.dates import event_year, iso_report_year
 from panelcast.functions.numbers import parse_number
 from panelcast.functions.text import normalize_label, strip_ws
 from panelcast.session import join_small
@@ -172,25 +172,33 @@ def in_scope_case_reports(cases: DataFrame, authorities: DataFrame) -> DataFrame
     )
 
 
-def demand_by_area(cases: DataFrame, authorities: DataFrame) -> DataFrame:
+def _report_year(formats) -> Column:
+    return event_year("reported_date", formats) if formats else iso_report_year("reported_date")
+
+
+def demand_by_area(cases: DataFrame, authorities: DataFrame, formats=None) -> DataFrame:
     """Case reports per (year, local area) from in-scope authorities.
 
     Every row counts, repeats included.  The count is a partial aggregate, so
-    a hot area is combined map-side before the shuffle.
+    a hot area is combined map-side before the shuffle.  ``formats`` lists the
+    datetime patterns to try on report dates; without it they are ISO dates.
     """
     rows = keep_in_scope(cases.select("reported_date", "ha", "lha"), F.col("ha"), authorities)
     rows = rows.select(
-        iso_report_year("reported_date").alias("year"),
+        _report_year(formats).alias("year"),
         normalize_label("lha").alias("region"),
     ).filter(F.col("year").isNotNull() & F.col("region").isNotNull())
     return rows.groupBy("year", "region").agg(F.count(F.lit(1)).alias("demand_index"))
 
 
-def demand_by_authority(cases: DataFrame, authorities: DataFrame) -> DataFrame:
-    """Case reports per (year, in-scope authority); the area column is ignored."""
+def demand_by_authority(cases: DataFrame, authorities: DataFrame, formats=None) -> DataFrame:
+    """Case reports per (year, in-scope authority); the area column is ignored.
+
+    ``formats`` as in :func:`demand_by_area`.
+    """
     rows = keep_in_scope(cases.select("reported_date", "ha"), F.col("ha"), authorities)
     rows = rows.select(
-        iso_report_year("reported_date").alias("year"),
+        _report_year(formats).alias("year"),
         F.col("__authority").alias("region"),
     ).filter(F.col("year").isNotNull())
     return rows.groupBy("year", "region").agg(F.count(F.lit(1)).alias("demand_index"))

@@ -5,6 +5,7 @@ import pytest
 from panelcast.functions.quantiles import exact_quantiles
 from panelcast.operators import regression as reg
 from panelcast.operators.forecast import forecast_rows, series_models
+from panelcast.operators.prepare import demand_by_area
 from panelcast.operators.reports import supply_pivot
 from panelcast.session import new_table_path, reuse_table, write_table
 from panelcast.sources.csv import write_csv
@@ -72,3 +73,10 @@ def test_tables_are_not_overwritten(spark):
     first = write_table(spark.range(2), new_table_path(spark, "same"))
     write_table(spark.range(9), new_table_path(spark, "same"))
     assert first.count() == 2
+
+
+def test_demand_counts_dates_in_other_formats(spark):
+    cases = spark.createDataFrame([("31/01/2020", "North", "Bay"), ("2020-02-01", "North", "Bay")], "reported_date string, ha string, lha string")
+    authorities = spark.createDataFrame([(1, "North", True)], "authority_id long, authority_name string, in_scope boolean")
+    assert [r.demand_index for r in demand_by_area(cases, authorities).collect()] == [1]
+    assert [r.demand_index for r in demand_by_area(cases, authorities, ("yyyy-MM-dd", "dd/MM/yyyy")).collect()] == [2]
