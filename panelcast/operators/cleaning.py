@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.numbers import integral_year, parse_number
+from panelcast.functions.quantiles import exact_quantiles
 from panelcast.functions.text import clean_text_key, title_case
 from panelcast.operators.headers import standardize_columns
+from panelcast.session import materialize
 
 KEY_COLUMNS = ("year", "region", "profession")
 TEXT_KEYS = ("region", "profession")
@@ -106,24 +108,23 @@ def impute_group_median(
     )
 
 
-def column_median(df: DataFrame, c: str, approx: bool = False) -> Column:
-    """Median of a column over the whole table, as a scalar subquery.
-
-    The subquery's aggregate runs with a partial step per partition and
-    shares the upstream stages with the main plan; nothing is collected to
-    the driver.
-    """
-    return df.select(_median(c, approx)).scalar()
-
-
 def impute_global_median(
     df: DataFrame, cols=MEASURES, approx: bool = False, keep_median: bool = False
 ) -> DataFrame:
-    """Fill remaining nulls with the column median; an all-null column stays null."""
+    """Fill remaining nulls with the column median; an all-null column stays null.
+
+    The exact median is narrowed down in a few passes over the checkpointed
+    table, so no task holds a column's distinct values.  The approximate one
+    is a scalar subquery of the same plan.
+    """
     cols = [c for c in cols if c in df.columns]
     if not cols:
         return df
-    meds = {c: column_median(df, c, approx).cast("double") for c in cols}
+    if approx:
+        meds = {c: df.select(_median(c, approx)).scalar().cast("double") for c in cols}
+    else:
+        df = materialize(df)
+        meds = {c: F.lit(exact_quantiles(df, F.col(c).cast("double"), [0.5])[0]).cast("double") for c in cols}
     out = df.withColumns({c: F.coalesce(F.col(c), meds[c]) for c in cols})
     if keep_median:
         out = out.withColumns({f"global_median_{c}": meds[c] for c in cols})

@@ -6,8 +6,7 @@ For each series with at least four periods:
    candidates on the rest: the line always, the quadratic and Holt when
    training has five or more points;
 2. score each candidate by holdout RMSE (in-sample RMSE when nothing is held
-   out) plus a 1e6 penalty when its fit warned; the lowest score wins, ties
-   going to linear, then quadratic, then Holt;
+   out); the lowest score wins, ties going to linear, then quadratic, then Holt;
 3. take the 0.9 quantile of the winner's absolute holdout errors (else of its
    training residuals, else 1e-6) as the interval add-on;
 4. refit the winner on all points, forecast the next periods, widen both
@@ -35,9 +34,9 @@ from panelcast.operators.series import (
     series_points,
 )
 from panelcast.operators.trend import TREND_STATS, fit_trends, trend_prediction
+from panelcast.session import materialize
 
 MODELS = ("linear", "quadratic", "holt_winters")
-WARNING_PENALTY = 1e6
 CALIBRATION_QUANTILE = 0.9
 MIN_CALIBRATION_ADDON = 1e-6
 INTERVAL_TARGET = 0.95
@@ -149,8 +148,7 @@ def series_models(
             }
         )
 
-    # Warning counts: the fits here raise no optimiser warnings, so every
-    # candidate that fitted carries zero; a failed Holt fit is not a candidate.
+    # A failed Holt fit is not a candidate.
     candidates = {
         "linear": ("lin", F.lit(True), 0),
         "quadratic": ("quad", F.col("quad_avail"), 1),
@@ -158,13 +156,8 @@ def series_models(
     }
     scored = {}
     for name, (short, avail, _) in candidates.items():
-        warn = F.lit(0)
-        penalty = F.when(warn > 0, F.lit(WARNING_PENALTY)).otherwise(F.lit(0.0))
-        score = F.coalesce(F.col(f"{short}_holdout_rmse"), F.col(f"{short}_insample_rmse")) + penalty
-        scored[name] = (avail, warn, penalty, score)
-    summary = summary.withColumns(
-        {f"{candidates[m][0]}_score": F.when(scored[m][0], scored[m][3]) for m in MODELS}
-    )
+        scored[name] = F.when(avail, F.coalesce(F.col(f"{short}_holdout_rmse"), F.col(f"{short}_insample_rmse")))
+    summary = summary.withColumns({f"{candidates[m][0]}_score": scored[m] for m in MODELS})
     scale = F.greatest(F.lit(1.0), F.array_max(F.transform("values", F.abs)))
     best = F.least(
         *[
@@ -210,7 +203,6 @@ def series_models(
     for name, (short, avail, _) in candidates.items():
         if name not in models:
             continue
-        _, warn, penalty, score = scored[name]
         diag.append(
             F.when(
                 avail,
@@ -218,10 +210,11 @@ def series_models(
                     F.lit(name).alias("model"),
                     F.col(f"{short}_holdout_rmse").alias("holdout_rmse"),
                     F.col(f"{short}_insample_rmse").alias("insample_rmse"),
-                    warn.cast("int").alias("warning_count"),
-                    penalty.cast("double").alias("warning_penalty"),
+                    # These fits are closed forms and a grid, which raise no warnings.
+                    F.lit(0).alias("warning_count"),
+                    F.lit(0.0).alias("warning_penalty"),
                     F.lit("").alias("warning_text"),
-                    score.cast("double").alias("selection_score"),
+                    scored[name].cast("double").alias("selection_score"),
                 ),
             )
         )
@@ -350,7 +343,8 @@ def holt_series_forecast(
     pts = series_points(panel, keys, time, value, min_points)
     summary = pts.groupBy(*keys).agg(F.max(time).alias("last_period"), _values_array(time).alias("values"))
     if alpha is None or beta is None:
-        summary = summary.withColumn("fit", holt.fit_holt(F.col("values"))).filter(F.col("fit").isNotNull())
+        # Checkpointed before the filter, which would otherwise run the fit a second time.
+        summary = materialize(summary.withColumn("fit", holt.fit_holt(F.col("values")))).filter(F.col("fit").isNotNull())
         a, b = F.col("fit.alpha"), F.col("fit.beta")
     else:
         a, b = F.lit(float(alpha)), F.lit(float(beta))

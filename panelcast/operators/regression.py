@@ -94,6 +94,16 @@ def _select_covariates(w: np.ndarray, raw_ss: np.ndarray, names: list[str]) -> l
     return kept
 
 
+def complete_rows(
+    panel: DataFrame, y: str = "workforce_supply", covariates=COVARIATES, factor: str = "region"
+) -> tuple[DataFrame, list[str]]:
+    """Rows of ``panel`` that the regression can use, and its covariates: those with any value."""
+    data = model_input(panel)
+    counts = data.agg(*[F.count(c).alias(c) for c in covariates]).first()
+    used = [c for c in covariates if c == "year" or counts[c] > 0]
+    return data.dropna(subset=used).select(y, *COVARIATES, factor), used
+
+
 def pooled_fit(
     panel: DataFrame,
     y: str = "workforce_supply",
@@ -103,14 +113,7 @@ def pooled_fit(
 ) -> PooledFit:
     """Fit the pooled regression on the complete rows of ``panel``."""
     spark = panel.sparkSession
-    data = model_input(panel)
-    optional = [c for c in covariates if c != "year"]
-    counts = data.agg(*[F.count(c).alias(c) for c in optional]).first()
-    used = [c for c in covariates if c == "year" or counts[c] > 0]
-    cond = F.lit(True)
-    for c in used:
-        cond = cond & F.col(c).isNotNull()
-    rows = data.filter(cond).select(y, *[c for c in COVARIATES], factor)
+    rows, used = complete_rows(panel, y, covariates, factor)
     xs = [F.col(c).cast("double") for c in used]
 
     regions = rows.groupBy(factor).agg(
@@ -331,8 +334,8 @@ def fit_statistics(fit: PooledFit, y: str = "workforce_supply") -> DataFrame:
     )
 
 
-def fit_status(fit: PooledFit) -> DataFrame:
-    """One-row status of the fit: ``fitted`` or ``skipped``, with the rows used."""
-    return fit.spark.createDataFrame(
-        [("skipped" if fit.skipped else "fitted", int(fit.n_rows))], "status string, n_rows bigint"
-    )
+def fit_status(panel: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
+    """One-row status of the regression: ``fitted`` or ``skipped``, with its complete rows; nothing is fitted."""
+    rows, _ = complete_rows(panel)
+    n = F.count(F.lit(1))
+    return rows.agg(F.when(n < min_rows, "skipped").otherwise("fitted").alias("status"), n.alias("n_rows"))

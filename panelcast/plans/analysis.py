@@ -13,7 +13,7 @@ from panelcast.operators.series import eligible_series as eligible
 from panelcast.operators.series import future_periods as future
 from panelcast.operators.series import series_points
 from panelcast.plans.panel import INTEGRATE_SUPPLY_PANEL_SQL, panel_table, projected_panel_table
-from panelcast.session import materialize, remember_table, reuse_table, new_table_path, write_table
+from panelcast.session import input_fingerprint, materialize, new_table_path, remember_table, reuse_table, write_table
 from panelcast.sources.csv import write_csv
 
 # Dashboard selection used by the slice and its headline figures.
@@ -115,20 +115,27 @@ def future_periods(spark: SparkSession, folder: str, horizon: int = 5) -> DataFr
 
 # ---- regression ----------------------------------------------------------
 
+_FITS: dict[tuple[str, str, str], reg.PooledFit] = {}
+
+
 def _fit(spark: SparkSession, folder: str) -> reg.PooledFit:
-    return reg.pooled_fit(panel_table(spark, folder))
+    """The pooled regression, fitted once per session and state of the input folder."""
+    key = (spark.sparkContext.applicationId, folder, input_fingerprint(spark, folder))
+    if key not in _FITS:
+        _FITS[key] = reg.pooled_fit(panel_table(spark, folder))
+    return _FITS[key]
 
 
 def pooled_supply_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Fitted values and 95% confidence bands of the pooled regression, written with its status."""
     fit = _fit(spark, folder)
-    write_table(reg.fit_status(fit), new_table_path(spark, "regression_status"))
+    write_table(reg.fit_status(panel_table(spark, folder)), new_table_path(spark, "regression_status"))
     return write_table(reg.predictions(fit), new_table_path(spark, "regression_predictions"))
 
 
 def regression_fit_status(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the pooled regression was fitted or skipped (under 10 complete rows), with rows used."""
-    return reg.fit_status(_fit(spark, folder))
+    return reg.fit_status(panel_table(spark, folder))
 
 
 def pooled_regression_terms(spark: SparkSession, folder: str) -> DataFrame:

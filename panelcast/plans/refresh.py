@@ -120,8 +120,9 @@ class Refresh:
         write_table(panel, self.path("analytical_panel"))
 
     def regression(self) -> None:
-        fit = reg.pooled_fit(self.read("analytical_panel"))
-        write_table(reg.fit_status(fit), self.path("regression_status"))
+        panel = self.read("analytical_panel")
+        fit = reg.pooled_fit(panel)
+        write_table(reg.fit_status(panel), self.path("regression_status"))
         write_table(reg.predictions(fit), self.path("regression_predictions"))
 
     def forecast(self) -> None:

@@ -97,7 +97,7 @@ def test_under_ten_rows_skips(spark):
     fit = reg.pooled_fit(panel)
     assert fit.skipped and fit.n_rows == 9
     assert reg.predictions(fit).count() == 0
-    assert reg.fit_status(fit).first()["status"] == "skipped"
+    assert reg.fit_status(panel).first()["status"] == "skipped"
     panel10, _ = make_panel(spark, n_regions=1, years=range(2010, 2020))
     assert not reg.pooled_fit(panel10).skipped
 
