@@ -6,7 +6,7 @@ often on each page, so tokens are grouped by their vector of occurrences over
 the host's pages.  A class that is on most pages, and has several tokens that
 nest in one page frame, belongs to the template; what is left fills slots.
 Slots in menus, adverts, forms, comments and the like are told by the tags
-around them.  Where the template marks an article, its slots are the text.
+around them.  Where a page marks an article, the slots inside it are the text.
 
 Vectors are never stored: a token's vector is the exclusive-or of one hash for
 each page and number of occurrences, which workers combine before the shuffle.
@@ -168,11 +168,14 @@ def site_templates(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
-    """Text of a page's slots: those of its article, or else all that are not set aside or template."""
-    _, blocks = page_blocks(html)
-    article = [text for _, text, main, aside in blocks if main and not aside]
-    return "\n".join(article or [
-        text for place, text, _, aside in blocks if not aside and not (template and _hash(place, text) in template)])
+    """Text of a page's slots: those of its article, or else all that are not set aside.
+
+    An article that consists of template texts alone, as when a site repeats one page, is kept whole.
+    """
+    blocks = [(place, text, main) for place, text, main, aside in page_blocks(html)[1] if not aside]
+    article = [block for block in blocks if block[2]]
+    slots = [text for place, text, _ in article or blocks if not (template and _hash(place, text) in template)]
+    return "\n".join(slots or [text for _, text, _ in article])
 
 
 def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

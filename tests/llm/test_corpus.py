@@ -267,6 +267,16 @@ def test_template_texts_go(spark):
     assert {r.page_id: r.text for r in found.collect()} == {i: f"Story {i} of many" for i in range(6)} | {7: "", 8: "Welcome to us"}
 
 
+def test_template_texts_go_from_articles(spark):
+    page = "<article><h1>Story {0}</h1><div>Read aloud</div><p>Text {0}</p><div>Send us a tip</div></article><p>Outside"
+    pages = [(i, "http://site.example/", page.format(i)) for i in range(6)]
+    # A site that repeats one page has nothing but template texts; its article stays whole.
+    pages += [(i, "http://same.example/", page.format("x")) for i in range(6, 12)]
+    found = html_text.page_texts(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    whole = "Story x\nRead aloud\nText x\nSend us a tip"
+    assert {r.page_id: r.text for r in found.collect()} == {i: f"Story {i}\nText {i}" for i in range(6)} | dict.fromkeys(range(6, 12), whole)
+
+
 def test_empty_tables(spark, empty):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     results = [
