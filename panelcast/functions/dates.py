@@ -9,6 +9,7 @@ from panelcast.functions.text import strip_ws
 
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DAY_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
 
 def iso_report_year(c: Column | str) -> Column:
@@ -25,6 +26,16 @@ def iso_report_year(c: Column | str) -> Column:
     return F.year(ts)
 
 
+def report_date(c: Column | str) -> Column:
+    """Date of a report: ISO with or without a time, or ``DD/MM/YYYY``; anything else gives null."""
+    s = strip_ws(F.col(c) if isinstance(c, str) else c)
+    return (
+        F.when(s.rlike(_ISO_DATE), F.try_to_timestamp(s, F.lit("yyyy-MM-dd")))
+        .when(s.rlike(_ISO_DATE_TIME), F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss")))
+        .when(s.rlike(_DAY_FIRST_DATE), F.try_to_timestamp(s, F.lit("dd/MM/yyyy")))
+    ).cast("date")
+
+
 def event_year(c: Column | str, formats=("yyyy-MM-dd",)) -> Column:
     """Year of a date held as text, trying each Spark datetime pattern in turn.
 

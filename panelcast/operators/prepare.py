@@ -204,27 +204,26 @@ def demand_by_authority(cases: DataFrame, authorities: DataFrame, formats=None)
     return rows.groupBy("year", "region").agg(F.count(F.lit(1)).alias("demand_index"))
 
 
-def case_report_rejects(cases: DataFrame, authorities: DataFrame) -> DataFrame:
-    """Case reports the area demand count drops, with the first failing reason.
+def judged_case_reports(cases: DataFrame, authorities: DataFrame) -> DataFrame:
+    """All case reports with ``reason``, the first one that keeps a report out of the area demand count.
 
-    Reasons in order: ``authority_not_in_scope``, ``bad_date``, ``no_area``.
-    The in-scope flag comes from a left join to the distinct in-scope names,
-    so every input row is kept exactly once.
+    Reasons in order: ``authority_not_in_scope``, ``bad_date``, ``no_area``;
+    null for reports that count.  The in-scope flag comes from a left join to
+    the distinct in-scope names, so every input row is kept exactly once.
     """
     names = in_scope_names(authorities, distinct=True).select(
         F.col("authority_name").alias("__authority"), F.lit(True).alias("__in_scope")
     )
-    keyed = cases.select("case_id", "reported_date", "ha", "lha").withColumn(
-        "__authority", normalize_label("ha")
-    )
-    flagged = join_small(keyed, names, "__authority", "left")
+    flagged = join_small(cases.withColumn("__authority", normalize_label("ha")), names, "__authority", "left")
     reason = (
         F.when(F.col("__in_scope").isNull(), "authority_not_in_scope")
         .when(iso_report_year("reported_date").isNull(), "bad_date")
         .when(normalize_label("lha").isNull(), "no_area")
     )
-    return (
-        flagged.withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .select("case_id", "reported_date", "ha", "lha", "reason")
-    )
+    return flagged.select(*cases.columns, reason.alias("reason"))
+
+
+def case_report_rejects(cases: DataFrame, authorities: DataFrame) -> DataFrame:
+    """Case reports the area demand count drops, with the first failing reason."""
+    judged = judged_case_reports(cases.select("case_id", "reported_date", "ha", "lha"), authorities)
+    return judged.filter(F.col("reason").isNotNull())

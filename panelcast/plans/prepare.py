@@ -243,14 +243,13 @@ def clean_workforce_returns(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(cleaned_returns(spark, folder), new_table_path(spark, "workforce_clean"))
 
 
-def returns_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Workforce returns that cleaning drops: later duplicates of a key, or no parsed year.
+def judged_returns(returns: DataFrame, keep=()) -> DataFrame:
+    """All workforce returns, parsed, with the ``reason`` why cleaning drops one, else null.
 
     The kept record per key comes from the keep-first aggregation; every other
     row of the key is a duplicate, and kept rows without a year are bad years.
     """
-    returns = read_table(spark, folder, "workforce_returns", ["record_no", "fiscal_year", "region", "role", "fte"])
-    parsed = parsed_returns(returns, keep=("fiscal_year",))
+    parsed = parsed_returns(returns, keep)
     kept = cleaning.dedupe_keep_first(
         parsed.select("record_no", *cleaning.KEY_COLUMNS), cleaning.KEY_COLUMNS, order="record_no"
     ).select(F.col("record_no").alias("__kept"))
@@ -260,8 +259,14 @@ def returns_rejects(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("__kept").isNull(), "duplicate_key")
         .when(F.col("year").isNull(), "bad_year")
     )
+    return flagged.select(*parsed.columns, reason.alias("reason"))
+
+
+def returns_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Workforce returns that cleaning drops: later duplicates of a key, or no parsed year."""
+    returns = read_table(spark, folder, "workforce_returns", ["record_no", "fiscal_year", "region", "role", "fte"])
     rejects = (
-        flagged.withColumn("reason", reason)
+        judged_returns(returns, keep=("fiscal_year",))
         .filter(F.col("reason").isNotNull())
         .select("record_no", "fiscal_year", "reason")
     )
