@@ -1,4 +1,4 @@
-"""Jobs over the landed files for planners and data stewards: case register, feed quality, authority panel."""
+"""Jobs over the landed files for planners and data stewards: case register, feed quality, authority panel, staff gaps."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import authority_panel as authority
-from panelcast.operators import cleaning, feeds, prepare
+from panelcast.operators import cleaning, feeds, prepare, scenarios
+from panelcast.plans.analysis import forecast_tables
 from panelcast.plans.prepare import judged_returns, population_table
+from panelcast.session import materialize
 from panelcast.sources.tables import read_table
 
 # Layouts of report dates that count towards an authority's demand.
@@ -45,3 +47,12 @@ def authority_panel(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "case_reports", ["reported_date", "ha"]), authorities, REPORT_DATE_FORMATS)
     areas = authority.area_authorities(read_table(spark, folder, "practitioner_counts", ["LHA", "HA"]), authorities)
     return authority.authority_panel(supply, population_table(spark, folder), demand, areas)
+
+
+def workforce_gap_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast staff of every series beside the staff its population will need, under three scenarios."""
+    supply = cleaning.clean_dataset(read_table(spark, folder, "workforce_returns"), order="record_no", fold_case=True)
+    # Written once: the forecast and the last year's staffing both start from it.
+    supply = materialize(supply.where("region IS NOT NULL AND profession IS NOT NULL"))
+    census = read_table(spark, folder, "census_population")
+    return scenarios.gap_scenarios(supply, forecast_tables(supply)[0], scenarios.residents(census))

@@ -4,7 +4,8 @@ from datetime import date, datetime
 
 import pytest
 
-from panelcast.operators import authority_panel, feeds
+from panelcast.operators import authority_panel, feeds, scenarios
+from panelcast.plans import monitoring
 
 CASES = ("case_id long, reported_date string, ha string, lha string, sex string, age_group string, "
          "classification string, received_at timestamp_ntz")
@@ -66,3 +67,35 @@ def test_authority_panel(spark):
         (2020, "Unassigned", "Nurse", 5.0, None, None, None),
         (2021, "North", "Nurse", 7.0, None, None, None),
     }
+
+
+def test_gap_scenarios(spark):
+    area = ("Local Health Area", "Total")
+    census = [
+        (2020, *area, "1 - oak", "0-19", "1,000"), (2020, *area, "1 - oak", "0-19", "1,000"), (2020, *area, "OAK", "65+", " 1000.0"),
+        (2021, *area, "Oak", "0-19", "3000"), (2022, *area, "Oak", "0-19", "3000"), (2022, *area, "Oak", "65+", "x"),
+        (2021, "Local Health Area", "Female", "Oak", "0-19", "5"), (2020, *area, "Elm", "0-19", "0"), (2021, *area, "Elm", "0-19", "7"),
+    ]
+    people = scenarios.residents(spark.createDataFrame(
+        census, "year int, region_type string, gender string, region_name string, age_group string, total_indigenous string"))
+    assert {tuple(r) for r in people.collect()} == {
+        (2020, "Oak", 2000.0), (2021, "Oak", 3000.0), (2022, "Oak", None), (2020, "Elm", 0.0), (2021, "Elm", 7.0)}
+
+    supply = [(year, region, "Nurse", 10.0 + year - 2020) for region in ("Oak", "Elm") for year in range(2017, 2021)]
+    forecast = [("Oak", "Nurse", 2021, 11.0), ("Oak", "Nurse", 2022, 12.0), ("Elm", "Nurse", 2021, 11.0)]
+    found = scenarios.gap_scenarios(
+        spark.createDataFrame(supply, "year int, region string, profession string, workforce_supply double"),
+        spark.createDataFrame(forecast, "region string, profession string, year int, predicted_supply double"),
+        people, {"baseline": 0, "expansion": 0.5})
+    assert {tuple(r) for r in found.collect()} == {
+        ("baseline", "Oak", "Nurse", 2021, 11.0, 3000.0, 15.0, -4.0), ("expansion", "Oak", "Nurse", 2021, 16.5, 3000.0, 15.0, 1.5),
+        ("baseline", "Oak", "Nurse", 2022, 12.0, None, None, None), ("expansion", "Oak", "Nurse", 2022, 27.0, None, None, None),
+        ("baseline", "Elm", "Nurse", 2021, 11.0, 7.0, None, None), ("expansion", "Elm", "Nurse", 2021, 16.5, 7.0, None, None),
+    }
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_gap_scenarios_over_landed_tables(spark, data_dir, scale):
+    found = monitoring.workforce_gap_scenarios(spark, f"{data_dir}/{scale}").toPandas()
+    assert len(found) and not found.duplicated(["scenario", "region", "profession", "year"]).any()
+    assert found.groupby("scenario").size().nunique() == 1
