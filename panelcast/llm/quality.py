@@ -12,6 +12,7 @@ itself.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -27,7 +28,7 @@ from panelcast.llm.words import WHITE_SPACE
 ORDER = 4
 #: Bits of the hashes in the model, which bound its size to 8 bytes times two to this power.
 SLOT_BITS = 22
-#: Half the width of a band, in interquartile ranges of a language's log-perplexity per word.
+#: Half the width of a band, in interquartile ranges of a language's log-perplexity.
 BAND = 4.0
 #: Words of a text whose band is wider by the square root of two; short texts vary more.
 STEADY_WORDS = 200
@@ -38,6 +39,8 @@ REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 _BATCH_BYTES = 2_000_000
+#: A word from its first letter on.
+_LETTERED = re.compile(r"[^\W\d_][^\x20\x09-\x0D]*")
 _START = "\0" * (ORDER - 1)
 
 
@@ -160,8 +163,11 @@ def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
 
 
 def score_documents(docs: DataFrame, model: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Counts and ``log_perplexity`` (per word, null without words) of every document.
+    """Counts and ``log_perplexity`` of every document.
 
+    The perplexity is for each word that holds a letter, so that the bars and
+    bullets of menus and tables do not make a text look ordinary; it is null
+    without such words.
     Runs that the model has never seen get its lowest probability.
     """
     spark = docs.sparkSession
@@ -180,11 +186,11 @@ def score_documents(docs: DataFrame, model: DataFrame, id_col: str = "doc_id") -
                 if len(packed) else np.zeros(1)
             ends = np.cumsum(lengths)
             counts = np.array([text_counts(text) for text in texts])
-            n_words = counts[:, 0]
-            surprise = -(sums[ends] - sums[ends - lengths]) / np.maximum(n_words, 1)
+            lettered = np.array([len(_LETTERED.findall(text or "")) for text in texts])
+            surprise = -(sums[ends] - sums[ends - lengths]) / np.maximum(lettered, 1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("lang"), *(pa.array(c) for c in counts.T.copy()),
-                 pa.array(surprise, pa.float64(), mask=n_words == 0)], names=["id", "lang", *names, "log_perplexity"])
+                 pa.array(surprise, pa.float64(), mask=lettered == 0)], names=["id", "lang", *names, "log_perplexity"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     columns = ", ".join(f"{c} long" for c in names)
@@ -200,8 +206,8 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     false for these and for documents whose ``log_perplexity`` lies outside
     ``lowest`` to ``highest``.  The band is the language's median plus and
     minus ``BAND`` interquartile ranges, taken over the documents that pass
-    the base rules, and wider for short texts.  A null language is one of its own; a null text is empty
-    and fails.  Rows that repeat an id are judged each.
+    the base rules, and wider for short texts.  A text without letters has no
+    perplexity and fails.  A null language is one of its own; a null text is empty and fails.  Rows that repeat an id are judged each.
     """
     texts = docs.select(F.col(id_col).alias(id_col), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     scored = written(score_documents(texts, character_model(texts), id_col), "document-scores")

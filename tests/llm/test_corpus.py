@@ -233,6 +233,19 @@ def test_quality_rejects_another_language(spark):
     assert [r.doc_id for r in found.where("NOT kept").collect()] == [60]
 
 
+def test_quality_rejects_menus_and_tables(spark):
+    # Made-up words; the last texts stand for menus and a table of numbers.
+    rng = random.Random(4)
+    words = ["".join(rng.choice("aeinrst") for _ in range(5)) for _ in range(300)]
+    texts = [" ".join(rng.choice(words) for _ in range(100)) for _ in range(60)]
+    texts += [" | ".join("".join(rng.choice("aeinrst") for _ in range(5)) for _ in range(50)) for _ in range(10)]
+    texts.append(" ".join(str(rng.randint(10, 99)) for _ in range(60)))
+    found = quality.quality(spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id int, text string, lang string"))
+    failed = {r.doc_id: r for r in found.where("NOT kept AND NOT base_failed").collect()}
+    assert set(failed) == set(range(60, 71))
+    assert failed[60].n_words == 99 and failed[70].log_perplexity is None
+
+
 def test_character_probabilities_sum_to_one(spark):
     """Every context's probabilities leave only what the model keeps for unseen characters."""
     texts = spark.createDataFrame([("abracadabra", "en"), ("abba", "en")], "text string, lang string")
