@@ -3,9 +3,9 @@
 The language model is a modified Kneser-Ney model of the characters of each
 language, fitted on all documents.  Tasks count the runs of four characters
 in their texts, and Spark adds up the counts and turns them into smoothed
-probabilities.  The model goes to the workers as two sorted arrays, hashes of
-runs and their log-probabilities, with at most ``2**SLOT_BITS`` entries
-whatever the corpus holds.  A document far above its language's usual
+probabilities.  The commonest runs, ``COMMON_RUNS`` at most, go to the workers
+as sorted arrays; the rarer runs of each text are joined to the rest of the
+model, which may be of any size.  A document far above its language's usual
 perplexity is not ordinary text of that language; one far below it repeats
 itself.
 """
@@ -26,8 +26,8 @@ from panelcast.llm.token_files import text_batches
 from panelcast.llm.words import WHITE_SPACE
 
 ORDER = 4
-#: Bits of the hashes in the model, which bound its size to 8 bytes times two to this power.
-SLOT_BITS = 22
+#: Runs that every worker holds, at 16 bytes each.
+COMMON_RUNS = 1 << 21
 #: Half the width of a band, in interquartile ranges of a language's log-perplexity.
 BAND = 4.0
 #: Words of a text whose band is wider by the square root of two; short texts vary more.
@@ -63,13 +63,6 @@ def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return packed[inside], lengths
 
 
-def _slots(packed: np.ndarray, lang: np.ndarray) -> np.ndarray:
-    """Hash of a run in a language, ``SLOT_BITS`` wide."""
-    mixed = (packed ^ (lang * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.uint32)
-
-
 def _lang_hash(lang: str | None) -> int:
     return 0 if lang is None else zlib.crc32(lang.encode()) + 1
 
@@ -86,10 +79,11 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def character_model(docs: DataFrame) -> DataFrame:
-    """Modified Kneser-Ney log-probabilities of all runs in ``docs`` (``text``, ``lang``): ``slot``, ``logp``.
+    """Modified Kneser-Ney log-probabilities of all runs in ``docs`` (``text``, ``lang``): ``lang``, ``gram``, ``n``, ``logp``.
 
+    ``lang`` is the number of a language, and ``n`` how often the run occurs.
     Lower orders count the different characters that precede a run rather
-    than its occurrences.  Runs that share a slot get their mean.
+    than its occurrences.
     """
     grams = docs.select("text", "lang").mapInArrow(_count, "lang long, gram long, n long")
     counts = [written(grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "gram-counts")]
@@ -123,14 +117,36 @@ def character_model(docs: DataFrame) -> DataFrame:
         if order < ORDER:
             lower = lower.drop("n")
 
-    def slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lang, gram = (batch.column(c).to_numpy().view(np.uint64) for c in ("lang", "suffix"))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(_slots(gram, lang).astype(np.int32)), batch.column("lower"), batch.column("n")], names=["slot", "p", "n"])
-
-    return lower.mapInArrow(slots, "slot int, p double, n long").groupBy("slot").agg(
-        (F.sum(F.log("p") * F.col("n")) / F.sum("n")).cast("float").alias("logp"))
+    return lower.select("lang", F.col("suffix").alias("gram"), "n", F.log("lower").alias("logp"))
+
+
+def _common_runs(model: DataFrame) -> tuple[dict[int, tuple[np.ndarray, np.ndarray]], float]:
+    """Sorted runs and log-probabilities of each language, for the commonest runs, and the model's lowest value."""
+    bits = F.length(F.bin("n"))
+    sizes = model.groupBy(bits.alias("bits")).agg(F.count("*").alias("runs"), F.min("logp").alias("lowest")).collect()  # at most 64 rows
+    held, least = 0, 65
+    for size in sorted(sizes, reverse=True):
+        held += size.runs
+        if held > COMMON_RUNS:
+            break
+        least = size.bits
+    table = model.where(bits >= least).select("lang", "gram", "logp").toArrow()
+    lang, gram, logp = (table[c].to_numpy() for c in ("lang", "gram", "logp"))
+    common = {}
+    for one in np.unique(lang):
+        at = np.flatnonzero(lang == one)
+        at = at[np.argsort(gram[at])]
+        common[int(one)] = gram[at], logp[at]
+    return common, min((size.lowest for size in sizes), default=0.0)
+
+
+def _rare_runs(packed: np.ndarray, text: np.ndarray, n_texts: int) -> list[pa.Array]:
+    """The different runs of each text and how often they occur, as two list columns."""
+    order = np.lexsort((packed, text))
+    packed, text = packed[order], text[order]
+    first = np.flatnonzero(np.concatenate([[True], (packed[1:] != packed[:-1]) | (text[1:] != text[:-1])])[:len(packed)])
+    ends = pa.array(np.searchsorted(text[first], np.arange(n_texts + 1)), pa.int32())
+    return [pa.ListArray.from_arrays(ends, pa.array(x, pa.int64())) for x in (packed[first], np.diff(first, append=len(packed)))]
 
 
 def _repeated_words(words: list[bytes]) -> int:
@@ -170,32 +186,46 @@ def score_documents(docs: DataFrame, model: DataFrame, id_col: str = "doc_id") -
     without such words.
     Runs that the model has never seen get its lowest probability.
     """
-    spark = docs.sparkSession
-    table = model.toArrow().sort_by("slot")  # at most 2**SLOT_BITS rows
-    arrays = spark.sparkContext.broadcast((table["slot"].to_numpy().astype(np.uint32), table["logp"].to_numpy()))
+    model = written(model, "character-model")
+    common, lowest = _common_runs(model)
+    arrays = docs.sparkSession.sparkContext.broadcast(common)
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, logp = arrays.value
         for batch, texts in text_batches(batches, "text", _BATCH_BYTES):
             packed, lengths = _grams(texts)
-            lang = np.array([_lang_hash(x) for x in batch.column("lang").to_pylist()], np.uint64)
-            slots = _slots(packed, np.repeat(lang, lengths))
-            at = np.minimum(np.searchsorted(known, slots), max(len(known) - 1, 0))
-            sums = np.concatenate([[0.0], np.cumsum(np.where(known[at] == slots, logp[at], logp.min()), dtype=np.float64)]) \
-                if len(packed) else np.zeros(1)
+            packed = packed.view(np.int64)
+            langs = np.array([_lang_hash(x) for x in batch.column("lang").to_pylist()])
+            logp, rare = np.zeros(len(packed)), np.ones(len(packed), bool)
+            for lang in set(langs.tolist()) & arrays.value.keys():
+                known, values = arrays.value[lang]
+                mine = np.flatnonzero(np.repeat(langs == lang, lengths))
+                at = np.minimum(np.searchsorted(known, packed[mine]), len(known) - 1)
+                rare[mine] = known[at] != packed[mine]
+                logp[mine] = np.where(rare[mine], 0.0, values[at])
+            sums = np.concatenate([[0.0], np.cumsum(logp)])
             ends = np.cumsum(lengths)
+            rare = np.flatnonzero(rare)
             counts = np.array([text_counts(text) for text in texts])
             lettered = np.array([len(_LETTERED.findall(text or "")) for text in texts])
-            surprise = -(sums[ends] - sums[ends - lengths]) / np.maximum(lettered, 1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("lang"), *(pa.array(c) for c in counts.T.copy()),
-                 pa.array(surprise, pa.float64(), mask=lettered == 0)], names=["id", "lang", *names, "log_perplexity"])
+                [batch.column("id"), batch.column("lang"), *(pa.array(c) for c in counts.T.copy()), pa.array(langs), pa.array(lettered),
+                 pa.array(sums[ends] - sums[ends - lengths]),
+                 *_rare_runs(packed[rare], np.searchsorted(ends, rare, "right"), len(texts))],
+                names=["id", "lang", *names, "model", "lettered", "logp", "grams", "times"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     columns = ", ".join(f"{c} long" for c in names)
-    return docs.select(F.col(id_col).alias("id"), "text", "lang").mapInArrow(
-        score, f"id {id_type}, lang string, {columns}, log_perplexity double")
+    # Written, so that the row numbers stay.
+    sums = written(docs.select(F.col(id_col).alias("id"), "text", "lang").mapInArrow(
+        score, f"id {id_type}, lang string, {columns}, model long, lettered long, logp double, grams array<long>, times array<long>"
+    ).withColumn("row", F.monotonically_increasing_id()), "document-sums")
+    runs = sums.select("row", F.col("model").alias("lang"), F.explode(F.arrays_zip("grams", "times")).alias("run")).select(
+        "row", "lang", F.col("run.grams").alias("gram"), F.col("run.times").alias("times"))
+    rest = runs.join(model.select("lang", "gram", F.col("logp").alias("found")), ["lang", "gram"], "left").groupBy("row").agg(
+        F.sum(F.coalesce("found", F.lit(lowest)) * F.col("times")).alias("rest"))
+    surprise = -(F.col("logp") + F.coalesce("rest", F.lit(0.0)))
+    return sums.join(rest, "row", "left").select("id", "lang", *names, F.try_divide(surprise, "lettered").alias("log_perplexity"))
 
 
 def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:

@@ -253,6 +253,21 @@ def test_character_probabilities_sum_to_one(spark):
     assert model and all(r.logp <= 0 for r in model)
 
 
+def test_every_run_has_its_own_probability(spark, monkeypatch):
+    rng = random.Random(6)
+    texts = ["".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(1000)) for _ in range(30)] + ["a b c " * 9, None]
+    docs = spark.createDataFrame([(i, t, "zh" if i % 2 else None) for i, t in enumerate(texts)], "doc_id int, text string, lang string")
+    model = quality.character_model(docs)
+    runs = {(i % 2, ("\0\0\0" + t)[k:k + 4]) for i, t in enumerate(texts) if t for k in range(len(t))}
+    assert model.count() == len(runs)
+    # The result is the same whether workers hold all runs, some or none.
+    found = []
+    for most in (quality.COMMON_RUNS, 20, 0):
+        monkeypatch.setattr(quality, "COMMON_RUNS", most)
+        found.append({r.doc_id: r.log_perplexity for r in quality.score_documents(docs, model).withColumnRenamed("id", "doc_id").collect()})
+    assert found[1] == pytest.approx(found[0]) and found[2] == pytest.approx(found[0])
+
+
 def test_licenses(spark, docs, rows):
     # Made-up documents around public licence texts.
     mit = "MIT Licence\n\nCopyright (c) 2020 Somebody\n\n" + TEXTS["MIT"].replace("sublicense", "sub-license").upper()
