@@ -8,6 +8,10 @@ nest in one page frame, belongs to the template; what is left fills slots.
 Slots in menus, adverts, forms, comments and the like are told by the tags
 around them.  Where a page marks an article, the slots inside it are the text.
 
+Pages that consist mostly of template texts are copies of one page.  They say
+nothing about the template, which is then deduced from the host's other pages,
+and a template never takes most of a page.
+
 Vectors are never stored: a token's vector is the exclusive-or of one hash for
 each page and number of occurrences, which workers combine before the shuffle.
 """
@@ -30,6 +34,9 @@ from panelcast.llm.token_files import text_batches
 MIN_PAGES = 4
 MIN_SHARE = 0.8
 MIN_TOKENS = 3
+#: Parts of a page's paragraphs and of its whole text that a template takes at most.
+MOST_PARAGRAPHS = 1 / 2
+MOST_TEXT = 2 / 3
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -41,6 +48,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _BLOCKS = frozenset((
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul").split())
+_PARAGRAPHS = tuple(f"/{name}" for name in "p h1 h2 h3 h4 h5 h6 blockquote pre li dd td".split())
 _MAIN = frozenset(("article", "main"))
 _ASIDE_TAGS = frozenset("head nav footer aside form button menu dialog".split())
 _ASIDE_NAMES = re.compile(
@@ -167,15 +175,57 @@ def site_templates(pages: DataFrame) -> DataFrame:
         F.collect_list("token").alias("template"))
 
 
+def _slots(html: str | None, template: frozenset[int]) -> tuple[list[str], bool]:
+    """Texts of a page's slots, and whether they are kept whole because the template has most of them."""
+    blocks = [(place, text, main) for place, text, main, aside in page_blocks(html)[1] if not aside]
+    blocks = [block for block in blocks if block[2]] or blocks
+    texts = [text for _, text, _ in blocks]
+    shared = [bool(template) and _hash(place, text) in template for place, text, _ in blocks]
+    if not any(shared):
+        return texts, False
+    sizes = [[len(text), len(text) * place.endswith(_PARAGRAPHS)] for place, text, _ in blocks]
+    size, paragraphs = map(sum, zip(*sizes))
+    taken, taken_paragraphs = map(sum, zip(*(n for n, x in zip(sizes, shared) if x)))
+    if taken > MOST_TEXT * size or taken_paragraphs > MOST_PARAGRAPHS * paragraphs:
+        return texts, True
+    return [text for text, x in zip(texts, shared) if not x], False
+
+
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     """Text of a page's slots: those of its article, or else all that are not set aside.
 
-    An article that consists of template texts alone, as when a site repeats one page, is kept whole.
+    A page that consists mostly of template texts, as when a site repeats one page, is kept whole.
     """
-    blocks = [(place, text, main) for place, text, main, aside in page_blocks(html)[1] if not aside]
-    article = [block for block in blocks if block[2]]
-    slots = [text for place, text, _ in article or blocks if not (template and _hash(place, text) in template)]
-    return "\n".join(slots or [text for _, text, _ in article])
+    return "\n".join(_slots(html, template)[0])
+
+
+def _page_templates(batch: pa.RecordBatch) -> Iterator[frozenset[int]]:
+    """The template of each page's host."""
+    known: dict[str, frozenset[int]] = {}
+    for i, name in enumerate(batch.column("host").to_pylist()):
+        if name not in known:
+            known[name] = frozenset(batch.column("template")[i].as_py() or ())
+        yield known[name]
+
+
+def _pages_by_copy(pages: DataFrame, copies: bool) -> DataFrame:
+    """The pages that consist mostly of template texts, or the others."""
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_batches(batches, "html"):
+            chosen = [_slots(html, template)[1] == copies for html, template in zip(texts, _page_templates(batch))]
+            yield batch.select(["id", "host", "html"]).filter(pa.array(chosen, pa.bool_()))
+
+    kept = pages.select("id", "host", "html", "template")
+    return kept.mapInArrow(choose, kept.drop("template").schema)
+
+
+def distinct_page_templates(pages: DataFrame) -> DataFrame:
+    """Like :func:`site_templates`, but hosts with copies of one page have theirs from their other pages."""
+    first = written(site_templates(pages), "first-templates")
+    copied = written(_pages_by_copy(pages.join(first, "host"), True).select("host").distinct(), "copied-hosts")
+    others = _pages_by_copy(pages.join(copied, "host", "left_semi").join(first, "host"), False)
+    return first.join(copied, "host", "left_anti").unionByName(site_templates(others))
 
 
 def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -188,16 +238,11 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     """
     named = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                          host(F.col(url_col)).alias("host"))
-    templates = written(site_templates(named.select("id", "host", "html")), "site-templates")
+    templates = written(distinct_page_templates(named.select("id", "host", "html")), "site-templates")
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches, "html"):
-            known: dict[str, frozenset[int]] = {}
-            found = []
-            for i, (name, html) in enumerate(zip(batch.column("host").to_pylist(), texts)):
-                if name not in known:
-                    known[name] = frozenset(batch.column("template")[i].as_py() or ())
-                found.append(main_text(html, known[name]))
+            found = [main_text(html, template) for html, template in zip(texts, _page_templates(batch))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(found, pa.string())],
                                              names=["id", "url", "text"])
 

@@ -305,6 +305,22 @@ def test_template_texts_go_from_articles(spark):
     assert {r.page_id: r.text for r in found.collect()} == {i: f"Story {i}\nText {i}" for i in range(6)} | dict.fromkeys(range(6, 12), whole)
 
 
+def test_copies_of_a_page_stay_whole(spark):
+    story = "".join(f"<p>Paragraph {k} of the story that all of them tell" for k in range(5))
+    page = "<div>Welcome to us</div><div>Call now</div><div>Since 1990</div>{}"
+    pages = [(i, "http://same.example/", page.format(story)) for i in range(6)]
+    pages += [(i, "http://near.example/", page.format(f"{story}<p>Version {i}")) for i in range(6, 12)]
+    # Other pages of the site tell its template from the copies.
+    pages += [(i, "http://mixed.example/", page.format(f"{story}<p>Version {i}")) for i in range(12, 32)]
+    pages += [(i, "http://mixed.example/", page.format(f"<p>A text of its own, which has the number {i}")) for i in range(32, 36)]
+    found = html_text.page_texts(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    texts = {r.page_id: r.text for r in found.collect()}
+    body = "\n".join(f"Paragraph {k} of the story that all of them tell" for k in range(5))
+    assert all(body in texts[i] for i in range(32))
+    assert texts[11].endswith("Version 11") and texts[12] == f"{body}\nVersion 12"
+    assert texts[32] == "A text of its own, which has the number 32"
+
+
 def test_empty_tables(spark, empty):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     results = [
