@@ -43,7 +43,7 @@ _MARKUP = re.compile(
     r"|<(script|style|noscript|template|svg|textarea|iframe|title|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*>", re.S | re.I)
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_NAMED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset((
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -51,10 +51,16 @@ _BLOCKS = frozenset((
 _PARAGRAPHS = tuple(f"/{name}" for name in "p h1 h2 h3 h4 h5 h6 blockquote pre li dd td".split())
 _MAIN = frozenset(("article", "main"))
 _ASIDE_TAGS = frozenset("head nav footer aside form button menu dialog".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Whole names of classes, ids and roles, with the usual words before and after them.
 _ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|dialog|disqus|"
-    r"footer|login|masthead|menu|modal|nav\w*|newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|search|"
-    r"share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widgets?)(?:$|[\s_-])", re.I)
+    r"(?:(?:site|page|main|primary|secondary|global|top|bottom|left|right|header|footer|mobile|article|post|entry|cookie|google|"
+    r"social|newsletter|user|text)[_-])*"
+    r"(?:ads?|adverts?|advertisements?|advertising|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|"
+    r"dialog|disqus|footer|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promos?|"
+    r"promotions?|related|replies|search|share|sharing|sidebar|signup|social|sponsors?|sponsored|subscribe|toolbar|widgets?)"
+    r"(?:[_-](?:area|articles|banner|bar|block|box|buttons?|container|content|form|icons|inner|items?|links?|list|menu|notice|"
+    r"panel|posts|respond|section|stories|thread|unit|widget|wrap|wrapper|\d+))*", re.I)
 
 
 def host(url: Column) -> Column:
@@ -62,25 +68,35 @@ def host(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
+def _named_aside(name: str, attributes: str, main: bool) -> bool:
+    """Whether an element's class, id or role sets it aside; ids of headings, and of an article's sections, tell their subject."""
+    subject = name in _HEADINGS or main and name == "section"
+    return any(
+        _ASIDE_NAMES.fullmatch(word) for kind, a, b, c in _NAMED.findall(attributes) if not (subject and kind.lower() == "id")
+        for word in (a or b or c).split())
+
+
 def page_blocks(html: str | None) -> tuple[list[str], list[tuple[str, str, bool, bool]]]:
     """Tags of a page and its blocks of text, in page order.
 
     A tag is given by the names of the elements around it.  A block is (place,
     text, in an article, set aside): set aside are menus, headers and footers
-    of the page, adverts, forms, comments and the like.
+    of the page, adverts, forms, comments and the like.  An article inside
+    such an element is the page's own if there is none outside and it is longer
+    than the text outside.
     """
     html = html or ""
     tags: list[str] = []
-    blocks: list[tuple[str, str, bool, bool]] = []
-    # Open elements: name, place, in an article, set aside, set aside in the middle of a block.
-    stack: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
+    blocks: list[tuple[str, str, bool, bool, bool]] = []
+    # Open elements: name, place, in an article, set aside, set aside in the middle of a block, in an article that is set aside.
+    stack: list[tuple[str, str, bool, bool, bool, bool]] = [("", "", False, False, False, False)]
     pieces: list[str] = []
     at = 0
 
     def close_block() -> None:
         if pieces:
             if text := " ".join(unescape("".join(pieces)).split()):
-                blocks.append((stack[-1][1], text, stack[-1][2], stack[-1][3]))
+                blocks.append((stack[-1][1], text, stack[-1][2], stack[-1][3], stack[-1][5]))
             pieces.clear()
 
     def close(names: Iterable[str], within: Iterable[str]) -> None:
@@ -112,21 +128,24 @@ def page_blocks(html: str | None) -> tuple[list[str], list[tuple[str, str, bool,
             close(("li",), ("ul", "ol", "menu"))
         elif is_block:
             close(("p",), _BLOCKS)
-        _, place, main, aside, inside = stack[-1]
+        _, place, main, aside, inside, held = stack[-1]
         place = f"{place}/{name}" if is_block else place
         tags.append(f"{place}<{name}")
         if name in _VOID or found[4].endswith("/"):
             continue
-        main = main or name in _MAIN
+        if name in _MAIN and not main:
+            main, held, aside, inside = True, aside, False, False
         if name not in ("html", "body", *_MAIN):
-            names = " ".join(a or b or c for a, b, c in _NAMED.findall(found[4])) if "=" in found[4] else ""
-            new = name in _ASIDE_TAGS or name == "header" and not main or bool(names and _ASIDE_NAMES.search(names))
+            new = name in _ASIDE_TAGS or name == "header" and not main or "=" in found[4] and _named_aside(name, found[4], main)
             inside = inside or new and not aside and not is_block
             aside = aside or new
-        stack.append((name, place, main, aside, inside))
+        stack.append((name, place, main, aside, inside, held))
     pieces.append(" " if stack[-1][4] else html[at:])
     close_block()
-    return tags, blocks
+    shown = [block for block in blocks if not block[3]]
+    outside = sum(len(text) for _, text, _, _, held in shown if not held)
+    own = not any(main and not held for _, _, main, _, held in shown) and outside < sum(len(text) for _, text, _, _, held in shown if held)
+    return tags, [(place, text, main, aside or held and not own) for place, text, main, aside, held in blocks]
 
 
 def _hash(*parts) -> int:

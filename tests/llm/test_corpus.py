@@ -288,6 +288,18 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("<p> </p><") .replace("<", "") == ""
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='site has-sidebar'><p>story</div><div class='no-sidebar'>end</div>", "story\nend"),
+    ("<form class='sidebar'>menu<article><p>story</article></form>", "story"),
+    ("<p>a long story</p><aside><article>another</article></aside>", "a long story"),
+    ("<article><p>story</article><div class='comments'><article>a much longer answer</article></div>", "story"),
+    ("<article><section id='related-work'>a</section><h2 id='social-history'>b</h2><h2 id='navy'>c</h2><section id='search'>d", "a\nb\nc\nd"),
+    ("<article>story<div class='x related-posts'>e</div><div id=main-nav>f</div><div class='promo'>g</div><p class='promontory'>h", "story\nh"),
+])
+def test_only_whole_names_set_aside(page, text):
+    assert html_text.main_text(page) == text
+
+
 def test_template_texts_go(spark):
     pages = [(i, f"http://Site.example/{i}", f"<div>Welcome to us</div><div><p>Story {i} of many</div><div>Call now</div>") for i in range(6)]
     pages += [(7, None, None), (8, "http://other.example/", "<p>Welcome to us")]
