@@ -1,9 +1,12 @@
 """Public licence texts and notices that documents are compared with.
 
 Texts are given without copyright lines.  Notices are every combination of a
-phrase and a licence name.
+phrase and a licence name.  Long licences are in ``license_files``.
 """
 
+import re
+from importlib.resources import files
+
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"""
 _MIT_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 _ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
@@ -23,6 +26,21 @@ TEXTS = {
     "BSD-3-Clause": f"{_BSD_CONDITIONS}\n{_BSD_NAMES}\n{_BSD_WARRANTY}",
 }
 
+#: Where the terms of a long licence end and its advice on use begins.
+_APPENDIX = re.compile(r"^\s*(?:END OF TERMS AND CONDITIONS|Exhibit A - )", re.M)
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """Ids and texts of the long licences, with and without what follows their terms."""
+    found = []
+    for file in files(__package__).joinpath("license_files").iterdir():
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        found.append((name, text))
+        if end := _APPENDIX.search(text):
+            found += [(name, text[:end.start()]), (name, f"{text[:end.start()]}\nEND OF TERMS AND CONDITIONS")]
+    return found
+
+
 #: First lines that some copies of a text have.
 TITLES = {
     "MIT": "MIT License", "MIT-0": "MIT No Attribution", "ISC": "ISC License", "0BSD": "Zero-Clause BSD",
@@ -51,6 +69,6 @@ PHRASES = [f"{subject}{verb} under {article}{{}}" for subject in ("", "This work
 
 #: Spellings and the words that stand for them.
 SPELLINGS = {
-    "copyright owner": "copyright holder", "copyright owners": "copyright holders", "licence": "license",
+    "https": "http", "copyright owner": "copyright holder", "copyright owners": "copyright holders", "licence": "license",
     "licenced": "licensed", "non commercial": "noncommercial", "non infringement": "noninfringement", "sub license": "sublicense",
 }

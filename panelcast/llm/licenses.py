@@ -13,16 +13,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.license_texts import NAMES, PHRASES, SPELLINGS, TEXTS, TITLES
+from panelcast.llm.license_texts import NAMES, PHRASES, SPELLINGS, TEXTS, TITLES, long_texts
 from panelcast.llm.store import written
 
 #: A line that names a holder: it starts with the word or sign and has a year, a sign or a placeholder.
 _COPYRIGHT_LINE = r"(?m)(?<=^ )[^\p{L}\n©(]*(?:copyright\b|©|\(c\))(?=[^\n]*(?:\d{4}|©|\(c\)|<|\[))[^\n]*$"
+#: A number that starts a line of a list.
+_LIST_NUMBER = r"(?m)^ [^\p{L}\p{N}\n]*\d{1,2}(?:\.\d{1,2})*[.)](?= )"
+#: The holder in the last condition of some licences, in canonical form.
+_NAMED_HOLDER = r"\bneither the name of .{1,200}? nor the names of its contributors\b"
 
 
 def canonical(text: Column) -> Column:
     """Canonical form of a text; line feeds stay, and every other run of non-letters is one space."""
-    words = F.regexp_replace(F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]+", " ")
+    words = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, ""), _LIST_NUMBER, " "), r"[^\p{L}\p{N}\n]+", " ")
     for spelling, word in SPELLINGS.items():
         words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {word} "))
     return words
@@ -30,7 +34,9 @@ def canonical(text: Column) -> Column:
 
 def _digest(words: Column) -> Column:
     """Digest of a canonical text, in which every line starts with a space."""
-    return F.unhex(F.sha2(F.trim(F.replace(words, F.lit("\n "), F.lit(""))), 256))
+    text = F.trim(F.replace(words, F.lit("\n "), F.lit("")))
+    return F.unhex(F.sha2(F.regexp_replace(
+        text, _NAMED_HOLDER, "neither the name of the copyright holder nor the names of its contributors"), 256))
 
 
 def _spaced(text: Column) -> Column:
@@ -42,6 +48,9 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     """``license_id`` and ``text`` of the licences and notices that the library knows."""
     texts = [(name, text) for name, text in TEXTS.items()]
     texts += [(name, f"{title}\n{TEXTS[name]}") for name, title in TITLES.items()]
+    texts += long_texts()
+    # In a text without line breaks, list numbers do not start lines.
+    texts += [(name, " ".join(text.split())) for name, text in texts]
     texts += [(name, phrase.format(way)) for name, ways in NAMES.items() for way in ways for phrase in PHRASES]
     return spark.createDataFrame(texts, "license_id string, text string")
 

@@ -279,6 +279,19 @@ def test_licenses(spark, docs, rows):
     assert licenses.license_scan(docs).count() == len(rows)
 
 
+def test_long_licenses_and_lists(spark):
+    # Public licence texts with made-up holders.
+    from panelcast.llm.license_texts import long_texts
+
+    texts = [(name, text.replace("http:", "https:").replace("[yyyy] [name of copyright owner]", "2020 Somebody")) for name, text in long_texts()]
+    assert {name for name, _ in texts} == {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0"}
+    bsd = TEXTS["BSD-3-Clause"]
+    texts += [("BSD-3-Clause", re.sub(r"(?m)^\d\.", "*", bsd).replace("the copyright holder nor", "Some Company, Inc. nor")),
+              ("BSD-3-Clause", " ".join(bsd.split())), (None, texts[0][1] + " and more")]
+    found = licenses.license_scan(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id int, text string"))
+    assert {r.doc_id: r.license_id for r in found.collect()} == {i: name for i, (name, _) in enumerate(texts)}
+
+
 # Made-up pages.
 def test_main_text():
     page = """<body class="nav-open"><header>Site</header><nav><a>Home</a></nav><article><header><h1>T &amp; x</h1></header>
