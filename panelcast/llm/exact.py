@@ -3,8 +3,8 @@
 Every text is normalised, hashed to a 64-bit key and entered into an index
 written to the shared folder.  A directory maps the leading bits of a key to
 a bucket: a bucket holding more keys than its capacity is split by one more
-bit, doubling the directory, until none is overfull.  Each bucket is a key
-range that one task owns.  Keys entered more than once may be copies or hash
+bit, doubling the directory, until none is overfull.  The buckets only order
+the written entries; copies are found by grouping on key and digest.  Keys entered more than once may be copies or hash
 collisions, so only their texts are read again and compared byte for byte;
 different texts under one key stay apart in the key's chain.
 
