@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import exact, html_text, licenses, mixture, packing, quality, repeats, shards, simhash, token_files
+from panelcast.llm import (
+    exact, html_text, licenses, mixture, neighbours, packing, phrases, quality, repeats, shards, simhash, token_files,
+)
 from panelcast.llm.store import new_folder
 
 
@@ -85,3 +87,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.remove_repeats(_table(spark, folder, "documents"), 400).select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20).select("query_id", "rank", "vec_id", "score")
+
+
+def ranked_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return phrases.collocations(_table(spark, folder, "documents"), min_count=100, max_words=5, most=2000)
