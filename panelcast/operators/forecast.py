@@ -21,25 +21,31 @@ Arrow UDF.  Nothing per series passes through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.arrays import array_quantile, array_rms
 from panelcast.operators import holt
 from panelcast.operators.series import (
     HORIZON,
+    MAX_HOLDOUT,
     MIN_POINTS,
     SERIES_KEYS,
     future_periods,
+    holdout_size,
     series_points,
+    series_values,
 )
-from panelcast.operators.trend import TREND_STATS, fit_trends, trend_prediction
+from panelcast.operators.trend import TREND_STATS, fit_trends, running_trends, trend_prediction
 from panelcast.session import materialize
 
 MODELS = ("linear", "quadratic", "holt_winters")
 CALIBRATION_QUANTILE = 0.9
 MIN_CALIBRATION_ADDON = 1e-6
 INTERVAL_TARGET = 0.95
+# Added to the score of a candidate whose fit gave a warning, so that any other one wins.
+WARNING_PENALTY = 1e6
+NOT_CONVERGED = "the search for smoothing parameters did not converge"
 # Training points a series needs before the quadratic and Holt candidates are fitted.
 MIN_TRAIN_FOR_CURVES = 5
 # Scores are compared after rounding relative to the series' largest value, so
@@ -87,14 +93,7 @@ def series_models(
         _values_array(time).alias("values"),
     )
 
-    n_train = F.col("n_points") - F.col("holdout_points")
-    summary = summary.withColumns(
-        {
-            "n_train": n_train,
-            "quad_avail": F.lit("quadratic" in models) & (n_train >= MIN_TRAIN_FOR_CURVES),
-            "holt_try": F.lit("holt_winters" in models) & (n_train >= MIN_TRAIN_FOR_CURVES),
-        }
-    )
+    summary = _with_attempts(summary, models)
     if "holt_winters" in models:
         train_values = F.slice("values", 1, F.col("n_train"))
         summary = summary.withColumns(
@@ -111,6 +110,29 @@ def series_models(
                 "fu_holt_run": F.when(F.col("fu_holt").isNotNull(), fu_run),
             }
         )
+    return _choose_model(summary, models)
+
+
+def _with_attempts(summary: DataFrame, models) -> DataFrame:
+    """Add the size of the training part and which curves it is long enough for."""
+    n_train = F.col("n_points") - F.col("holdout_points")
+    return summary.withColumns(
+        {
+            "n_train": n_train,
+            "quad_avail": F.lit("quadratic" in models) & (n_train >= MIN_TRAIN_FOR_CURVES),
+            "holt_try": F.lit("holt_winters" in models) & (n_train >= MIN_TRAIN_FOR_CURVES),
+        }
+    )
+
+
+def _choose_model(summary: DataFrame, models) -> DataFrame:
+    """Score the fitted candidates of every row and add the winner with its calibration.
+
+    The fits are checkpointed first, so that no search runs twice and the
+    optimizer does not copy their expressions into every use.
+    """
+    summary = materialize(summary)
+    if "holt_winters" in models:
         k = F.col("holdout_points")
         errors = F.when(
             k > 0,
@@ -154,9 +176,13 @@ def series_models(
         "quadratic": ("quad", F.col("quad_avail"), 1),
         "holt_winters": ("holt", F.col("holt_avail"), 2),
     }
+    # Only the Holt fit is a search, which may end early; the trends are closed forms.
+    warnings = F.when(F.col("tr_holt.converged"), 0).otherwise(1) if "holt_winters" in models else F.lit(0)
+    warning_penalty = F.when(warnings > 0, WARNING_PENALTY).otherwise(0.0)
     scored = {}
     for name, (short, avail, _) in candidates.items():
-        scored[name] = F.when(avail, F.coalesce(F.col(f"{short}_holdout_rmse"), F.col(f"{short}_insample_rmse")))
+        score = F.coalesce(F.col(f"{short}_holdout_rmse"), F.col(f"{short}_insample_rmse"))
+        scored[name] = F.when(avail, score + warning_penalty if name == "holt_winters" else score)
     summary = summary.withColumns({f"{candidates[m][0]}_score": scored[m] for m in MODELS})
     scale = F.greatest(F.lit(1.0), F.array_max(F.transform("values", F.abs)))
     best = F.least(
@@ -190,7 +216,7 @@ def series_models(
             .when(res_q.isNotNull(), F.lit("residual_abs_error_q90"))
             .otherwise(F.lit("epsilon_fallback")),
             "selected_holdout_rmse": by_winner("holdout_rmse"),
-            "model_warning_count": F.lit(0),
+            "model_warning_count": F.when(F.col("selected_model") == "holt_winters", warnings).otherwise(0),
             "refit_ok": (
                 F.when(F.col("selected_model") == "holt_winters", F.col("fu_holt_run").isNotNull())
                 .otherwise(F.lit(True))
@@ -210,10 +236,9 @@ def series_models(
                     F.lit(name).alias("model"),
                     F.col(f"{short}_holdout_rmse").alias("holdout_rmse"),
                     F.col(f"{short}_insample_rmse").alias("insample_rmse"),
-                    # These fits are closed forms and a grid, which raise no warnings.
-                    F.lit(0).alias("warning_count"),
-                    F.lit(0.0).alias("warning_penalty"),
-                    F.lit("").alias("warning_text"),
+                    (warnings if name == "holt_winters" else F.lit(0)).alias("warning_count"),
+                    (warning_penalty if name == "holt_winters" else F.lit(0.0)).alias("warning_penalty"),
+                    (F.when(warnings > 0, NOT_CONVERGED).otherwise("") if name == "holt_winters" else F.lit("")).alias("warning_text"),
                     scored[name].cast("double").alias("selection_score"),
                 ),
             )
@@ -221,6 +246,73 @@ def series_models(
     return summary.withColumn("candidates", F.filter(F.array(*diag), lambda c: c.isNotNull()))
 
 
+def replayed_models(
+    panel: DataFrame, keys=SERIES_KEYS, time: str = "year", value: str = "workforce_supply", models=MODELS
+) -> DataFrame:
+    """:func:`series_models` for every start of every series: one row per series and ``origin``, the start's last period.
+
+    Sums that run along the series give the trends of all its starts at once,
+    and each start is fitted once: it is the full fit of its own origin and
+    the training fit of a later one.
+    """
+    points = series_values(panel, keys, time, value).select(*keys, F.col(time).alias("origin"), "value")
+    running = Window.partitionBy(*keys).orderBy("origin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = running_trends(points, "fu_", keys, "origin").withColumns({
+        "n_points": F.count(F.lit(1)).over(running).cast("int"),
+        "points": F.collect_list(F.struct(F.col("origin").alias("time"), "value")).over(running),
+    })
+    starts = starts.withColumns({"values": F.transform("points", lambda p: p["value"]), "holdout_points": holdout_size(F.col("n_points"))})
+    carried = [f"fu_{s}" for s in TREND_STATS]
+    if "holt_winters" in models:
+        fit = holt.fit_holt(F.when(F.col("n_points") >= MIN_TRAIN_FOR_CURVES, F.col("values")))
+        # Checkpointed, so that the search runs once for each start.
+        starts = materialize(starts.withColumn("fu_holt", fit))
+        run = holt.holt_fold(F.col("values"), F.col("fu_holt.alpha"), F.col("fu_holt.beta"))
+        starts = starts.withColumn("fu_holt_run", F.when(F.col("fu_holt").isNotNull(), run))
+        carried += ["fu_holt", "fu_holt_run"]
+
+    # The training part of a start is the start that ends before its held-out points.
+    along = Window.partitionBy(*keys).orderBy("origin")
+    fitted = F.struct(*carried)
+    training = fitted
+    for k in range(1, MAX_HOLDOUT + 1):
+        training = F.when(F.col("holdout_points") == k, F.lag(fitted, k).over(along)).otherwise(training)
+    starts = starts.withColumn("training", training).where(F.col("n_points") >= MIN_POINTS)
+    starts = starts.withColumns({"tr_" + c.removeprefix("fu_"): F.col(f"training.{c}") for c in carried})
+
+    starts = _with_attempts(starts.withColumn("last_period", F.col("origin")), models)
+    metrics = {}
+    for short, model in (("lin", "linear"), ("quad", "quadratic")):
+        errors = F.transform("points", lambda p: F.abs(p["value"] - trend_prediction("tr_", model, p["time"])[0]))
+        held, trained = F.slice(errors, F.col("n_train") + 1, F.col("holdout_points")), F.slice(errors, 1, F.col("n_train"))
+        metrics |= {
+            f"{short}_holdout_rmse": array_rms(held), f"{short}_holdout_q90": array_quantile(held, CALIBRATION_QUANTILE),
+            f"{short}_insample_rmse": array_rms(trained), f"{short}_residual_q90": array_quantile(trained, CALIBRATION_QUANTILE),
+        }
+    return _choose_model(starts.withColumns(metrics), models)
+
+
+def replayed_forecasts(panel: DataFrame, keys=SERIES_KEYS, horizon: int = HORIZON, time: str = "year", models=MODELS) -> DataFrame:
+    """Forecast rows as they would have been made at every ``origin``, from the points up to it alone."""
+    return forecast_rows(materialize(replayed_models(panel, keys, time, models=models)), (*keys, "origin"), horizon, time)
+
+
+def interval_backtest(panel: DataFrame, keys=SERIES_KEYS, horizon: int = HORIZON, time: str = "year") -> DataFrame:
+    """Error and coverage of all replayed forecasts whose true value is known, per winning model and steps ahead."""
+    panel = materialize(series_values(panel, keys, time).withColumnRenamed("value", "workforce_supply"))
+    known = panel.withColumnRenamed("workforce_supply", "value")
+    error = F.col("predicted_supply") - F.col("value")
+    return (
+        replayed_forecasts(panel, keys, horizon, time).join(known, [*keys, time])
+        .groupBy("selected_model", (F.col(time) - F.col("origin")).cast("int").alias("horizon"))
+        .agg(
+            F.count("*").alias("points"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(error).alias("bias"),
+            F.avg(F.col("value").between(F.col("lower"), F.col("upper")).cast("double")).alias("coverage"),
+            F.avg("uncertainty_width").alias("mean_width"),
+        )
+    )
+
+
 def _widen_and_clamp(pred: Column, margin: Column, addon: Column) -> dict[str, Column]:
     m = F.greatest(margin, F.lit(0.0)) + addon
     lower = pred - m

@@ -8,8 +8,10 @@ With known smoothing parameters the recurrence is a JVM-side
 ``aggregate`` fold over the series' sorted value array.  Fitting the
 parameters (minimising the one-step squared error over [0, 1]^2) is the one
 step Spark SQL cannot express; it runs in an Arrow-batched pandas UDF that
-evaluates a coarse-to-fine grid for a whole batch of series at once with
-NumPy.  Ties go to the smallest (alpha, beta).
+searches for a whole batch of series at once with NumPy: bounded
+and damped Newton steps from the best point of a coarse grid, where ties go
+to the smallest (alpha, beta).  A search that has not settled after
+``MAX_STEPS`` steps is reported as not converged.
 """
 
 from __future__ import annotations
@@ -29,10 +31,12 @@ from panelcast.functions.stats import Z_975
 # Smallest band scale used when the residual spread is zero or undefined.
 MIN_SIGMA = 1e-6
 
-# Grid search: a coarse grid over [0, 1]^2, then finer grids around the best point.
+# Starting points of the search.
 _COARSE = np.linspace(0.0, 1.0, 21)
-_REFINE_STEPS = (0.01, 0.002)
-_REFINE_HALF_WIDTH = 5
+MAX_STEPS = 100
+# The search has settled when a step changes both parameters, or lowers the error, by less than this part.
+STEP_TOLERANCE = 1e-7
+ERROR_TOLERANCE = 1e-9
 
 
 def holt_fold(values: Column, alpha: Column, beta: Column, residual_lag: int = 1) -> Column:
@@ -109,28 +113,63 @@ def _best(sse: np.ndarray, a: np.ndarray, b: np.ndarray):
     return a[rows, idx], b[rows, idx], sse[rows, idx]
 
 
-def fit_holt_parameters(y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Grid-fitted (alpha, beta, sse) for equal-length series stacked in ``y`` (S, L)."""
-    s = y.shape[0]
+def _slopes(y: np.ndarray, p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Half the gradient of the squared error at parameters ``p`` (S, 2), and its Gauss-Newton curvature (S, 2, 2)."""
+    a, b = p[:, 0], p[:, 1]
+    level, trend = y[:, 1], y[:, 1] - y[:, 0]
+    d_level, d_trend = np.zeros_like(p), np.zeros_like(p)
+    gradient, curvature = np.zeros_like(p), np.zeros((len(p), 2, 2))
+    for t in range(2, y.shape[1]):
+        f, d_f = level + trend, d_level + d_trend
+        error = y[:, t] - f
+        gradient -= error[:, None] * d_f
+        curvature += d_f[:, :, None] * d_f[:, None, :]
+        new_level = a * y[:, t] + (1 - a) * f
+        d_new = (1 - a)[:, None] * d_f
+        d_new[:, 0] += error
+        d_trend = b[:, None] * (d_new - d_level) + (1 - b)[:, None] * d_trend
+        d_trend[:, 1] += new_level - level - trend
+        trend = b * (new_level - level) + (1 - b) * trend
+        level, d_level = new_level, d_new
+    return gradient, curvature
+
+
+def _curvature(y: np.ndarray, p: np.ndarray, usual: np.ndarray, h: float = 1e-5) -> np.ndarray:
+    """Half the second derivatives of the squared error, or the ``usual`` curvature where they have no minimum."""
+    full = np.stack([(_slopes(y, p + d)[0] - _slopes(y, p - d)[0]) / (2 * h) for d in h * np.eye(2)], axis=1)
+    full = (full + full.transpose(0, 2, 1)) / 2
+    convex = (full[:, 0, 0] > 0) & (np.linalg.det(full) > 0)
+    return np.where(convex[:, None, None], full, usual)
+
+
+def fit_holt_parameters(y: np.ndarray, max_steps: int = MAX_STEPS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Fitted alpha, beta and squared error for equal-length series stacked in ``y`` (S, L), and which searches settled."""
     ga, gb = np.meshgrid(_COARSE, _COARSE, indexing="ij")
-    a = np.broadcast_to(ga.ravel(), (s, ga.size)).copy()
-    b = np.broadcast_to(gb.ravel(), (s, gb.size)).copy()
-    best_a, best_b, best_sse = _best(_sse_grid(y, a, b), a, b)
-    offsets = np.arange(-_REFINE_HALF_WIDTH, _REFINE_HALF_WIDTH + 1)
-    for step in _REFINE_STEPS:
-        oa, ob = np.meshgrid(offsets * step, offsets * step, indexing="ij")
-        a = np.clip(best_a[:, None] + oa.ravel()[None, :], 0.0, 1.0)
-        b = np.clip(best_b[:, None] + ob.ravel()[None, :], 0.0, 1.0)
-        # Sort candidates so that ties resolve to the smallest (alpha, beta).
-        order = np.lexsort((b, a), axis=1)
-        a = np.take_along_axis(a, order, axis=1)
-        b = np.take_along_axis(b, order, axis=1)
-        ca, cb, csse = _best(_sse_grid(y, a, b), a, b)
-        better = csse < best_sse
-        best_a = np.where(better, ca, best_a)
-        best_b = np.where(better, cb, best_b)
-        best_sse = np.where(better, csse, best_sse)
-    return best_a, best_b, best_sse
+    a = np.broadcast_to(ga.ravel(), (len(y), ga.size))
+    b = np.broadcast_to(gb.ravel(), (len(y), gb.size))
+    alpha, beta, best = _best(_sse_grid(y, a, b), a, b)
+    p = np.column_stack([alpha, beta])
+    settled = (best == 0) | ~np.isfinite(best)
+    damping = np.full(len(y), 1e-3)
+    for _ in range(max_steps):
+        todo = np.flatnonzero(~settled)
+        if not len(todo):
+            break
+        gradient, normal = _slopes(y[todo], p[todo])
+        normal = _curvature(y[todo], p[todo], normal)
+        # A parameter that the step would push over its bound stays where it is.
+        fixed = ((p[todo] <= 0) & (gradient > 0)) | ((p[todo] >= 1) & (gradient < 0))
+        gradient[fixed] = 0
+        normal[fixed[:, :, None] | fixed[:, None, :]] = 0
+        curvature = np.maximum(np.einsum("sii->si", normal), np.finfo(float).tiny)
+        normal[:, [0, 1], [0, 1]] = np.where(fixed, 1.0, curvature * (1 + damping[todo, None]))
+        tried = np.clip(p[todo] - np.linalg.solve(normal, gradient[:, :, None])[:, :, 0], 0.0, 1.0)
+        sse = _sse_grid(y[todo], tried[:, :1], tried[:, 1:])[:, 0]
+        better = sse < best[todo]
+        settled[todo] = (np.abs(tried - p[todo]).max(axis=1) < STEP_TOLERANCE) | (better & (sse > (1 - ERROR_TOLERANCE) * best[todo]))
+        p[todo[better]], best[todo[better]] = tried[better], sse[better]
+        damping[todo] = np.clip(damping[todo] * np.where(better, 0.1, 10.0), 1e-12, 1e12)
+    return p[:, 0], p[:, 1], best, settled
 
 
 def _fit_batch(arrays: pd.Series) -> pd.DataFrame:
@@ -138,20 +177,21 @@ def _fit_batch(arrays: pd.Series) -> pd.DataFrame:
     alpha = np.full(n, np.nan)
     beta = np.full(n, np.nan)
     sse = np.full(n, np.nan)
+    converged = np.zeros(n, dtype=bool)
     lengths = np.array([0 if v is None else len(v) for v in arrays], dtype=int)
     for length in np.unique(lengths):
         if length < 3:
             continue
         idx = np.flatnonzero(lengths == length)
         y = np.vstack([np.asarray(arrays.iloc[i], dtype=float) for i in idx])
-        a, b, e = fit_holt_parameters(y)
-        alpha[idx], beta[idx], sse[idx] = a, b, e
+        alpha[idx], beta[idx], sse[idx], converged[idx] = fit_holt_parameters(y)
     ok = np.isfinite(sse)
     return pd.DataFrame(
         {
             "alpha": np.where(ok, alpha, np.nan),
             "beta": np.where(ok, beta, np.nan),
             "sse": np.where(ok, sse, np.nan),
+            "converged": converged,
         }
     )
 
@@ -161,6 +201,7 @@ HOLT_FIT_TYPE = T.StructType(
         T.StructField("alpha", T.DoubleType()),
         T.StructField("beta", T.DoubleType()),
         T.StructField("sse", T.DoubleType()),
+        T.StructField("converged", T.BooleanType()),
     ]
 )
 
@@ -172,12 +213,11 @@ def fit_holt_udf(values: pd.Series) -> pd.DataFrame:
     Series shorter than three points, or whose error is not finite, give null
     parameters (a failed fit).
     """
-    out = _fit_batch(values)
-    return out.astype("float64")
+    return _fit_batch(values)
 
 
 def fit_holt(values: Column) -> Column:
-    """Struct (alpha, beta, sse) of grid-fitted parameters; NaN results become null."""
+    """Struct (alpha, beta, sse, converged) of the fitted parameters; a failed fit is null."""
     fit = fit_holt_udf(values)
     ok = fit["alpha"].isNotNull() & ~F.isnan(fit["alpha"])
     return F.when(ok, fit)

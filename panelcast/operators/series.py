@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 SERIES_KEYS = ("region", "profession")
 MIN_POINTS = 4
 HORIZON = 5
+MAX_HOLDOUT = 4
 
 
 def holdout_size(n: Column) -> Column:

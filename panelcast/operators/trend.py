@@ -15,7 +15,7 @@ are taken from residuals, not from differences of raw sums.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.stats import t_quantile_975
@@ -81,6 +81,43 @@ def fit_trends(
     ).drop(f"{p}s3", f"{p}sxy", f"{p}sqy")
 
 
+def running_trends(points: DataFrame, prefix: str, keys=SERIES_KEYS, time: str = "year") -> DataFrame:
+    """Add the statistics of :func:`fit_trends` for the points up to and including each row.
+
+    One set of running sums serves all rows.  Periods count from the series'
+    first one, so their powers are small whole numbers that add up exactly,
+    and values are taken relative to the first, which keeps the sums small.
+    """
+    series = Window.partitionBy(*keys).orderBy(time)
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    u = (F.col(time) - F.first(time).over(so_far)).cast("double")
+    v = F.col("value") - F.first("value").over(so_far)
+    df = points.withColumns({"__u": u, "__v": v})
+    u, v = F.col("__u"), F.col("__v")
+    terms = {"su": u, "su2": u * u, "su3": u * u * u, "su4": u * u * u * u, "sv": v, "suv": u * v, "su2v": u * u * v, "sv2": v * v}
+    df = df.withColumns({"__n": F.count(F.lit(1)).over(so_far), **{f"__{name}": F.sum(term).over(so_far) for name, term in terms.items()}})
+
+    n, su, su2, su3, su4, sv, suv, su2v, sv2 = (F.col(f"__{name}") for name in ("n", "su", "su2", "su3", "su4", "sv", "suv", "su2v", "sv2"))
+    m, w = su / n, sv / n
+    # Moments about the means; a single period has no slope and two have no curve.
+    df = df.withColumns({
+        "__s2": su2 - n * m * m, "__s3": su3 - 3 * m * su2 + 2 * n * m * m * m,
+        "__s4": su4 - 4 * m * su3 + 6 * m * m * su2 - 3 * n * m * m * m * m,
+        "__sxy": suv - m * sv, "__sx2y": su2v - 2 * m * suv + m * m * sv - w * (su2 - n * m * m), "__syy": sv2 - n * w * w,
+    })
+    s2, s3, s4, sxy, sx2y, syy = (F.col(f"__{name}") for name in ("s2", "s3", "s4", "sxy", "sx2y", "syy"))
+    df = df.withColumns({"__b1": F.try_divide(sxy, s2), "__c1": F.try_divide(s3, s2)})
+    b1, c1 = F.col("__b1"), F.col("__c1")
+    df = df.withColumns({"__qq": F.when(n > 2, s4 - s2 * s2 / n - c1 * s3), "__sqy": sx2y - c1 * sxy})
+    df = df.withColumn("__b2", F.try_divide("__sqy", "__qq"))
+    stats = {
+        "n": n, "xbar": F.col(time) - F.col("__u") + m, "ybar": F.col("value") - F.col("__v") + w, "s2": s2, "c1": c1, "b1": b1,
+        "qq": F.col("__qq"), "b2": F.col("__b2"), "sse_lin": F.greatest(syy - b1 * sxy, F.lit(0.0)),
+        "sse_quad": F.greatest(syy - b1 * sxy - F.col("__b2") * F.col("__sqy"), F.lit(0.0)),
+    }
+    return df.select(*points.columns, *(stats[name].alias(f"{prefix}{name}") for name in TREND_STATS))
+
+
 def quadratic_term(x: Column, n: Column, s2: Column, c1: Column) -> Column:
     """Quadratic basis value orthogonal to the constant and the centred line."""
     return x * x - s2 / n - c1 * x

@@ -1,4 +1,8 @@
-"""Jobs over the landed files for planners and data stewards: case register, feed quality, authority panel, staff gaps."""
+"""Jobs over the landed files for planners and data stewards.
+
+Case register, feed quality, authority panel, staff gaps, forecast accuracy
+and returns to check.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import authority_panel as authority
-from panelcast.operators import cleaning, feeds, prepare, scenarios
+from panelcast.operators import cleaning, feeds, forecast, prepare, review, scenarios
 from panelcast.plans.analysis import forecast_tables
 from panelcast.plans.prepare import judged_returns, population_table
 from panelcast.session import materialize
@@ -49,10 +53,24 @@ def authority_panel(spark: SparkSession, folder: str) -> DataFrame:
     return authority.authority_panel(supply, population_table(spark, folder), demand, areas)
 
 
+def staffing_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean workforce returns of named regions and professions, written once; letter case does not tell names apart."""
+    supply = cleaning.clean_dataset(read_table(spark, folder, "workforce_returns"), order="record_no", fold_case=True)
+    return materialize(supply.where("region IS NOT NULL AND profession IS NOT NULL"))
+
+
 def workforce_gap_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast staff of every series beside the staff its population will need, under three scenarios."""
-    supply = cleaning.clean_dataset(read_table(spark, folder, "workforce_returns"), order="record_no", fold_case=True)
-    # Written once: the forecast and the last year's staffing both start from it.
-    supply = materialize(supply.where("region IS NOT NULL AND profession IS NOT NULL"))
+    supply = staffing_series(spark, folder)
     census = read_table(spark, folder, "census_population")
     return scenarios.gap_scenarios(supply, forecast_tables(supply)[0], scenarios.residents(census))
+
+
+def forecast_interval_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How far off the forecasts of past years were, and how often the true value fell inside their interval."""
+    return forecast.interval_backtest(staffing_series(spark, folder))
+
+
+def returns_review_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Workforce returns to check, with file and line: negative, later revised or far off their series' trend."""
+    return review.review_list(read_table(spark, folder, "workforce_returns"))

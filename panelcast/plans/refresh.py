@@ -10,10 +10,13 @@ a stage can be skipped on restart by reading its predecessors' tables:
 5. ``forecast``: forecasts and per-candidate diagnostics;
 6. ``validate``: the validation summary of this run's outputs.
 
-Every stage overwrites its tables.  An append-only stage log records each
-finished stage under a run id; a run without a ``validate`` entry is
-unfinished, and ``resume=True`` continues it from its first unfinished
-stage, unless an input file has changed since it began.  A stage failure raises and no later stage runs.
+Every run writes its tables to a folder of its own, and an append-only log
+records each finished stage with the run's id and a fingerprint of its input
+files.  The entry of the ``validate`` stage commits the run: from then on its
+tables replace those of the run before, all at once, so readers in any
+session find whole runs only.  A run without that entry is unfinished, and
+``resume=True`` continues it from its first unfinished stage, unless an input
+file has changed since it began.  A stage failure raises and no later stage runs.
 """
 
 from __future__ import annotations
@@ -38,24 +41,47 @@ from panelcast.sources.tables import read_table
 STAGES = ("prepare", "clean", "integrate", "regression", "forecast", "validate")
 
 
+LOG_SCHEMA = "run_id string, stage string, seq long, inputs string"
+
+
 class Refresh:
-    """One refresh run writing under ``out_dir``."""
+    """One refresh run of the landed files in ``folder``, kept with all others under ``out_dir``."""
 
     def __init__(self, spark: SparkSession, folder: str, out_dir: str, resume: bool = True):
         self.spark = spark
         self.folder = folder
-        self.out = out_dir.rstrip("/")
-        self.log_path = f"{self.out}/_stage_log"
+        self.base = out_dir.rstrip("/")
+        self.log_path = f"{self.base}/_stage_log"
         self.inputs = input_fingerprint(spark, folder)
         self.run_id, self.done = self._open_run(resume)
+        self.out = f"{self.base}/run-{self.run_id}"
+
+    @classmethod
+    def latest(cls, spark: SparkSession, folder: str, out_dir: str) -> Refresh:
+        """The latest finished run of the files as they are now; without one, a new run made to the end."""
+        run = cls(spark, folder, out_dir, resume=True)
+        finished = run._finished()
+        if finished is None:
+            run.run()
+        else:
+            run.run_id, run.done, run.out = finished, set(STAGES), f"{run.base}/run-{finished}"
+        return run
 
     # -- stage log ---------------------------------------------------------
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("run_id string, stage string, seq long, inputs string").json(self.log_path)
+            return self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
         except AnalysisException:
             return None
 
+    def _finished(self) -> str | None:
+        """Id of the last run that finished on the present input files."""
+        log = self._log()
+        if log is None:
+            return None
+        done = log.where((F.col("stage") == STAGES[-1]) & (F.col("inputs") == self.inputs))
+        return done.agg(F.max_by("run_id", "seq")).first()[0]
+
     def _open_run(self, resume: bool) -> tuple[str, set[str]]:
         log = self._log()
         if resume and log is not None:
@@ -70,7 +96,7 @@ class Refresh:
     def _record(self, stage: str) -> None:
         seq = self.spark.sql("select unix_micros(current_timestamp()) as s").first()["s"]
         self.spark.createDataFrame(
-            [(self.run_id, stage, int(seq), self.inputs)], "run_id string, stage string, seq long, inputs string"
+            [(self.run_id, stage, int(seq), self.inputs)], LOG_SCHEMA
         ).write.mode("append").json(self.log_path)
         self.done.add(stage)
 
@@ -177,42 +203,30 @@ def full_refresh(spark: SparkSession, folder: str, fail_on_invalid: bool = False
     schedulers that act on a failed job; by default the summary row is
     returned either way, so the failures can be read.
     """
-    run = Refresh(spark, folder, refresh_folder(spark, folder), resume=True)
-    summary = run.run()
-    _FINISHED[(spark.sparkContext.applicationId, folder)] = run
+    summary = Refresh(spark, folder, refresh_folder(spark, folder), resume=True).run()
     return validation.require_valid(summary) if fail_on_invalid else summary
 
 
-_FINISHED: dict[tuple[str, str], Refresh] = {}
-
-
-def _session_run(spark: SparkSession, folder: str) -> Refresh:
-    """This session's latest finished refresh of ``folder``, or a fresh one run to the end."""
-    key = (spark.sparkContext.applicationId, folder)
-    run = _FINISHED.get(key)
-    if run is None:
-        run = Refresh(spark, folder, refresh_folder(spark, folder), resume=False)
-        run.run()
-        _FINISHED[key] = run
-    return run
+def latest_outputs(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame | None], bool]:
+    """Outputs of the latest finished refresh of the files as they are now, and whether its regression was skipped."""
+    return Refresh.latest(spark, folder, refresh_folder(spark, folder)).outputs()
 
 
 def output_contract_check(spark: SparkSession, folder: str) -> DataFrame:
     """Problems of the run's four outputs; no rows when all exist, are non-empty and complete.
 
-    Checks the session's latest finished refresh of ``folder`` (running one
-    first if there is none), never tables left by an earlier session.
+    Checks the latest finished refresh of the files in ``folder`` as they are
+    now, whichever session ran it; if there is none, one is run first.
     """
-    outputs, skipped = _session_run(spark, folder).outputs()
+    outputs, skipped = latest_outputs(spark, folder)
     return validation.contract_problems(spark, outputs, skipped)
 
 
 def validate_refresh_run(spark: SparkSession, folder: str, fail_on_invalid: bool = False) -> DataFrame:
-    """Validation summary of the session's latest refresh outputs (contract gate, then rules).
+    """Validation summary of the outputs that :func:`output_contract_check` judges (contract gate, then rules).
 
     ``fail_on_invalid`` raises with the error list when a gate fails.
     """
-    run = _session_run(spark, folder)
-    outputs, skipped = run.outputs()
+    outputs, skipped = latest_outputs(spark, folder)
     summary = validation.validation_summary(spark, outputs, skipped)
     return validation.require_valid(summary) if fail_on_invalid else summary

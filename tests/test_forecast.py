@@ -119,21 +119,88 @@ def test_holt_fixed_matches_loop(spark):
     assert got[("A", "B", 2004)]["predicted_supply"] == 7.6875
 
 
-def test_holt_grid_fit_is_near_the_brute_force_optimum():
+def test_holt_fit_beats_a_fine_grid():
     rng = np.random.default_rng(7)
     y = np.cumsum(rng.normal(2.0, 1.0, 15)) + 50
-    a, b, sse = fit_holt_parameters(y[None, :])
+    a, b, sse, settled = fit_holt_parameters(y[None, :])
     grid = np.linspace(0, 1, 201)
     best = min(
         sum(e * e for e in (np.array(y[2:]) - np.array(_holt_loop(list(y), ga, gb)[2])))
         for ga in grid
         for gb in grid
     )
-    assert sse[0] <= best * (1 + 1e-3)
+    assert settled[0] and sse[0] <= best
     level, trend, fitted, _ = _holt_loop(list(y), a[0], b[0])
     assert sse[0] == pytest.approx(sum((y[2:] - np.array(fitted)) ** 2))
 
 
+def test_holt_search_never_ends_above_its_starting_grid():
+    rng = np.random.default_rng(8)
+    for length in (3, 5, 12, 30):
+        y = 30 + np.cumsum(rng.normal(1, 3, (60, length)), axis=1)
+        y[0], y[1] = 7.0, np.arange(length)
+        start = fit_holt_parameters(y, max_steps=0)
+        found = fit_holt_parameters(y)
+        assert (found[2] <= start[2]).all() and found[3].all()
+        assert ((0 <= found[0]) & (found[0] <= 1) & (0 <= found[1]) & (found[1] <= 1)).all()
+        assert start[3].tolist() == (start[2] == 0).tolist()
+
+
+def test_unsettled_holt_search_is_a_warning_and_costs_the_selection(spark, monkeypatch):
+    # Growth that turns suits Holt better than a line or a parabola.
+    values = [10.0, 12, 15, 18, 22, 27, 31, 28, 24, 21, 17, 14, 10, 7]
+    p = panel(spark, {("A", "B"): list(zip(range(2000, 2014), values))})
+
+    def holt_row():
+        models = fc.series_models(p)
+        return fc.diagnostic_rows(models).where("model = 'holt_winters'").first(), fc.forecast_rows(models).first()
+
+    good, forecast = holt_row()
+    assert good["selected"] and good["warning_count"] == 0 and good["warning_text"] == "" and forecast["model_warning_count"] == 0
+    settled = fc.holt.fit_holt
+    monkeypatch.setattr(fc.holt, "fit_holt", lambda v: F.when(v.isNotNull(), settled(v).withField("converged", F.lit(False))))
+    bad, forecast = holt_row()
+    assert (bad["warning_count"], bad["warning_penalty"]) == (1, 1e6) and bad["warning_text"] and not bad["selected"]
+    assert bad["selection_score"] == pytest.approx(good["selection_score"] + 1e6)
+    assert forecast["selected_model"] != "holt_winters" and forecast["model_warning_count"] == 0
+
+
+def test_replayed_forecasts_equal_forecasts_from_the_years_known_then(spark):
+    rng = np.random.default_rng(5)
+    series = {
+        ("North", "Nurse"): [(y, 50 + 2 * y % 7 + float(rng.normal(0, 3))) for y in (2001, 2002, 2004, 2005, 2006, 2009, *range(2010, 2019))],
+        ("North", "Aide"): [(2010 + k, 20.0 + 3 * k * k + float(rng.normal(0, 1))) for k in range(9)],
+        ("South", "Nurse"): [(2010 + k, -3.0) for k in range(6)],
+        ("South", "Aide"): [(2010 + k, float(k)) for k in range(3)],
+    }
+    replayed = by_key(fc.replayed_forecasts(panel(spark, series)), ("region", "profession", "origin", "year"))
+    assert len(replayed) == 5 * sum(max(0, len(points) - 3) for points in series.values())
+    known = {(f"{region} {origin}", profession): [(y, v) for y, v in points if y <= origin]
+             for (region, profession), points in series.items() for origin, _ in points}
+    for key, row in by_key(fc.forecast_rows(fc.series_models(panel(spark, known)))).items():
+        region, origin = key[0].split()
+        again = replayed.pop((region, key[1], int(origin), key[2]))
+        for column in ("selected_model", "calibration_source", "holdout_points"):
+            assert again[column] == row[column]
+        for column in ("predicted_supply", "lower", "upper", "calibration_addon", "uncertainty_width", "holdout_rmse"):
+            assert (again[column] is None) == (row[column] is None)
+            assert again[column] is None or again[column] == pytest.approx(row[column], rel=1e-6, abs=1e-6), (key, column)
+    assert not replayed
+
+
+def test_interval_backtest_by_hand(spark):
+    # From 2020-2023 the line gives 17.5 in 2024 and 19.3 in 2025, give or take 7.43 and more.
+    points = list(zip(range(2020, 2026), [10.0, 12.0, 15.0, 15.0, 18.5, 100.0]))
+    found = {r["horizon"]: r for r in fc.interval_backtest(panel(spark, {("North", "Nurse"): points})).where("selected_model = 'linear'").collect()}
+    one, two = found[1], found[2]
+    # One step ahead: 17.5 for 18.5 from 2023, and 20.1 for 100 from 2024.
+    assert (one["points"], one["coverage"], two["points"], two["coverage"]) == (2, 0.5, 1, 0.0)
+    later = np.polyval(np.polyfit(range(5), [10.0, 12.0, 15.0, 15.0, 18.5], 1), 5)
+    assert one["bias"] == pytest.approx((-1.0 + later - 100) / 2)
+    assert one["rmse"] == pytest.approx(np.sqrt((1 + (later - 100) ** 2) / 2))
+    assert two["bias"] == pytest.approx(19.3 - 100) and two["rmse"] == pytest.approx(100 - 19.3)
+
+
 def test_flagship_properties(spark):
     rng = np.random.default_rng(3)
     series = {}
