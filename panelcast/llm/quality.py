@@ -94,11 +94,12 @@ def character_model(docs: DataFrame) -> DataFrame:
     lower = None
     for order, grams in enumerate(reversed(counts), 1):
         n1, n2, n3, n4 = (F.count_if(F.col("n") == i) for i in range(1, 5))
-        y = n1 / (n1 + 2 * n2)
-        # The usual estimates; where a count of counts is zero, half the count is held back.
-        cuts = grams.groupBy("lang").agg(*[
+        y = F.try_divide(n1, n1 + 2 * n2)
+        # The usual estimates; where they divide by zero, half the count is held back.  Written,
+        # so that Spark knows how small the table is and does not deal the runs by language.
+        cuts = written(grams.groupBy("lang").agg(*[
             F.greatest(F.lit(0.0), F.coalesce(F.try_divide(i * few - (i + 1) * y * more, few), F.lit(i / 2))).alias(f"d{i}")
-            for i, few, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4))], F.count("*").alias("types"))
+            for i, few, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4))], F.count("*").alias("types")), "held-back")
         around = Window.partitionBy("lang", "context")
         cut = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
         cut = F.least(cut, F.col("n"))
