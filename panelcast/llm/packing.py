@@ -92,7 +92,7 @@ def packed_pieces(
     id_type = docs.schema[id_col].dataType
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = encoder(tokenizer_file)
+        encode = encoder(tokenizer_file)
         packer = HarmonicPacker(capacity, TaskContext.get().partitionId() << 36)
         types = None
 
@@ -102,7 +102,7 @@ def packed_pieces(
 
         for batch, texts in text_batches(batches, "text"):
             types = [batch.schema.field("id").type, pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-            pieces = [p for doc, text in zip(batch.column("id").to_pylist(), texts) for p in packer.add(doc, encode_text(text) + end)]
+            pieces = [p for doc, ids in zip(batch.column("id").to_pylist(), encode(texts)) for p in packer.add(doc, ids.tobytes() + end)]
             if pieces:
                 yield rows(pieces)
         if rest := packer.finish():

@@ -61,10 +61,10 @@ def write_token_files(
     """
     end = int(end_id).to_bytes(4, "little")
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, part, first = encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+    def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, part, first = encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         for batch, texts in text_batches(batches, "text"):
-            ids = [encode_text(text) + end for text in texts]
+            ids = [own.tobytes() + end for own in encode(texts)]
             ends = first + np.cumsum([len(x) // 4 for x in ids])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(np.full(len(ids), part), pa.int32()),
@@ -77,7 +77,7 @@ def write_token_files(
     (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         .repartitionByRange("id", tie).sortWithinPartitions("id", tie)
-        .mapInArrow(encode, f"id {id_type}, part int, first long, tokens array<int>")
+        .mapInArrow(encoded, f"id {id_type}, part int, first long, tokens array<int>")
         .withColumnRenamed("id", id_col)
         .write.option("orc.create.index", "true").option("orc.row.index.stride", INDEX_STRIDE)
         .option("orc.stripe.size", STRIPE_BYTES).option("orc.bloom.filter.columns", id_col)
