@@ -1,16 +1,17 @@
 """Exact duplicate texts through an extendible-hash index on shared files.
 
-Every text is normalised, hashed to a 64-bit key and entered into an index
+Every text is normalised and hashed to a 64-bit key and entered into an index
 written to the shared folder.  A directory maps the leading bits of a key to
 a bucket: a bucket holding more keys than its capacity is split by one more
-bit, doubling the directory, until none is overfull.  The buckets only order
-the written entries; copies are found by grouping on key and digest.  Keys entered more than once may be copies or hash
-collisions, so only their texts are read again and compared byte for byte;
-different texts under one key stay apart in the key's chain.
-
-The whole operator is DataFrame expressions.  Texts with a single entry never
-leave their scan task, and a text with very many copies is combined before it
-is shuffled.
+bit, doubling the directory, until none is overfull.  One task owns each
+bucket and writes its entries in the order of their keys.  Keys entered more
+than once may be copies or hash collisions, so only their texts are read again
+and compared byte for byte; different texts under one key follow each other in
+the key's chain.  Each document then looks up its chain.
+
+The whole operator is DataFrame expressions.  Copies are added up before they
+are sent to the owner of their bucket, so no task's work grows with the number
+of copies of one text.
 """
 
 from __future__ import annotations
@@ -73,32 +74,26 @@ def exact_duplicates(
         F.coalesce(F.char_length(text), F.lit(0)).alias("n_chars"),
         without_white_space(text).alias("body"),
     ).withColumn("key", F.xxhash64("body"))
-    entries = written(
-        keyed.select("id", "n_chars", "key", F.unhex(F.sha2("body", 256)).alias("digest")), "text-keys"
+    digest = F.unhex(F.sha2("body", 256)).alias("digest")
+    first = F.min(F.struct((-F.col("n_chars")).alias("shorter"), "id"))  # the longest, then the smallest id
+    entries = written(keyed.select("id", "n_chars", "key", digest), "text-keys")
+    per_key = written(entries.groupBy("key").agg(F.count("*").alias("n")), "keys")
+    buckets = written(directory(per_key, capacity), "directory")  # at most 2**DIRECTORY_BITS rows
+
+    compared = (
+        keyed.join(per_key.where("n > 1").select("key"), "key", "left_semi")
+        .groupBy("key", "body").agg(F.count("*").alias("group_size"), first.alias("first"))
+        .select("key", digest, "group_size", "first")
     )
-    per_key = entries.groupBy("key").agg(F.count("*").alias("n"))
     index = written(
-        entries.withColumn("slot", _slot(F.col("key")))
-        .join(directory(per_key, capacity), "slot")
-        .drop("slot")
-        .repartition("bucket", F.col("key"))
-        .sortWithinPartitions("bucket", "key"),
+        compared.withColumn("slot", _slot(F.col("key"))).join(F.broadcast(buckets), "slot").drop("slot")
+        .repartition("bucket").sortWithinPartitions("bucket", "key", "digest"),
         "text-index",
     )
-
-    shared = written(per_key.where("n > 1").select("key"), "shared-keys")
-    chains = written(
-        keyed.join(shared, "key", "left_semi")
-        .groupBy("key", "body").agg(F.count("*").alias("group_size"), F.max("n_chars").alias("longest"))
-        .select("key", F.unhex(F.sha2("body", 256)).alias("digest"), "group_size", "longest"),
-        "text-chains",
-    )
-    keepers = (
-        index.groupBy("key", "digest", F.col("n_chars").alias("longest")).agg(F.min("id").alias("keep_id"))
-        .join(chains, ["key", "digest", "longest"])
-    )
+    chains = index.select("bucket", "key", "digest", "group_size", F.col("first.id").alias("keep_id"), (-F.col("first.shorter")).alias("longest"))
+    found = entries.withColumn("slot", _slot(F.col("key"))).join(F.broadcast(buckets), "slot").join(chains, ["bucket", "key", "digest"], "left")
     alone = F.col("group_size").isNull()
-    return index.join(keepers, ["key", "digest"], "left").select(
+    return found.select(
         F.col("id").alias(id_col),
         F.when(alone, F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
