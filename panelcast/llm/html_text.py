@@ -51,6 +51,7 @@ _BLOCKS = frozenset((
 _PARAGRAPHS = tuple(f"/{name}" for name in "p h1 h2 h3 h4 h5 h6 blockquote pre li dd td".split())
 _MAIN = frozenset(("article", "main"))
 _ASIDE_TAGS = frozenset("head nav footer aside form button menu dialog".split())
+_EMPHASIS = frozenset("abbr b cite code dfn em i kbd mark q s small strong sub sup time u var".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Whole names of classes, ids and roles, with the usual words before and after them.
 _ASIDE_NAMES = re.compile(
@@ -62,14 +63,25 @@ _ASIDE_NAMES = re.compile(
     r"(?:[_-](?:area|articles|banner|bar|block|box|buttons?|container|content|form|icons|inner|items?|links?|list|menu|notice|"
     r"panel|posts|respond|section|stories|thread|unit|widget|wrap|wrapper|\d+))*", re.I)
 
+#: Names of what readers write, which may be longer than the article.
+_READERS = re.compile(r"comment|disqus|replies|respond", re.I)
+
+_ADVERTS = re.compile(r"(?<![a-z])(?:ads?|advert\w*|promo\w*|sponsor\w*)(?![a-z])", re.I)
+
 
 def host(url: Column) -> Column:
     """Host name of a URL in lower case; empty if there is none."""
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
-def _named_aside(name: str, attributes: str, main: bool) -> bool:
-    """Whether an element's class, id or role sets it aside; ids of headings, and of an article's sections, tell their subject."""
+def _named_aside(name: str, attributes: str, main: bool, place: str) -> bool:
+    """Whether an element's class, id or role sets it aside.
+
+    Ids of headings, and of an article's sections, tell their subject, and
+    words inside a paragraph belong to their sentence unless they advertise.
+    """
+    if name in _EMPHASIS or name not in _BLOCKS and place.endswith(_PARAGRAPHS) and not _ADVERTS.search(attributes):
+        return False
     subject = name in _HEADINGS or main and name == "section"
     return any(
         _ASIDE_NAMES.fullmatch(word) for kind, a, b, c in _NAMED.findall(attributes) if not (subject and kind.lower() == "id")
@@ -83,20 +95,22 @@ def page_blocks(html: str | None) -> tuple[list[str], list[tuple[str, str, bool,
     text, in an article, set aside): set aside are menus, headers and footers
     of the page, adverts, forms, comments and the like.  An article inside
     such an element is the page's own if there is none outside and it is longer
-    than the text outside.
+    than the text outside.  An element of an article that has most of its text
+    is not set aside for its name, unless that tells of readers' comments.
     """
     html = html or ""
     tags: list[str] = []
-    blocks: list[tuple[str, str, bool, bool, bool]] = []
-    # Open elements: name, place, in an article, set aside, set aside in the middle of a block, in an article that is set aside.
-    stack: list[tuple[str, str, bool, bool, bool, bool]] = [("", "", False, False, False, False)]
+    blocks: list[tuple[str, str, bool, bool, bool, tuple[int, ...]]] = []
+    # Open elements: name, place, in an article, set aside, set aside in the middle of a block, in an article that is set aside,
+    # and the numbers of the article's elements around it that only their names set aside.
+    stack: list[tuple[str, str, bool, bool, bool, bool, tuple[int, ...]]] = [("", "", False, False, False, False, ())]
     pieces: list[str] = []
     at = 0
 
     def close_block() -> None:
         if pieces:
             if text := " ".join(unescape("".join(pieces)).split()):
-                blocks.append((stack[-1][1], text, stack[-1][2], stack[-1][3], stack[-1][5]))
+                blocks.append((stack[-1][1], text, stack[-1][2], stack[-1][3], stack[-1][5], stack[-1][6]))
             pieces.clear()
 
     def close(names: Iterable[str], within: Iterable[str]) -> None:
@@ -128,20 +142,31 @@ def page_blocks(html: str | None) -> tuple[list[str], list[tuple[str, str, bool,
             close(("li",), ("ul", "ol", "menu"))
         elif is_block:
             close(("p",), _BLOCKS)
-        _, place, main, aside, inside, held = stack[-1]
+        _, place, main, aside, inside, held, named = stack[-1]
         place = f"{place}/{name}" if is_block else place
         tags.append(f"{place}<{name}")
         if name in _VOID or found[4].endswith("/"):
             continue
         if name in _MAIN and not main:
-            main, held, aside, inside = True, aside, False, False
+            main, held, aside, inside, named = True, aside, False, False, ()
         if name not in ("html", "body", *_MAIN):
-            new = name in _ASIDE_TAGS or name == "header" and not main or "=" in found[4] and _named_aside(name, found[4], main)
+            new = name in _ASIDE_TAGS or name == "header" and not main
+            if not new and not aside and "=" in found[4] and _named_aside(name, found[4], main, stack[-1][1]):
+                if main and is_block and not _READERS.search(found[4]):
+                    named = (*named, len(tags))
+                else:
+                    new = True
             inside = inside or new and not aside and not is_block
             aside = aside or new
-        stack.append((name, place, main, aside, inside, held))
+        stack.append((name, place, main, aside, inside, held, named))
     pieces.append(" " if stack[-1][4] else html[at:])
     close_block()
+    sizes = Counter({0: 0})
+    for _, text, main, aside, _, named in blocks:
+        if main and not aside:
+            sizes.update(dict.fromkeys((0, *named), len(text)))
+    blocks = [(place, text, main, aside or any(2 * sizes[i] <= sizes[0] for i in named), held)
+              for place, text, main, aside, held, named in blocks]
     shown = [block for block in blocks if not block[3]]
     outside = sum(len(text) for _, text, _, _, held in shown if not held)
     own = not any(main and not held for _, _, main, _, held in shown) and outside < sum(len(text) for _, text, _, _, held in shown if held)
