@@ -127,6 +127,8 @@ def near_words(words: DataFrame) -> DataFrame:
                 continue
             if home is None:
                 block = pa.concat_tables(own)
+                if not len(block):
+                    return
                 width = pc.max(pc.utf8_length(block["word"])).as_py() + 1
                 home, home_n = _Words(block["word"].combine_chunks(), width, _FILLERS[0]), block["n"].combine_chunks()
             own = []

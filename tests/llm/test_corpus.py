@@ -7,6 +7,7 @@ import re
 import zlib
 from array import array
 from collections import Counter, defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -54,12 +55,15 @@ def _tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _whole_ids(name, text):
+@lru_cache
+def _loaded(name):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(_tokenizer(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(_tokenizer(name))
+
+
+def _whole_ids(name, text):
+    return _loaded(name).encode(text or "", add_special_tokens=False).ids
 
 
 def test_exact_duplicates(docs, rows):
@@ -144,10 +148,13 @@ def test_token_files(spark, docs, rows):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_agrees_with_whole_texts(name):
     rng, encode = random.Random(5), TextEncoder(_tokenizer(name))
-    assert encode.words is not None
-    for _ in range(400):
-        text = "".join(rng.choice(["a", "B", "'s", "é", "7", ".", " ", " ", "\n", "\t", " ", "<|endoftext|>", "word"]) for _ in range(12))
-        assert list(array("I", encode(text))) == _whole_ids(name, text), repr(text)
+    assert encode.cut
+    parts = ["a", "B", "'s", "é", "7", ".", " ", " ", "\n", "\t", "\xa0", "\u2003", "\u3000", "語", "<|endoftext|>", "word", "Word,", " x"]
+    texts = ["".join(rng.choice(parts) for _ in range(12)) for _ in range(600)] + [None, ""]
+    for _ in range(2):  # the second time all pieces are known
+        for text, ids in zip(texts, encode(texts), strict=True):
+            assert ids.tolist() == _whole_ids(name, text), repr(text)
+    assert encode([]) == []
 
 
 def test_packing(docs, rows):
@@ -221,8 +228,8 @@ def test_quality(spark, docs, rows):
             if windows[tuple(words[i:i + 8])] > 1:
                 inside.update(range(i, i + 8))
         lines = [line for line in (text or "").split("\n") if WORD.search(line)]
-        assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == (
-            len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(inside))
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(inside))
         assert r.base_failed == (len(words) < 20 or 100 * len(inside) > 30 * len(words))
 
 
@@ -246,11 +253,45 @@ def test_quality_rejects_menus_and_tables(spark):
     assert failed[60].n_words == 99 and failed[70].log_perplexity is None
 
 
-def test_character_probabilities_sum_to_one(spark):
-    """Every context's probabilities leave only what the model keeps for unseen characters."""
-    texts = spark.createDataFrame([("abracadabra", "en"), ("abba", "en")], "text string, lang string")
-    model = quality.character_model(texts).collect()
-    assert model and all(r.logp <= 0 for r in model)
+def _kneser_ney(texts, order=4):
+    """``p(context, character)`` of a modified Kneser-Ney model, from its definition, and the characters it knows."""
+    counts = {order: Counter(("\0" * (order - 1) + t)[i:i + order] for t in texts for i in range(len(t)))}
+    for k in range(order - 1, 0, -1):
+        counts[k] = Counter(run[1:] for run in counts[k + 1])
+    held = {}
+    for k, runs in counts.items():
+        n = Counter(runs.values())
+        y = n[1] / (n[1] + 2 * n[2]) if n[1] + n[2] else None
+        held[k] = [max(0.0, i - (i + 1) * y * n[i + 1] / n[i]) if y is not None and n[i] else i / 2 for i in (1, 2, 3)]
+
+    def p(context, character):
+        k = len(context) + 1
+        lower = p(context[1:], character) if context else 1 / len(counts[1])
+        around = {run: n for run, n in counts[k].items() if run[:-1] == context}
+        if not around:
+            return lower
+        cuts = {run: min(n, held[k][min(n, 3) - 1]) for run, n in around.items()}
+        run = context + character
+        return (around.get(run, 0) - cuts.get(run, 0) + sum(cuts.values()) * lower) / sum(around.values())
+
+    return p, list(counts[1]), counts[order]
+
+
+def test_character_probabilities(spark):
+    for texts in (["abracadabra, abracadabra", "abba", "a cab", "bad"], ["abcdefgh"] * 3, ["ab"] * 5 + ["abab", "ba"]):
+        p, characters, runs = _kneser_ney(texts)
+        for context in {run[:-1] for run in runs}:
+            assert sum(p(context, c) for c in characters) == pytest.approx(1)
+        docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")
+        found = {r.gram & (1 << 64) - 1: (r.n, r.logp) for r in quality.character_model(docs).collect()}
+        assert found == {sum(ord(c) << 16 * i for i, c in enumerate(reversed(run))): (n, pytest.approx(np.log(p(run[:-1], run[-1]))))
+                         for run, n in runs.items()}
+
+
+def test_quality_of_repeated_texts(spark):
+    text = _sentence(random.Random(9), 40)
+    docs = spark.createDataFrame([(i, text, "en") for i in range(3)], "doc_id long, text string, lang string")
+    assert [r.kept for r in quality.quality(docs).collect()] == [True] * 3
 
 
 def test_every_run_has_its_own_probability(spark, monkeypatch):
@@ -301,6 +342,24 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("<p> </p><") .replace("<", "") == ""
 
 
+def test_names_leave_the_article_whole():
+    wrapped = "<article><div class='content search'><p>body</p><div class='share'>tell</div></div></article>"
+    assert html_text.main_text(wrapped) == "body"
+    assert html_text.main_text("<article><p>her <b class='related'>kin</b> <span class='related'>ran</span> <span class='ad'>buy</span></p></article>") == "her kin ran"
+    comments = f"<article><p>short</p><section class='comments'><p>{'long ' * 50}</p></section></article>"
+    assert html_text.main_text(comments) == "short"
+
+
+def test_slots_of_pages_without_articles(spark):
+    """The template alone tells the text, as nothing marks it."""
+    rng = random.Random(12)
+    bodies = [[_sentence(rng, 12), _sentence(rng, 20)] for _ in range(12)]
+    frame = "<html><body><div>Daily Stone</div><div>Home</div><div>Rivers</div>{}<div>All rights kept</div><div>Write to us</div></body></html>"
+    rows = [(i, f"http://stone.example/{i}", frame.format("".join(f"<p>{p}</p>" for p in body))) for i, body in enumerate(bodies)]
+    found = html_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {i: "\n".join(body) for i, body in enumerate(bodies)}
+
+
 @pytest.mark.parametrize("page, text", [
     ("<div class='site has-sidebar'><p>story</div><div class='no-sidebar'>end</div>", "story\nend"),
     ("<form class='sidebar'>menu<article><p>story</article></form>", "story"),
