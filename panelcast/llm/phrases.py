@@ -26,11 +26,11 @@ from panelcast.llm.store import written
 from panelcast.llm.token_files import text_batches
 from panelcast.llm.words import byte_table, lowered, runs
 
-#: Bits of a filter; ``sent`` to every worker.
+#: Bits of a filter, which every worker holds.
 FILTER_BITS = 1 << 26
 #: Suffixes that a task sorts at once.
-SORTED_AT_ONCE = 500_000
-_BATCH_CHARS = 16_000_000
+SORTED_AT_ONCE = 250_000
+_BATCH_CHARS = 6_000_000
 _BREAKS = byte_table(".,;:!?\n\x0b\x0c\r")
 _BLANKS = byte_table(" \t")
 
