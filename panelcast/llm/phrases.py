@@ -30,7 +30,7 @@ from panelcast.llm.words import byte_table, lowered, runs
 FILTER_BITS = 1 << 26
 #: Suffixes that a task sorts at once.
 SORTED_AT_ONCE = 250_000
-_BATCH_CHARS = 6_000_000
+_BATCH_CHARS = 8_000_000
 _BREAKS = byte_table(".,;:!?\n\x0b\x0c\r")
 _BLANKS = byte_table(" \t")
 
@@ -162,13 +162,13 @@ def frequent_phrases(
             first, n = np.unique(same, return_index=True, return_counts=True)[1:]
             parts = [seen.words.take(pa.array(column[first], mask=column[first] < 0)) for column in columns]
             yield pa.RecordBatch.from_arrays(
-                [seen.langs.take(pa.array(columns[0][first])), _signed(pairs[start[first]]),
+                [seen.langs.take(pa.array(columns[0][first])),
                  pc.binary_join_element_wise(*parts, " ", null_handling="skip"), pa.array(n)],
-                names=["lang", "key", "phrase", "n"])
+                names=["lang", "phrase", "n"])
 
     # Equal suffixes are added up first, so a common pair sends each of its continuations once.
-    routed = written(docs.mapInArrow(suffixes, "lang string, key long, phrase string, n long").groupBy(
-        "lang", "key", "phrase").agg(F.sum("n").alias("n")), "suffixes")
+    routed = written(docs.mapInArrow(suffixes, "lang string, phrase string, n long").groupBy(
+        "lang", "phrase").agg(F.sum("n").alias("n")), "suffixes")
     tasks = max(1, math.ceil(routed.count() / SORTED_AT_ONCE))
 
     def sort(table: pa.Table) -> pa.Table:
@@ -184,7 +184,8 @@ def frequent_phrases(
         starts = pa.array([" ".join(words[:k]) for words, k in zip(lists.take(pa.array(row)).to_pylist(), (depth - 1).tolist())], pa.string())
         return pa.table({"lang": table["lang"].take(pa.array(row)), "phrase": starts, "words": pa.array(depth - 1, pa.int32()), "n": n})
 
-    phrases = routed.withColumn("task", F.pmod("key", F.lit(tasks))).groupBy("task").applyInArrow(
+    leading_pair = F.xxhash64("lang", F.substring_index("phrase", " ", 2))
+    phrases = routed.withColumn("task", F.pmod(leading_pair, F.lit(tasks))).groupBy("task").applyInArrow(
         sort, "lang string, phrase string, words int, n long")
     return words.select("lang", "phrase", F.lit(1).alias("words"), "n").union(phrases)
 
