@@ -13,7 +13,7 @@ import pyarrow as pa
 from panelcast.llm.words import byte_table
 
 #: Pieces that a worker remembers, and the longest that it does.
-REMEMBERED = 1_500_000
+REMEMBERED = 500_000
 LONGEST = 48
 
 # Odd white space, contractions, accents and digits: what could tie neighbouring pieces together.
