@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY = 1_000_000
@@ -91,3 +91,16 @@ def _values_at(values: DataFrame, n: int, ranks: list[int], accuracy: int) -> di
         else:
             found[r] = _values_at(values.filter(F.col("v") > hi), n - upto, [r - upto], accuracy)[r - upto]
     return found
+
+
+def counted_medians(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Exact median of ``value`` per key, as ``median``, from distinct values and their ``count``.
+
+    Values are sorted and counted off within each key, which spills to disk, so
+    a key with very many distinct values needs no buffer of its own.
+    """
+    by_key = Window.partitionBy(*keys)
+    ranked = counts.withColumn("upto", F.sum("count").over(by_key.orderBy("value"))).withColumn("total", F.sum("count").over(by_key))
+    lower, upper = F.floor((F.col("total") + 1) / 2), F.floor((F.col("total") + 2) / 2)
+    middle = [F.min(F.when(F.col("upto") >= rank, F.col("value"))) for rank in (lower, upper)]
+    return ranked.groupBy(*keys).agg(((middle[0] + middle[1]) / 2).alias("median"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime
+from datetime import date, datetime
 
 import duckdb
 import numpy as np
@@ -40,6 +40,8 @@ def _norm_value(v):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, date):
+        return datetime(v.year, v.month, v.day)
     if hasattr(v, "item"):
         return _norm_value(v.item())
     return v
