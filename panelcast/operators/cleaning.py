@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.numbers import integral_year, parse_number
-from panelcast.functions.quantiles import exact_quantiles
+from panelcast.functions.quantiles import counted_medians, exact_quantiles
 from panelcast.functions.text import clean_text_key, title_case
 from panelcast.operators.headers import standardize_columns
 from panelcast.session import materialize
@@ -64,22 +64,26 @@ def dedupe_keep_first(df: DataFrame, keys, order: str | None = None) -> DataFram
     )
 
 
-def _median(c: str, approx: bool) -> Column:
-    if approx:
-        return F.percentile_approx(c, 0.5, APPROX_ACCURACY)
-    return F.median(c)
+def _approx_median(c: str) -> Column:
+    return F.percentile_approx(c, 0.5, APPROX_ACCURACY)
 
 
 def group_medians(df: DataFrame, cols, groups, approx: bool = False) -> DataFrame:
-    """Median of each measure per group; groups with a null key are left out."""
+    """Median of each measure per group; groups with a null key are left out.
+
+    Exact medians are found from counted values in sorted order, so a group
+    with very many distinct values spills to disk instead of filling a buffer.
+    """
     cond = F.lit(True)
     for g in groups:
         cond = cond & F.col(g).isNotNull()
-    return (
-        df.filter(cond)
-        .groupBy(*groups)
-        .agg(*[_median(c, approx).alias(f"__gmed_{c}") for c in cols])
-    )
+    named = df.filter(cond)
+    if approx:
+        return named.groupBy(*groups).agg(*[_approx_median(c).alias(f"__gmed_{c}") for c in cols])
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in cols]))
+    counts = named.select(*groups, values.alias("v")).where("v.value IS NOT NULL").groupBy(*groups, "v.measure", "v.value").count()
+    medians = counted_medians(counts, [*groups, "measure"])
+    return medians.groupBy(*groups).agg(*[F.max(F.when(F.col("measure") == c, F.col("median"))).alias(f"__gmed_{c}") for c in cols])
 
 
 def impute_group_median(
@@ -114,18 +118,21 @@ def impute_global_median(
     """Fill remaining nulls with the column median; an all-null column stays null.
 
     The exact median is narrowed down in a few passes over the checkpointed
-    table, so no task holds a column's distinct values.  The approximate one
-    is a scalar subquery of the same plan.
+    table, so no task holds a column's distinct values; columns without nulls
+    are spared them.  The approximate one is a scalar subquery of the same plan.
     """
     cols = [c for c in cols if c in df.columns]
     if not cols:
         return df
     if approx:
-        meds = {c: df.select(_median(c, approx)).scalar().cast("double") for c in cols}
+        meds = {c: df.select(_approx_median(c)).scalar().cast("double") for c in cols}
     else:
         df = materialize(df)
+        if not keep_median:
+            nulls = df.agg(*[F.count_if(F.col(c).isNull()) for c in cols]).first()
+            cols = [c for c, n in zip(cols, nulls) if n]
         meds = {c: F.lit(exact_quantiles(df, F.col(c).cast("double"), [0.5])[0]).cast("double") for c in cols}
-    out = df.withColumns({c: F.coalesce(F.col(c), meds[c]) for c in cols})
+    out = df.withColumns({c: F.coalesce(F.col(c), meds[c]) for c in cols}) if cols else df
     if keep_median:
         out = out.withColumns({f"global_median_{c}": meds[c] for c in cols})
     return out

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from panelcast.operators.cleaning import clean_dataset, dedupe_keep_first, quality_profile
+from panelcast.operators.cleaning import clean_dataset, dedupe_keep_first, group_medians, quality_profile
 from panelcast.operators.headers import apply_column_map, canonical_renames, standardize_columns
 
 # Made-up submissions with the kinds of dirt the cleaner must handle.
@@ -110,3 +110,15 @@ def test_approximate_medians_are_near_the_middle_rank(spark):
         ranks = [i for i, v in enumerate(pool, start=1) if v == got[rec]]
         assert ranks and min(abs(r - n / 2) for r in ranks) <= 0.01 * n + 1
     assert got[9999] is not None
+
+
+def test_group_medians_equal_the_built_in_ones(spark):
+    """Ties, even and odd counts, nulls, negative values and groups without any value."""
+    rows = spark.range(3000).selectExpr(
+        "concat('r', id % 7) AS region", "IF(id % 5 = 0, NULL, concat('p', id % 3)) AS profession",
+        "IF(id % 7 = 6 OR id % 11 = 0, NULL, (hash(id) % 40) / 4) AS workforce_supply", "CAST(hash(id, 1) AS double) AS population")
+    measures = ["workforce_supply", "population"]
+    expected = rows.where("profession IS NOT NULL").groupBy("region", "profession").agg(*[F.median(c) for c in measures])
+    found = group_medians(rows, measures, ["region", "profession"])
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in expected.collect()}
+    assert group_medians(rows.limit(0), measures, ["region"]).count() == 0
