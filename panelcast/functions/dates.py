@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.text import strip_ws
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 _DAY_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
 
@@ -19,20 +18,16 @@ def iso_report_year(c: Column | str) -> Column:
     ``DD/MM/YYYY``, blanks, words and null give null.
     """
     s = strip_ws(F.col(c) if isinstance(c, str) else c)
-    ts = (
-        F.when(s.rlike(_ISO_DATE), F.try_to_timestamp(s, F.lit("yyyy-MM-dd")))
-        .when(s.rlike(_ISO_DATE_TIME), F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss")))
-    )
-    return F.year(ts)
+    return F.year(F.when(s.rlike(_ISO_DATE), s.try_cast("timestamp_ntz")))
 
 
 def report_date(c: Column | str) -> Column:
     """Date of a report: ISO with or without a time, or ``DD/MM/YYYY``; anything else gives null."""
     s = strip_ws(F.col(c) if isinstance(c, str) else c)
+    year_first = F.concat_ws("-", F.substring(s, 7, 4), F.substring(s, 4, 2), F.substring(s, 1, 2))
     return (
-        F.when(s.rlike(_ISO_DATE), F.try_to_timestamp(s, F.lit("yyyy-MM-dd")))
-        .when(s.rlike(_ISO_DATE_TIME), F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss")))
-        .when(s.rlike(_DAY_FIRST_DATE), F.try_to_timestamp(s, F.lit("dd/MM/yyyy")))
+        F.when(s.rlike(_ISO_DATE), s.try_cast("timestamp_ntz"))
+        .when(s.rlike(_DAY_FIRST_DATE), year_first.try_cast("timestamp_ntz"))
     ).cast("date")
 
 
