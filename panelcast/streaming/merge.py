@@ -2,12 +2,13 @@
 
 Each batch is parsed like the cleaning step (year, region, profession,
 supply) and rows without a year are left out.  The supply table is an
-append-only set of parts, one per committed batch: a batch appends only its
-rows that beat the current holder of their key (lower ``record_no``), and
-the table is read as the lowest ``record_no`` per key over all parts.  So
+append-only set of parts, one per committed batch: a batch adds the winner
+of each of its keys, and the table is read as the lowest ``record_no`` per key
+over all parts.  So
 
-* merging a batch twice, or again in a later run, adds nothing;
-* a replayed batch overwrites its own part, computed against all others;
+* a batch takes as long as its own rows, however large the table has grown;
+* merging a batch twice, or again in a later run, changes nothing in the table;
+* a replayed batch overwrites its own part;
 * streams with checkpoints of their own add to one table, since a part is
   named by checkpoint and batch;
 * the per-key winner is found with a partially aggregated ``groupBy`` on
@@ -36,33 +37,23 @@ def part_name(batch_id: int, source: str = "") -> str:
     return f"{hashlib.sha256(source.encode()).hexdigest()[:16]}-{batch_id:012d}"
 
 
-def read_merged(spark: SparkSession, table_dir: str, without: str | None = None) -> DataFrame | None:
+def read_merged(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """Current supply table: lowest record_no per key over the committed parts."""
     try:
         parts = spark.read.parquet(table_dir)
     except AnalysisException:
         return None
-    if without is not None:
-        parts = parts.filter(F.col("batch") != without)
     return dedupe_keep_first(parts.select(*MERGED_COLUMNS), KEY_COLUMNS, order="record_no")
 
 
 def merge_batch(spark: SparkSession, parsed_batch: DataFrame, table_dir: str, batch_id: int, source: str = "") -> None:
-    """Append the rows of one parsed batch that win their key, as the part of this source and batch."""
+    """Add the first row per key of one parsed batch, as the part of this source and batch.
+
+    Earlier parts are not read: reading the table settles which part wins a key.
+    """
     part = part_name(batch_id, source)
     rows = parsed_batch.filter(F.col("year").isNotNull()).select(*MERGED_COLUMNS)
     best = dedupe_keep_first(rows, KEY_COLUMNS, order="record_no")
-    current = read_merged(spark, table_dir, without=part)
-    if current is not None:
-        holders = current.select(
-            *[F.col(k).alias(f"__{k}") for k in KEY_COLUMNS], F.col("record_no").alias("__holder")
-        )
-        cond = None
-        for k in KEY_COLUMNS:
-            c = best[k].eqNullSafe(holders[f"__{k}"])
-            cond = c if cond is None else cond & c
-        cond = cond & (holders["__holder"] <= best["record_no"])
-        best = best.join(holders, cond, "left_anti")
     best.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={part}")
 
 

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -6,7 +7,7 @@ from panelcast.operators.cleaning import KEY_COLUMNS, dedupe_keep_first
 from panelcast.operators.prepare import demand_by_area
 from panelcast.plans.prepare import parsed_returns
 from panelcast.streaming.demand import latest_demand, start_demand_stream
-from panelcast.streaming.merge import merge_batch, read_merged, start_merge_stream
+from panelcast.streaming.merge import merge_batch, part_name, read_merged, start_merge_stream
 
 CASES = "case_id long, reported_date string, ha string, lha string, received_at timestamp_ntz"
 AUTH = [(1, "Cedar Coast", True), (2, "Elsewhere", False)]
@@ -99,3 +100,14 @@ def test_later_run_with_its_own_checkpoint_adds_to_the_table(spark, scratch):
     every = [row for rows in return_batches() for row in rows]
     merge_batch(spark, parsed_returns(spark.createDataFrame(every, RETURNS)), at_once, 0)
     assert both == sorted(r["record_no"] for r in read_merged(spark, at_once).collect())
+
+
+def test_a_batch_is_merged_without_reading_the_earlier_ones(spark, scratch):
+    table = f"{scratch}/table"
+    # An earlier part that cannot be read, made up for this test.
+    os.makedirs(f"{table}/batch=earlier")
+    with open(f"{table}/batch=earlier/part-0.parquet", "w") as part:
+        part.write("not a Parquet file")
+    merge_batch(spark, parsed_returns(spark.createDataFrame(return_batches()[0], RETURNS)), table, 0)
+    merged = spark.read.parquet(f"{table}/batch={part_name(0)}")
+    assert sorted(r["record_no"] for r in merged.collect()) == [10, 11]
