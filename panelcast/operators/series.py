@@ -39,7 +39,13 @@ def series_values(
     time: str = "year",
     value: str = "workforce_supply",
 ) -> DataFrame:
-    """One summed ``value`` per series and period; rows with a null key, period or value drop out."""
+    """One summed ``value`` per series and period; rows with a null key, period or value drop out.
+
+    Series are dealt out over a fixed number of partitions: fitting a model
+    takes long for its few bytes, so partitions merged by size would leave
+    most cores idle.
+    """
+    partitions = int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cond = F.col(time).isNotNull() & F.col(value).isNotNull()
     for k in keys:
         cond = cond & F.col(k).isNotNull()
@@ -47,6 +53,7 @@ def series_values(
         panel.filter(cond)
         .groupBy(*keys, time)
         .agg(F.sum(value).cast("double").alias("value"))
+        .repartition(partitions, *keys)
     )
 
 

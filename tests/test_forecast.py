@@ -261,3 +261,10 @@ def test_holt_true_one_step_residuals(spark):
     lag0 = df.select(holt_fold(F.col("v"), F.lit(0.5), F.lit(0.5), residual_lag=0).alias("r")).first()["r"]
     assert lag1["residuals"] == [-1.0, -0.75] and lag0["residuals"] == [1.0, 2.25]
     assert (lag0["level"], lag0["trend"]) == (5.875, 1.8125)
+
+
+def test_few_series_still_use_every_partition(spark):
+    rows = [(f"r{i}", "Nurse", 2000 + y, float(y)) for i in range(40) for y in range(5)]
+    points = series_points(spark.createDataFrame(rows, "region string, profession string, year int, workforce_supply double"))
+    assert points.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+    assert points.count() == len(rows)
