@@ -62,8 +62,10 @@ def title_case(c: Column | str) -> Column:
 
     The rest of each run is lower-cased and other characters are kept, so
     ``x-ray tech`` becomes ``X-Ray Tech`` and ``hunter's`` becomes ``Hunter'S``.
+    Plain words between spaces, the usual case, need no splitting into runs.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(r"(\p{L}+|\P{L}+)"), 1)
+    c = _col(c)
+    runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
     cased = F.transform(
         runs,
         lambda r: F.when(
@@ -71,7 +73,7 @@ def title_case(c: Column | str) -> Column:
             F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
         ).otherwise(r),
     )
-    return F.array_join(cased, "")
+    return F.when(c.rlike(r"^[A-Za-z ]*$"), F.initcap(c)).otherwise(F.array_join(cased, ""))
 
 
 def snake_case(c: Column | str) -> Column:

@@ -125,3 +125,12 @@ def test_exact_quantiles_match_numpy_with_ties_and_nulls(spark):
     got = exact_quantiles(df, F.col("v"), probs, accuracy=100)
     assert got == pytest.approx(list(np.quantile(clean, probs)), abs=1e-12)
     assert exact_quantiles(df.limit(0), F.col("v"), [0.5]) == [None]
+
+
+def test_plain_words_are_title_cased_without_splitting(spark):
+    words = ["aB cD", "  x  y ", "NORTH end", "", "a-b c", "O'neil's", "\u00e9COLE du lac", "two\tTABS", None]
+    df = spark.createDataFrame([(w,) for w in words], "w string")
+    assert [r[0] for r in df.select(title_case("w")).collect()] == [
+        "Ab Cd", "  X  Y ", "North End", "", "A-B C", "O'Neil'S", "\u00c9cole Du Lac", "Two\tTabs", None]
+    plan = df.select(title_case("w"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "initcap" in plan
