@@ -176,6 +176,19 @@ def _report_year(formats) -> Column:
     return event_year("reported_date", formats) if formats else iso_report_year("reported_date")
 
 
+def yearly_label_counts(cases: DataFrame, labels, formats=None) -> DataFrame:
+    """Case reports ``n`` per year and landed spelling of ``labels``; reports without a date or label are left out.
+
+    Labels repeat, so normalising them after this count costs little beside
+    normalising them report by report.  Undated reports go by their count of
+    zero and labels are typed as never null: a null check on either would be
+    moved below the count and parse every report once more.
+    """
+    rows = cases.dropna(subset=labels).select(
+        _report_year(formats).alias("year"), *[F.coalesce(label, F.lit("")).alias(label) for label in labels])
+    return rows.groupBy("year", *labels).agg(F.count("year").alias("n")).filter(F.col("n") > 0)
+
+
 def demand_by_area(cases: DataFrame, authorities: DataFrame, formats=None) -> DataFrame:
     """Case reports per (year, local area) from in-scope authorities.
 
@@ -183,12 +196,8 @@ def demand_by_area(cases: DataFrame, authorities: DataFrame, formats=None) -> Da
     a hot area is combined map-side before the shuffle.  ``formats`` lists the
     datetime patterns to try on report dates; without it they are ISO dates.
     """
-    rows = keep_in_scope(cases.select("reported_date", "ha", "lha"), F.col("ha"), authorities)
-    rows = rows.select(
-        _report_year(formats).alias("year"),
-        normalize_label("lha").alias("region"),
-    ).filter(F.col("year").isNotNull() & F.col("region").isNotNull())
-    return rows.groupBy("year", "region").agg(F.count(F.lit(1)).alias("demand_index"))
+    rows = keep_in_scope(yearly_label_counts(cases, ["ha", "lha"], formats), F.col("ha"), authorities)
+    return rows.groupBy("year", normalize_label("lha").alias("region")).agg(F.sum("n").alias("demand_index"))
 
 
 def demand_by_authority(cases: DataFrame, authorities: DataFrame, formats=None) -> DataFrame:
@@ -196,12 +205,8 @@ def demand_by_authority(cases: DataFrame, authorities: DataFrame, formats=None)
 
     ``formats`` as in :func:`demand_by_area`.
     """
-    rows = keep_in_scope(cases.select("reported_date", "ha"), F.col("ha"), authorities)
-    rows = rows.select(
-        _report_year(formats).alias("year"),
-        F.col("__authority").alias("region"),
-    ).filter(F.col("year").isNotNull())
-    return rows.groupBy("year", "region").agg(F.count(F.lit(1)).alias("demand_index"))
+    rows = keep_in_scope(yearly_label_counts(cases, ["ha"], formats), F.col("ha"), authorities)
+    return rows.groupBy("year", F.col("__authority").alias("region")).agg(F.sum("n").alias("demand_index"))
 
 
 def judged_case_reports(cases: DataFrame, authorities: DataFrame) -> DataFrame:

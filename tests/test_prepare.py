@@ -5,6 +5,7 @@ from panelcast.operators.prepare import (
     base_year_ratios,
     case_report_rejects,
     demand_by_area,
+    demand_by_authority,
     population_totals,
     project_supply,
 )
@@ -86,3 +87,17 @@ def test_demand_counts_and_rejects_partition_the_input(spark):
     rejects = {r["case_id"]: r["reason"] for r in case_report_rejects(cases, authorities(spark)).collect()}
     assert rejects == {3: "bad_date", 4: "authority_not_in_scope", 5: "authority_not_in_scope", 6: "no_area", 7: "bad_date"}
     assert sum(demand.values()) + len(rejects) == len(rows)
+
+
+def test_labels_are_normalised_after_counting(spark):
+    cases = spark.createDataFrame(
+        [("2020-01-01", "1 - Cedar Coast", "Bay"), ("2020-02-30", "Cedar Coast", "Bay"), ("2020-03-01", "Cedar Coast", "7 - Bay"),
+         ("2020-03-01", None, "Bay"), ("2020-03-01", "Riverlands", None), (None, "Riverlands", "Cove"), ("2021-03-01", "Riverlands", "")],
+        "reported_date string, ha string, lha string")
+    demand = demand_by_area(cases, authorities(spark))
+    assert sorted(map(tuple, demand.collect())) == [(2020, "Bay", 2), (2021, "", 1)]
+    assert sorted(map(tuple, demand_by_authority(cases, authorities(spark)).collect())) == [
+        (2020, "Cedar Coast", 2), (2020, "Riverlands", 1), (2021, "Riverlands", 1)]
+    plan = demand._jdf.queryExecution().optimizedPlan().toString()
+    per_report = plan[plan.rindex("Aggregate ["):plan.rindex("LogicalRDD")]
+    assert "Health Authority" in plan and "Health Authority" not in per_report
