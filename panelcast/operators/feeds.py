@@ -19,7 +19,8 @@ def case_register(cases: DataFrame) -> DataFrame:
     that share it, the one that sorts last by the other columns stays.  Exact
     re-sends are removed first, combined map-side, so a case sent very often
     costs no more than its distinct rows, and sending any row again changes
-    nothing.
+    nothing.  ``cases`` may leave out its last columns, which then are missing
+    here too: the others keep their values and less data is moved.
     """
     others = [c for c in cases.columns if c not in ("case_id", "received_at")]
     cases = cases.distinct().groupBy("case_id").agg(
@@ -28,14 +29,17 @@ def case_register(cases: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("versions"),
     )
     kind = strip_ws("last.classification")
+    forms = {
+        "reported_date": report_date("last.reported_date").alias("reported_on"),
+        "ha": normalize_label("last.ha").alias("authority"),
+        "lha": title_case(normalize_label("last.lha")).alias("area"),
+        "sex": F.col("last.sex"),
+        "age_group": F.col("last.age_group"),
+        "classification": F.concat(F.upper(F.substring(kind, 1, 1)), F.lower(F.substring(kind, 2, 1 << 30))).alias("classification"),
+    }
     return cases.select(
         "case_id",
-        report_date("last.reported_date").alias("reported_on"),
-        normalize_label("last.ha").alias("authority"),
-        title_case(normalize_label("last.lha")).alias("area"),
-        "last.sex",
-        "last.age_group",
-        F.concat(F.upper(F.substring(kind, 1, 1)), F.lower(F.substring(kind, 2, 1 << 30))).alias("classification"),
+        *[form for name, form in forms.items() if name in others],
         "first_received_at",
         F.col("last.received_at").alias("last_received_at"),
         "versions",

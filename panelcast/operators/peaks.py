@@ -11,12 +11,12 @@ SPAN_DAYS = 7
 def peak_spans(cases: DataFrame, days: int = SPAN_DAYS) -> DataFrame:
     """``cases``, and first day and cases of the busiest span of ``days`` days, per year and area.
 
-    ``cases`` has one row per case with ``reported_on`` and ``area``.  A span
+    ``cases`` has one row per case with ``reported_on`` and ``area``; those without an area are left out.  A span
     starts on a day with a case and ends with the year at the latest; of equal
     spans the earliest counts.  Days are counted before the window, so an area
     has at most 366 rows a year there.
     """
-    daily = cases.groupBy("area", "reported_on").agg(F.count(F.lit(1)).alias("n")).withColumn("year", F.year("reported_on"))
+    daily = cases.groupBy("area", "reported_on").agg(F.count("area").alias("n")).where("n > 0").withColumn("year", F.year("reported_on"))
     ahead = Window.partitionBy("year", "area").orderBy(F.unix_date("reported_on")).rangeBetween(0, days - 1)
     best = F.max(F.struct(F.col("span"), (-F.unix_date("reported_on")).alias("early"), F.col("reported_on").alias("day")))
     return (

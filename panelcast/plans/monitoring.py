@@ -79,10 +79,15 @@ def returns_review_list(spark: SparkSession, folder: str) -> DataFrame:
     return review.review_list(read_table(spark, folder, "workforce_returns"))
 
 
-def in_scope_cases(spark: SparkSession, folder: str) -> DataFrame:
-    """Current record of every case with a readable date and an in-scope authority."""
+def in_scope_cases(spark: SparkSession, folder: str, labels=("ha",)) -> DataFrame:
+    """Current record of every case with a readable date and an in-scope authority, with the first label columns only.
+
+    Reports are dealt out by case before versions are compared: few are sent
+    twice, so sorting them once more beforehand would only fill disks.
+    """
+    cases = read_table(spark, folder, "case_reports", ["case_id", "reported_date", *labels, "received_at"]).repartition("case_id")
     names = prepare.in_scope_names(read_table(spark, folder, "authorities")).withColumnRenamed("authority_name", "authority")
-    return join_small(case_register(spark, folder).where("reported_on IS NOT NULL"), names, "authority", "left_semi")
+    return join_small(feeds.case_register(cases).where("reported_on IS NOT NULL"), names, "authority", "left_semi")
 
 
 def late_case_nowcast(spark: SparkSession, folder: str, as_of: date = date(2026, 1, 1)) -> DataFrame:
@@ -95,7 +100,7 @@ def peak_week_demand(spark: SparkSession, folder: str) -> DataFrame:
     supply = cleaning.clean_dataset(
         read_table(spark, folder, "workforce_returns", ["record_no", "fiscal_year", "region", "role", "fte"]),
         order="record_no", fold_case=True)
-    return peaks.peaks_beside_staff(peaks.peak_spans(in_scope_cases(spark, folder).where("area IS NOT NULL")), supply)
+    return peaks.peaks_beside_staff(peaks.peak_spans(in_scope_cases(spark, folder, ("ha", "lha"))), supply)
 
 
 def missing_returns(spark: SparkSession, folder: str, first_year: int = 2006, last_year: int = 2025) -> DataFrame:

@@ -99,3 +99,20 @@ def test_gap_scenarios_over_landed_tables(spark, data_dir, scale):
     found = monitoring.workforce_gap_scenarios(spark, f"{data_dir}/{scale}").toPandas()
     assert len(found) and not found.duplicated(["scenario", "region", "profession", "year"]).any()
     assert found.groupby("scenario").size().nunique() == 1
+
+
+@pytest.mark.parametrize("labels", [("ha",), ("ha", "lha")])
+def test_cases_in_scope_move_only_the_columns_they_need(spark, scratch, labels):
+    early, late = datetime(2020, 1, 5), datetime(2020, 3, 1)
+    rows = [(1, "2020-01-04", "North", "Bay", "F", "20-29", "x", early), (1, "2020-01-03", "North", "Cove", "F", "20-29", "x", late),
+            (1, "2020-01-03", "North", "Bay", "M", "20-29", "x", late), (2, "2020-01-03", "South", "Bay", "M", "20-29", "x", late)]
+    spark.createDataFrame(rows, CASES).write.parquet(f"{scratch}/case_reports.parquet")
+    spark.createDataFrame([("North", True), ("South", False)], "authority_name string, in_scope boolean").write.parquet(
+        f"{scratch}/authorities.parquet")
+    cases = monitoring.in_scope_cases(spark, scratch, labels)
+    (row,) = cases.collect()
+    assert (row.case_id, row.reported_on, row.authority, row.first_received_at) == (1, date(2020, 1, 3), "North", early)
+    assert row.asDict().get("area", "Cove") == "Cove"
+    plan = cases._jdf.queryExecution().optimizedPlan().toString()
+    moved = plan[:plan.index("Relation [case_id")]
+    assert "age_group" not in moved and ("lha" in moved) == ("lha" in labels)
