@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.session import materialize
+
 
 def _month_number(c: Column | str) -> Column:
     return F.year(c) * 12 + F.month(c)
@@ -39,14 +41,15 @@ def nowcast(cases: DataFrame, as_of: date) -> DataFrame:
 
     ``cases`` has one row per case with ``reported_on``, ``authority`` and
     ``first_received_at``.  Cases received from ``as_of`` on count towards
-    ``final_cases`` only, which serves to judge the estimate afterwards.
+    ``final_cases`` only, which serves to judge the estimate afterwards.  The
+    cases are counted once; factors and monthly figures come from the counts.
     """
     today = F.lit(as_of)
     month = F.trunc("reported_on", "month")
     age = _month_number(today) - _month_number("month")
     delay = F.greatest(F.lit(0), _month_number("first_received_at") - _month_number("reported_on"))
     is_known = F.col("first_received_at") < today.cast("timestamp_ntz")
-    counts = (
+    counts = materialize(
         cases.groupBy(month.alias("month"), "authority", delay.alias("delay"), is_known.alias("known"))
         .agg(F.count(F.lit(1)).alias("cases")).where(F.col("month") < today).withColumn("age", age)
     )
