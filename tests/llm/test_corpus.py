@@ -87,6 +87,13 @@ def test_repeated_rows_leave_one(spark):
     assert sorted(r.text for r in exact.drop_exact_duplicates(twice).collect()) == ["a b", "c"]
 
 
+def test_key_filter_misses_no_key(spark):
+    keys = spark.range(-3000, 3000).select(F.xxhash64("id").alias("key"), (F.col("id") % 3 == 0).alias("held"))
+    found = exact.with_presence(keys, F.col("key"), exact.key_filter(keys.where("held"))).groupBy("held", "maybe_held").count()
+    counts = {(r.held, r.maybe_held): r["count"] for r in found.collect()}
+    assert counts[True, True] == 2000 and (True, False) not in counts and counts.get((False, True), 0) < 10
+
+
 def test_near_duplicates(docs, rows):
     prints = {r[0]: simhash.fingerprint(r[1]) for r in rows}
     root = {i: i for i in prints}
