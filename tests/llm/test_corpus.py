@@ -94,6 +94,20 @@ def test_key_filter_misses_no_key(spark):
     assert counts[True, True] == 2000 and (True, False) not in counts and counts.get((False, True), 0) < 10
 
 
+def test_texts_without_copies_are_not_shuffled(spark):
+    broadcasts = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Every tenth text is the same.
+        docs = spark.range(0, 400, 1, 4).select(
+            F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, "copy").otherwise(F.col("id").cast("string")).alias("text"))
+        kept = exact.drop_exact_duplicates(docs).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasts)
+    assert sorted(r.doc_id for r in kept) == [i for i in range(400) if i % 10 or i == 0]
+    assert all(r.part == r.doc_id // 100 for r in kept if r.text != "copy")
+
+
 def test_near_duplicates(docs, rows):
     prints = {r[0]: simhash.fingerprint(r[1]) for r in rows}
     root = {i: i for i in prints}
