@@ -47,6 +47,21 @@ def test_collocations_of_all_phrases(spark, monkeypatch):
     monkeypatch.setattr(phrases, "SORTED_AT_ONCE", 500)
     assert {tuple(r) for r in phrases.collocations(table, min_count=8, most=60).collect()} == expected
     assert phrases.collocations(table.limit(0)).count() == 0
+    # Common pairs that several tasks count in parts.
+    monkeypatch.setattr(phrases, "COMMON", 500)
+    assert {tuple(r) for r in phrases.collocations(table, min_count=8, most=60).collect()} == expected
+
+
+def test_suffixes_sent_grow_with_the_words():
+    rng = np.random.default_rng(2)
+
+    def sent(size):
+        number = np.minimum(rng.zipf(1.3, size), 20_000) - 1
+        packed, n = phrases._suffixes(number, np.arange(size) // 12, phrases._places(5, 15))
+        assert n.sum() == size - -(-size // 12)  # every word but the last of its piece
+        return len(packed[0])
+
+    assert sent(500_000) <= 5 * sent(100_000)
 
 
 def test_quicksort_finds_all_heavy_starts():
